@@ -295,7 +295,7 @@ def approx_heavy_hitter_districts(spark: SparkSession, data_dir: str) -> DataFra
 # Feed ----------------------------------------------------------------------------------
 
 def _raw(spark, d):
-    return read_table(spark, d, "raw_feed")
+    return feed_source.spread_documents(read_table(spark, d, "raw_feed"))
 
 
 def _persist_with_quarantine(spark, job, rows, quarantine, columns, partition_by=()):
@@ -305,23 +305,32 @@ def _persist_with_quarantine(spark, job, rows, quarantine, columns, partition_by
     return read_parquet(spark, f"{run}/table", columns)
 
 
+def _flatten_job(spark, data_dir, job, triage, to_rows, columns, partition_by=()):
+    """Parse the documents once, write the rows and the quarantine, return the rows."""
+    triaged = triage(_raw(spark, data_dir)).persist()
+    try:
+        return _persist_with_quarantine(spark, job, to_rows(triaged), feed_source.quarantine_of(triaged),
+                                        columns, partition_by)
+    finally:
+        triaged.unpersist()
+
+
 def feed_flatten_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten series documents; long rows written partitioned by type, quarantine beside."""
-    rows, quarantine = feed_source.flatten_series(_raw(spark, data_dir))
-    return _persist_with_quarantine(spark, "feed_flatten_series", rows, quarantine,
-                                    feed_source.SERIES_COLUMNS, ("type",))
+    return _flatten_job(spark, data_dir, "feed_flatten_series", feed_source.triage_series,
+                        feed_source.series_cells, feed_source.SERIES_COLUMNS, ("type",))
 
 
 def feed_flatten_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, quarantine = feed_source.flatten_state_snapshots(_raw(spark, data_dir))
-    return _persist_with_quarantine(spark, "feed_flatten_states", rows, quarantine,
-                                    feed_source.STATE_SNAPSHOT_COLUMNS)
+    """Flatten state snapshot documents into typed wide rows; quarantine beside."""
+    return _flatten_job(spark, data_dir, "feed_flatten_states", feed_source.triage_snapshots,
+                        feed_source.state_snapshot_rows, feed_source.STATE_SNAPSHOT_COLUMNS)
 
 
 def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, quarantine = feed_source.flatten_district_snapshots(_raw(spark, data_dir))
-    return _persist_with_quarantine(spark, "feed_flatten_districts", rows, quarantine,
-                                    feed_source.DISTRICT_SNAPSHOT_COLUMNS)
+    """Flatten district entries of snapshot pages into wide rows; quarantine beside."""
+    return _flatten_job(spark, data_dir, "feed_flatten_districts", feed_source.triage_snapshots,
+                        feed_source.district_snapshot_rows, feed_source.DISTRICT_SNAPSHOT_COLUMNS)
 
 
 def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +346,7 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.feed_fetch_health(_raw(spark, data_dir))
+    return feed.feed_fetch_health(read_table(spark, data_dir, "raw_feed"))
 
 
 def districts_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:

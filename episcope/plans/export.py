@@ -8,6 +8,8 @@ executors into its own folder, in its stated order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,20 +74,26 @@ def analyses(daily: DataFrame, districts: DataFrame, population: DataFrame) -> d
     return {name: built[name] for name in ANALYSIS_ORDER}
 
 
-def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
+                     concurrent_jobs: int = 8) -> DataFrame:
     """Write every analysis under ``out_dir``/<analysis>; one row per analysis with its row count.
 
-    Row counts are read back from the written folders, so they describe what
-    the dashboard will load.
+    The analyses are small, independent jobs, so up to ``concurrent_jobs`` of
+    them are submitted at once and share the executors. Row counts are read
+    back from the written folders, so they describe what the dashboard loads.
     """
     write_parquet(ss.daily_wide(read_table(spark, data_dir, "timeseries")), f"{out_dir}/_daily")
     daily = spark.read.parquet(f"{out_dir}/_daily")
     districts = read_table(spark, data_dir, "districts")
     population = read_table(spark, data_dir, "population")
-    counts = []
-    for name, df in analyses(daily, districts, population).items():
+
+    def export(item):
+        name, df = item
         path = f"{out_dir}/{name}"
         write_csv_report(df, path)
         written = spark.read.schema(df.schema).option("header", True).csv(path)
-        counts.append((name, written.count()))
+        return name, written.count()
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        counts = list(pool.map(export, analyses(daily, districts, population).items()))
     return spark.createDataFrame(counts, REPORT_SCHEMA)

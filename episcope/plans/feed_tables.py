@@ -66,9 +66,12 @@ def merge_series_cells(spark: SparkSession, root: str, cells: DataFrame,
 
 def upsert_feed_documents(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Flatten series documents and merge them into the current table under ``root``."""
-    cells, quarantine = feed_source.flatten_series(raw)
-    record_quarantine(spark, root, quarantine)
-    return merge_series_cells(spark, root, cells)
+    triaged = feed_source.triage_series(raw).persist()
+    try:
+        record_quarantine(spark, root, feed_source.quarantine_of(triaged))
+        return merge_series_cells(spark, root, feed_source.series_cells(triaged))
+    finally:
+        triaged.unpersist()
 
 
 def refresh_district_table(spark: SparkSession, districts: DataFrame, raw: DataFrame,
@@ -80,7 +83,10 @@ def refresh_district_table(spark: SparkSession, districts: DataFrame, raw: DataF
     d_root = f"{root}/districts"
     v = next_version(spark, d_root)
     old = districts if v == 0 else read_current(spark, d_root, DISTRICTS)
-    rows, quarantine = feed_source.flatten_district_snapshots(raw)
-    record_quarantine(spark, root, quarantine)
-    commit_version(refresh_districts(old, rows), d_root, v)
+    triaged = feed_source.triage_snapshots(raw).persist()
+    try:
+        record_quarantine(spark, root, feed_source.quarantine_of(triaged))
+        commit_version(refresh_districts(old, feed_source.district_snapshot_rows(triaged)), d_root, v)
+    finally:
+        triaged.unpersist()
     return read_version(spark, d_root, v, DISTRICTS)

@@ -120,6 +120,10 @@ def district_curve_clusters(wide: DataFrame, k: int = 4, seed: int = 7,
                   F.sequence(F.lit(0), F.col("_last_week")),
                   lambda w: F.coalesce(F.col("_by_week")[w], F.lit(0.0)) / F.col("total_confirmed")))
               .withColumn("features", array_to_vector("_curve")))
+    # k-means passes over its input once per iteration; a reliable checkpoint
+    # in the shared checkpoint folder keeps it from re-running the aggregation
+    # each time and cuts the lineage.
+    shaped = shaped.select("state", "district", "total_confirmed", "_curve", "features").checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(shaped)
     peak = F.array_position(F.col("_curve"), F.array_max(F.col("_curve"))) - 1

@@ -55,21 +55,46 @@ def _series_shape_ok(doc: Column) -> Column:
 
 
 def _triage(raw: DataFrame, prefix: str, body_schema, shape_ok) -> DataFrame:
-    """Parse documents of one endpoint family and give each a reason or NULL."""
+    """Parse documents of one endpoint family and give each a reason or NULL.
+
+    The body is parsed once by ``from_json``; full JSON validation runs only
+    for the documents that did not parse, to tell broken text from valid JSON
+    of the wrong shape.
+    """
     docs = raw.where(F.col("endpoint").startswith(prefix))
-    parsed = docs.withColumns({
-        "_valid_json": F.try_parse_json("body").isNotNull(),
-        "_doc": F.from_json("body", body_schema),
-    })
+    parsed = docs.withColumn("_doc", F.from_json("body", body_schema))
+    doc = F.col("_doc")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("failed_fetch"))
         .when(F.col("body").isNull(), F.lit("empty_body"))
-        .when(~F.col("_valid_json"), F.lit("unparseable"))
-        .when(~F.coalesce(shape_ok(F.col("_doc")), F.lit(False)), F.lit("misshaped"))
+        .when(doc.isNull() & F.try_parse_json("body").isNull(), F.lit("unparseable"))
+        .when(~F.coalesce(shape_ok(doc), F.lit(False)), F.lit("misshaped"))
     )
     return parsed.withColumn("_reason", reason)
 
 
+def triage_series(raw: DataFrame) -> DataFrame:
+    """Series documents parsed with their quarantine reason (NULL when usable)."""
+    return _triage(raw, SERIES_ENDPOINT, schemas.SERIES_BODY, _series_shape_ok)
+
+
+def triage_snapshots(raw: DataFrame) -> DataFrame:
+    """Snapshot documents parsed with their quarantine reason (NULL when usable)."""
+    return _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _json_ok)
+
+
+def spread_documents(raw: DataFrame) -> DataFrame:
+    """Spread a document scan that arrives in fewer splits than there are cores.
+
+    Parsing is the costly step and runs where the rows are; a landing table
+    written as one large row group would otherwise be parsed by one task. A
+    scan that already has enough splits is left as it is, so large inputs are
+    never shuffled for this.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+
+
 def quarantine_of(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("_reason").isNotNull()).select(
         *QUARANTINE_COLUMNS[:-1], F.col("_reason").alias("reason"))
@@ -107,7 +132,12 @@ def flatten_series(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the metric key with an upper-case first letter as status and the value as
     a long. Refetched documents each give their own rows.
     """
-    triaged = _triage(raw, SERIES_ENDPOINT, schemas.SERIES_BODY, _series_shape_ok)
+    triaged = triage_series(raw)
+    return series_cells(triaged), quarantine_of(triaged)
+
+
+def series_cells(triaged: DataFrame) -> DataFrame:
+    """Long cells of the usable documents of a triaged series frame."""
     usable = triaged.where(F.col("_reason").isNull())
     blocks = F.array(*[
         F.struct(F.lit(type_name).alias("type"), F.col("day")[block].alias("metrics"))
@@ -130,7 +160,7 @@ def flatten_series(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                  _status_of(F.col("metric")).alias("status"),
                  parse_feed_count(F.col("value")).alias("count"),
                  "fetched_at"))
-    return cells, quarantine_of(triaged)
+    return cells
 
 
 def _json_ok(doc: Column) -> Column:
@@ -152,7 +182,11 @@ def flatten_state_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     district pages hold only districts and give no state row. Absent values
     are NULL, never 0, and values that do not parse become NULL.
     """
-    triaged = _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _json_ok)
+    triaged = triage_snapshots(raw)
+    return state_snapshot_rows(triaged), quarantine_of(triaged)
+
+
+def state_snapshot_rows(triaged: DataFrame) -> DataFrame:
     usable = triaged.where(F.col("_reason").isNull())
     states = usable.select("doc_id", "fetched_at", F.explode("_doc").alias("state", "s"))
     s = F.col("s")
@@ -171,7 +205,7 @@ def flatten_state_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         meta["tested"]["source"].alias("meta_tested_source"),
         iso_date(meta["vaccinated"]["date"]).alias("meta_vaccinated_date"),
     )
-    return rows, quarantine_of(triaged)
+    return rows
 
 
 DISTRICT_SNAPSHOT_COLUMNS = (
@@ -183,7 +217,11 @@ DISTRICT_SNAPSHOT_COLUMNS = (
 
 def flatten_district_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One wide row per snapshot document, state and district, and the quarantine."""
-    triaged = _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _json_ok)
+    triaged = triage_snapshots(raw)
+    return district_snapshot_rows(triaged), quarantine_of(triaged)
+
+
+def district_snapshot_rows(triaged: DataFrame) -> DataFrame:
     usable = triaged.where(F.col("_reason").isNull())
     e = F.col("e")
     rows = (usable
@@ -200,4 +238,4 @@ def flatten_district_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                 parse_feed_count(e["delta"]["recovered"]).alias("delta_recovered"),
                 e["notes"].alias("notes"),
             ))
-    return rows, quarantine_of(triaged)
+    return rows

@@ -59,20 +59,19 @@ def start_feed_ingest(spark: SparkSession, source: str, root: str,
                       available_now: bool = True) -> StreamingQuery:
     """Stream fetched documents into the current series table under ``root``.
 
-    Each batch is flattened once (cached for its two writes), its unusable
+    Each batch is parsed once (cached for its two writes), its unusable
     documents recorded in the quarantine and its cells merged latest-wins, so
     a late document with an older fetch time never overwrites a newer value.
     """
     docs = stream_source(spark, source, schemas.RAW_FEED, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        triaged = feed_source.triage_series(batch).persist()
         try:
-            cells, quarantine = feed_source.flatten_series(batch)
-            record_quarantine(spark, root, quarantine, version=batch_id)
-            merge_series_cells(spark, root, cells, version=batch_id)
+            record_quarantine(spark, root, feed_source.quarantine_of(triaged), version=batch_id)
+            merge_series_cells(spark, root, feed_source.series_cells(triaged), version=batch_id)
         finally:
-            batch.unpersist()
+            triaged.unpersist()
 
     return _start(docs, root, handle, available_now=available_now)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from episcope.session import ensure_checkpoint_dir
+
 
 def rank_within_groups(df: DataFrame, group: list[str], order: list[Column],
                        num_partitions: int | None = None,
@@ -17,11 +19,19 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[Column],
     ranks its slice locally; the number of rows of each group in earlier
     slices, a table of at most (slices x groups) rows, is added as an offset.
     Ties share a rank, as ``rank()`` does.
+
+    The sliced rows are read twice (local ranks and slice sizes), and the two
+    reads must see the same slices. A range shuffle samples its bounds, so two
+    evaluations could slice differently; the sliced rows are therefore written
+    once as a reliable checkpoint in the shared checkpoint folder, which also
+    survives the loss of executors.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-                .withColumn("_slice", F.spark_partition_id()))
+                .withColumn("_slice", F.spark_partition_id())
+                .checkpoint(eager=True))
     local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
     local = ranged.withColumn("_local_rank", F.rank().over(local_w))
     slices = local.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_rows"))

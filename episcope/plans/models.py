@@ -87,7 +87,7 @@ def reproduction_number(daily: DataFrame, serial_interval: int = 5, window_days:
     out = rows.select(
         "state", "date",
         F.sum("confirmed").over(now).cast("long").alias("cases_window"),
-        F.sum("confirmed").over(before).cast("long").alias("cases_previous_window"))
+        F.coalesce(F.sum("confirmed").over(before), F.lit(0)).cast("long").alias("cases_previous_window"))
     return out.withColumn(
         "r_t", F.when(F.col("cases_previous_window") > 0,
                       F.col("cases_window") / F.col("cases_previous_window")))

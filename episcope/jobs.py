@@ -127,6 +127,10 @@ def vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.vaccination_milestones(_ts(spark, data_dir), read_table(spark, data_dir, "population"))
 
 
+def vaccination_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ss.vaccination_pace(_ts(spark, data_dir), read_table(spark, data_dir, "population"))
+
+
 def population_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.population_dim(read_table(spark, data_dir, "state_snapshot"))
 
@@ -258,6 +262,10 @@ def district_snapshot_vs_series(spark: SparkSession, data_dir: str) -> DataFrame
     return ds.district_snapshot_vs_series(_districts(spark, data_dir), latest)
 
 
+def district_rolling_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.district_rolling_case_fatality(_dwide(spark, data_dir))
+
+
 def negative_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.negative_corrections(_dseries(spark, data_dir))
 

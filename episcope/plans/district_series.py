@@ -229,3 +229,20 @@ def reporting_gaps(district_series: DataFrame) -> DataFrame:
                         (F.datediff("last_date", "first_date") + 1 - F.col("reported_days")).cast("long"))
             .select(*DISTRICT, "first_date", "last_date", "reported_days", "missing_days",
                     "longest_gap"))
+
+
+def district_rolling_case_fatality(wide: DataFrame, days: int = 28) -> DataFrame:
+    """Deaths over confirmed cases in the trailing ``days`` calendar days, per district.
+
+    Local fatality spikes that the state series averages away show up here.
+    One row per district day with a Delta row; cfr is NULL unless cases are
+    positive.
+    """
+    rows = _delta(wide)
+    w = calendar_window(DISTRICT, "date", -(days - 1), 0)
+    out = rows.select(
+        *DISTRICT, "date",
+        F.sum("deceased").over(w).cast("long").alias("deaths28"),
+        F.sum("confirmed").over(w).cast("long").alias("cases28"))
+    return out.withColumn(
+        "cfr", F.when(F.col("cases28") > 0, F.col("deaths28") / F.col("cases28") * F.lit(100.0)))

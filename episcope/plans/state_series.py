@@ -288,3 +288,38 @@ def state_snapshot_vs_series(snapshot: DataFrame, daily: DataFrame) -> DataFrame
         joined = joined.withColumn(f"diff_{m}", F.col(f"snapshot_{m}") - F.col(f"series_{m}"))
         cols += [f"snapshot_{m}", f"series_{m}", f"diff_{m}"]
     return joined.select(*cols)
+
+
+def vaccination_pace(timeseries: DataFrame, population: DataFrame, target: float = 0.7,
+                     window_days: int = 7) -> DataFrame:
+    """Days each state needs to reach first-dose coverage ``target`` at its recent pace.
+
+    As of a state's last date with a cumulative first-dose count, the pace is
+    the mean of the daily first doses over the ``window_days`` days ending
+    then (days without a row add 0). days_to_target is 0 once the target is
+    reached and NULL when the pace is not positive. States without a
+    population row are dropped.
+    """
+    doses = timeseries.where(F.col("status") == "Vaccinated1")
+    totals = (doses.where(F.col("type") == "Total").groupBy("state", "date")
+              .agg(F.sum("count").alias("vaccinated1"))
+              .where(F.col("vaccinated1").isNotNull()))
+    latest = rows_on_latest_date(totals, ["state"])
+    daily = (doses.where(F.col("type") == "Delta").groupBy("state", "date")
+             .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v")))
+    recent = (latest.select("state", F.col("date").alias("as_of"))
+              .join(daily, "state", "inner")
+              .where((F.col("date") <= F.col("as_of"))
+                     & (F.col("date") > F.date_sub(F.col("as_of"), window_days)))
+              .groupBy("state").agg(F.sum("v").alias("_recent")))
+    pop = population.select(F.col("state_code").alias("state"), "population")
+    joined = (latest.join(pop, "state", "inner").join(recent, "state", "left")
+              .withColumn("daily_pace", F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(window_days))))
+    remaining = F.lit(target) * F.col("population") - F.col("vaccinated1")
+    return joined.select(
+        "state", "population", F.col("date").alias("as_of"), F.col("vaccinated1").cast("long").alias("vaccinated1"),
+        percent_rate("vaccinated1", "population").alias("coverage_percent"),
+        "daily_pace",
+        F.when(remaining <= 0, F.lit(0).cast("long"))
+         .when(F.col("daily_pace") > 0, F.ceil(remaining / F.col("daily_pace")).cast("long"))
+         .alias("days_to_target"))

@@ -20,6 +20,28 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
+                     max_partitions: int = 100_000) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on a large cluster.
+
+    The initial shuffle width gives about ``target_partition_bytes`` per
+    partition before AQE coalesces small ones; scans split files into pieces
+    of the same size; skewed partitions above 4x the median are split; the
+    streaming jobs keep their state in RocksDB instead of executor heaps.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    size = f"{target_partition_bytes // (1 << 20)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "episcope",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""

@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from episcope.plans import (
-    approx, district_series as ds, district_snapshot as dsn, feed, quality, state_series as ss,
+    approx, district_series as ds, district_snapshot as dsn, feed, models, quality, state_series as ss,
 )
+from episcope.plans.export import export_dashboard
+from episcope.plans.feed_tables import refresh_district_table, upsert_feed_documents
 from episcope.session import new_run_dir
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot
 from episcope.sources.sinks import read_parquet, write_parquet
 from episcope.sources.tables import read_table
+from episcope.streaming import jobs as sj
 
 
 def _ts(spark, d):
@@ -343,7 +346,6 @@ def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetched series cells into a persistent current table (latest fetch wins)."""
-    from episcope.plans.feed_tables import upsert_feed_documents
     run = new_run_dir(spark, "feed_latest_upsert")
     return upsert_feed_documents(spark, _raw(spark, data_dir), run)
 
@@ -359,7 +361,6 @@ def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def districts_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a persistent district table with the latest district snapshot pages."""
-    from episcope.plans.feed_tables import refresh_district_table
     run = new_run_dir(spark, "districts_refresh_from_feed")
     return refresh_district_table(spark, _districts(spark, data_dir), _raw(spark, data_dir), run)
 
@@ -404,7 +405,6 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 26 dashboard analyses and write each as a CSV folder; one row per analysis."""
-    from episcope.plans.export import export_dashboard
     return export_dashboard(spark, data_dir, new_run_dir(spark, "dashboard_export"))
 
 
@@ -412,28 +412,24 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw_feed into the current series table; returns the table once caught up."""
-    from episcope.streaming import jobs as sj
     root = new_run_dir(spark, "feed_stream_ingest")
     sj.run(sj.start_feed_ingest(spark, f"{data_dir.rstrip('/')}/raw_feed.parquet", root))
     return sj.feed_current_table(spark, root)
 
 
 def stream_state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.streaming import jobs as sj
     root = new_run_dir(spark, "stream_state_daily_totals")
     sj.run(sj.start_state_daily_totals(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
     return sj.state_daily_totals_table(spark, root)
 
 
 def stream_latest_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.streaming import jobs as sj
     root = new_run_dir(spark, "stream_latest_district_totals")
     sj.run(sj.start_latest_district_totals(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
     return sj.latest_district_totals_table(spark, root)
 
 
 def stream_outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.streaming import jobs as sj
     root = new_run_dir(spark, "stream_outbreak_alerts")
     sj.run(sj.start_outbreak_alerts(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
     return sj.outbreak_alerts_table(spark, root)
@@ -442,20 +438,16 @@ def stream_outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models ---------------------------------------------------------------------------------
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.plans import models
     return models.case_forecast(_daily(spark, data_dir))
 
 
 def sir_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.plans import models
     return models.sir_fit(_daily(spark, data_dir), read_table(spark, data_dir, "population"))
 
 
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.plans import models
     return models.reproduction_number(_daily(spark, data_dir))
 
 
 def district_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from episcope.plans import models
     return models.district_curve_clusters(_dwide(spark, data_dir))

@@ -26,8 +26,23 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 
 def merge_cells(current: DataFrame, cells: DataFrame) -> DataFrame:
-    """Merge new cells into a current table; re-merging the same cells changes nothing."""
-    return latest_cells(current.select(*CURRENT_COLUMNS).unionByName(cells.select(*CURRENT_COLUMNS)))
+    """Merge new cells into a current table; re-merging the same cells changes nothing.
+
+    Only the cells named in the batch are re-merged. Current rows of other
+    cells pass through unchanged: the batch's cell keys are joined against
+    the current table, a join the planner broadcasts when the batch is small,
+    so a small batch does not shuffle the whole table.
+    """
+    new = cells.select(*CURRENT_COLUMNS)
+    keys = new.select(*CELL).dropDuplicates().alias("k")
+    cur = current.select(*CURRENT_COLUMNS).alias("c")
+    same_cell = None
+    for k in CELL:
+        c = F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
+        same_cell = c if same_cell is None else same_cell & c
+    untouched = cur.join(keys, same_cell, "left_anti").select(*[F.col(f"c.{c}") for c in CURRENT_COLUMNS])
+    touched = cur.join(keys, same_cell, "left_semi").select(*[F.col(f"c.{c}") for c in CURRENT_COLUMNS])
+    return untouched.unionByName(latest_cells(touched.unionByName(new)))
 
 
 def feed_revisions(cells: DataFrame) -> DataFrame:

@@ -355,6 +355,10 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_revisions(cells)
 
 
+def feed_cell_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_cell_lateness(_raw(spark, data_dir))
+
+
 def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_fetch_health(read_table(spark, data_dir, "raw_feed"))
 

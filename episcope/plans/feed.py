@@ -98,3 +98,22 @@ def refresh_districts(old: DataFrame, district_rows: DataFrame) -> DataFrame:
         F.coalesce("n.state", "o.state").alias("state"),
         F.coalesce("n.district", "o.district").alias("district"),
         *[F.coalesce(f"n.{c}", f"o.{c}").alias(c) for c in DISTRICT_COUNTS])
+
+
+def feed_cell_lateness(raw: DataFrame) -> DataFrame:
+    """Per endpoint, how many days each fetch lags the dates of the cells it carries.
+
+    lag_days is the fetch date (UTC) minus the cell's date; the minimum shows
+    how fresh an endpoint's newest cells are, the maximum how far back it
+    reaches. One grouped aggregation over the flattened cells.
+    """
+    from episcope.sources import feed as feed_source
+    cells = feed_source.series_cells(feed_source.triage_series(raw), carry=("endpoint",))
+    lag = F.datediff(F.to_date("fetched_at"), F.col("date"))
+    return (cells.where(F.col("date").isNotNull())
+            .groupBy("endpoint")
+            .agg(F.count_distinct("doc_id").alias("documents"),
+                 F.count(F.lit(1)).alias("cells"),
+                 F.min(lag).cast("long").alias("min_lag_days"),
+                 F.avg(lag).alias("mean_lag_days"),
+                 F.max(lag).cast("long").alias("max_lag_days")))

@@ -136,22 +136,24 @@ def flatten_series(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return series_cells(triaged), quarantine_of(triaged)
 
 
-def series_cells(triaged: DataFrame) -> DataFrame:
-    """Long cells of the usable documents of a triaged series frame."""
+def series_cells(triaged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Long cells of the usable documents of a triaged series frame.
+
+    ``carry`` names document columns (such as ``endpoint``) to keep on every cell.
+    """
     usable = triaged.where(F.col("_reason").isNull())
     blocks = F.array(*[
         F.struct(F.lit(type_name).alias("type"), F.col("day")[block].alias("metrics"))
         for block, type_name in schemas.BLOCK_TYPES
     ])
+    keep = ["doc_id", "fetched_at", *carry]
     cells = (usable
-             .select("doc_id", "fetched_at", F.explode("_doc").alias("state", "s"))
-             .select("doc_id", "fetched_at", "state", F.explode(_units(F.col("s"))).alias("u"))
-             .select("doc_id", "fetched_at", "state", F.col("u.district").alias("district"),
+             .select(*keep, F.explode("_doc").alias("state", "s"))
+             .select(*keep, "state", F.explode(_units(F.col("s"))).alias("u"))
+             .select(*keep, "state", F.col("u.district").alias("district"),
                      F.explode("u.dates").alias("date_key", "day"))
-             .select("doc_id", "fetched_at", "state", "district", "date_key",
-                     F.explode(blocks).alias("b"))
-             .select("doc_id", "fetched_at", "state", "district", "date_key",
-                     F.col("b.type").alias("type"),
+             .select(*keep, "state", "district", "date_key", F.explode(blocks).alias("b"))
+             .select(*keep, "state", "district", "date_key", F.col("b.type").alias("type"),
                      F.explode("b.metrics").alias("metric", "value"))
              .select(
                  "doc_id", "state", "district",
@@ -159,7 +161,7 @@ def series_cells(triaged: DataFrame) -> DataFrame:
                  "type",
                  _status_of(F.col("metric")).alias("status"),
                  parse_feed_count(F.col("value")).alias("count"),
-                 "fetched_at"))
+                 "fetched_at", *carry))
     return cells
 
 

@@ -1,12 +1,6 @@
-import os
-import sys
-
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from episcope.session import build_session  # noqa: E402
+from episcope.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -217,6 +217,10 @@ def testing_bands_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dsn.testing_bands_by_state(_districts(spark, data_dir))
 
 
+def district_vaccination_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dsn.district_vaccination_gap(_districts(spark, data_dir))
+
+
 # District series ----------------------------------------------------------------
 
 def district_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +256,10 @@ def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.weekly_positivity(_dseries(spark, data_dir))
 
 
+def state_testing_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.state_testing_positivity(_ts(spark, data_dir), _dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

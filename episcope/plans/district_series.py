@@ -111,18 +111,49 @@ def top_rising_districts(district_series: DataFrame, wide: DataFrame, k: int = 3
                       "last7", "prev7", "growth", "pct_change")
 
 
-def weekly_positivity(district_series: DataFrame) -> DataFrame:
-    """Per state and calendar week: positivity from summed district daily counts."""
-    rows = district_series.where(
+def _weekly_tests_and_cases(series: DataFrame, tested: str = "tested",
+                            confirmed: str = "confirmed") -> DataFrame:
+    """Daily tests and new cases of a long series summed per state and Monday-based week."""
+    rows = series.where(
         (F.col("type") == "Delta") & F.col("status").isin("Tested", "Confirmed"))
-    sums = rows.groupBy("state", week_start(F.col("date")).alias("week_start")).agg(
+    return rows.groupBy("state", week_start(F.col("date")).alias("week_start")).agg(
         F.coalesce(F.sum(F.when(F.col("status") == "Tested", F.col("count"))), F.lit(0))
-        .cast("long").alias("tested"),
+        .cast("long").alias(tested),
         F.coalesce(F.sum(F.when(F.col("status") == "Confirmed", F.col("count"))), F.lit(0))
-        .cast("long").alias("confirmed"))
+        .cast("long").alias(confirmed))
+
+
+def weekly_positivity(district_series: DataFrame) -> DataFrame:
+    """Per state and calendar week: positivity from summed district daily counts."""
+    sums = _weekly_tests_and_cases(district_series)
     return sums.withColumn("positivity", percent_rate("confirmed", "tested"))
 
 
+def state_testing_positivity(timeseries: DataFrame, district_series: DataFrame,
+                             nation: str = NATION) -> DataFrame:
+    """Per state and week: positivity of the state series beside that of its districts.
+
+    A state whose district feed is incomplete shows fewer district tests than
+    state tests (``tested_coverage`` below 100) or a different positivity.
+    Each side is a grouped aggregation to (state, week) with map-side partial
+    sums, so the join is between two tables of states x weeks rows. The full
+    outer join keeps weeks that only one source reports, with zero counts on
+    the other side.
+    """
+    no_nation = F.col("state") != F.lit(nation)
+    state = _weekly_tests_and_cases(timeseries.where(no_nation), "state_tested", "state_confirmed")
+    district = _weekly_tests_and_cases(district_series.where(no_nation),
+                                       "district_tested", "district_confirmed")
+    counts = ["state_tested", "state_confirmed", "district_tested", "district_confirmed"]
+    joined = state.join(district, ["state", "week_start"], "full")
+    return (joined.select("state", "week_start",
+                          *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
+            .withColumns({
+                "state_positivity": percent_rate("state_confirmed", "state_tested"),
+                "district_positivity": percent_rate("district_confirmed", "district_tested"),
+                "tested_coverage": percent_rate("district_tested", "state_tested")}))
+
+
 def state_rollup_from_districts(district_series: DataFrame, nation: str = NATION) -> DataFrame:
     """State long series summed from the districts, plus national rows.
 

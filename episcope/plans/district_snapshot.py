@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from episcope.functions import per_capita_ratio, percent_rate, testing_band, whole_percent
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
-from episcope.operators.ranking import rank_within_groups
+from episcope.operators.ranking import rank_within_groups, top_n_per_group
 from episcope.schemas import DISTRICT_COUNTS
 
 DISTRICT_COLUMNS = ["state", "district", *DISTRICT_COUNTS]
@@ -232,3 +232,31 @@ def testing_bands_by_state(districts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("districts"),
                  F.sum("meta_population").alias("population")))
 
+
+
+def district_vaccination_gap(districts: DataFrame, k: int = 3) -> DataFrame:
+    """Per state, the k districts whose first-dose coverage trails the state's the most.
+
+    Coverage is cumulative first doses per 100 people. The state's coverage is
+    taken over the same districts (distinct rows with a positive population
+    and a dose count), as a grouped aggregate joined back to its districts;
+    only districts below it are listed. The per-state top k is a window group
+    limit, so a state with most of the districts never moves whole.
+    """
+    d = (distinct_districts(districts)
+         .where((F.col("meta_population") > 0) & F.col("total_vaccinated1").isNotNull())
+         .select("state", "district", "meta_population", "total_vaccinated1"))
+    with_state = attach_group_aggregate(
+        d, ["state"], [F.sum("total_vaccinated1").alias("_state_doses"),
+                       F.sum("meta_population").alias("_state_population")])
+    scored = (with_state
+              .withColumns({
+                  "district_coverage": percent_rate("total_vaccinated1", "meta_population"),
+                  "state_coverage": percent_rate("_state_doses", "_state_population")})
+              .withColumn("gap", F.col("state_coverage") - F.col("district_coverage"))
+              .where(F.col("gap") > 0))
+    top = top_n_per_group(scored, ["state"], [F.col("gap").desc(), F.col("district").asc()], k)
+    return top.select("state", F.col("rank").cast("int").alias("rank"), "district",
+                      F.col("meta_population").alias("population"),
+                      F.col("total_vaccinated1").alias("vaccinated1"),
+                      "district_coverage", "state_coverage", "gap")

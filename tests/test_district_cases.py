@@ -102,3 +102,27 @@ def test_share_rank_and_percentile(districts, spark):
            for r in dsn.district_case_rate_percentile(districts).collect()}
     assert pct[("AA", "d1")] == (1, 0.0)
     assert pct[("AA", "d4")] == (4, 1.0)
+
+
+def _dose_row(state, district, population, vaccinated1):
+    return (state, district, population, 0, 0, 0, 0, vaccinated1, None, None, None)
+
+
+def test_vaccination_gap_lists_districts_below_their_state(spark):
+    # Invented districts: an exact repeat, a zero population, a missing dose
+    # count, a one-district state and districts without a state.
+    rows = [
+        _dose_row("AA", "a1", 1000, 100), _dose_row("AA", "a2", 1000, 300),
+        _dose_row("AA", "a3", 2000, 1400), _dose_row("AA", "a3", 2000, 1400),
+        _dose_row("AA", "a4", 0, 50), _dose_row("AA", "a5", 500, None),
+        _dose_row("AA", "a6", 1000, 100), _dose_row("BB", "b1", 100, 10),
+        _dose_row(None, "x1", 100, 5), _dose_row(None, "x2", 100, 15),
+    ]
+    got = dsn.district_vaccination_gap(spark.createDataFrame(rows, schemas.DISTRICTS)).collect()
+    by_key = {(r.state, r.rank): r for r in got}
+    assert sorted(by_key, key=str) == sorted([("AA", 1), ("AA", 2), ("AA", 3), (None, 1)], key=str)
+    assert [by_key[("AA", i)].district for i in (1, 2, 3)] == ["a1", "a6", "a2"]
+    top = by_key[("AA", 1)]
+    assert (top.district_coverage, top.state_coverage) == (pytest.approx(10.0), pytest.approx(38.0))
+    assert top.gap == pytest.approx(28.0)
+    assert by_key[(None, 1)].district == "x1" and by_key[(None, 1)].gap == pytest.approx(5.0)

@@ -144,3 +144,29 @@ def test_before_plus_after_is_all_complete_days(daily):
     complete = daily.where((F.col("type") == "Delta") & (F.col("tested") != 0) & (F.col("confirmed") != 0)
                            & (F.col("recovered") != 0) & (F.col("deceased") != 0)).count()
     assert before + after == complete
+
+
+def test_state_testing_positivity_beside_district_sums(spark):
+    from episcope.plans import district_series as ds
+    # Invented cells: a nation row, a running total, a NULL count, a week only
+    # the state reports and a state only the districts report.
+    state_rows = [
+        ("AA", D(2021, 3, 1), "Delta", "Tested", 100), ("AA", D(2021, 3, 1), "Delta", "Confirmed", 10),
+        ("AA", D(2021, 3, 7), "Delta", "Tested", 100), ("AA", D(2021, 3, 8), "Delta", "Tested", 50),
+        ("TT", D(2021, 3, 1), "Delta", "Tested", 1000), ("AA", D(2021, 3, 1), "Total", "Tested", 5000),
+        ("AA", D(2021, 3, 2), "Delta", "Confirmed", None),
+    ]
+    district_rows = [
+        ("AA", "d1", D(2021, 3, 2), "Delta", "Tested", 80),
+        ("AA", "d1", D(2021, 3, 2), "Delta", "Confirmed", 12),
+        ("AA", "d2", D(2021, 3, 3), "Delta", "Tested", 20),
+        ("BB", "b1", D(2021, 3, 1), "Delta", "Confirmed", 5),
+    ]
+    got = {(r.state, r.week_start): tuple(r)[2:] for r in ds.state_testing_positivity(
+        spark.createDataFrame(state_rows, schemas.TIMESERIES),
+        spark.createDataFrame(district_rows, schemas.DISTRICT_SERIES)).collect()}
+    assert got == {
+        ("AA", D(2021, 3, 1)): (200, 10, 100, 12, 5.0, 12.0, 50.0),
+        ("AA", D(2021, 3, 8)): (50, 0, 0, 0, 0.0, None, 0.0),
+        ("BB", D(2021, 3, 1)): (0, 0, 0, 5, None, None, None),
+    }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from episcope.operators.attach import attach_one_row
 from episcope.operators.series import calendar_window
+from episcope.session import ensure_checkpoint_dir
 
 
 def case_forecast(daily: DataFrame, horizon: int = 14, fit_days: int = 28) -> DataFrame:
@@ -123,6 +124,7 @@ def district_curve_clusters(wide: DataFrame, k: int = 4, seed: int = 7,
     # k-means passes over its input once per iteration; a reliable checkpoint
     # in the shared checkpoint folder keeps it from re-running the aggregation
     # each time and cuts the lineage.
+    ensure_checkpoint_dir(shaped.sparkSession)
     shaped = shaped.select("state", "district", "total_confirmed", "_curve", "features").checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(shaped)

@@ -260,6 +260,10 @@ def state_testing_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_testing_positivity(_ts(spark, data_dir), _dseries(spark, data_dir))
 
 
+def district_dose_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.district_dose_completion(_dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

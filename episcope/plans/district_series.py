@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.functions import percent_rate, week_of_month, week_start
-from episcope.operators.attach import attach_one_row
+from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.latest import rows_on_latest_date
 from episcope.operators.pivot import wide_daily
 from episcope.operators.ranking import top_n_per_group
@@ -154,6 +154,38 @@ def state_testing_positivity(timeseries: DataFrame, district_series: DataFrame,
                 "tested_coverage": percent_rate("district_tested", "state_tested")}))
 
 
+def district_dose_completion(district_series: DataFrame) -> DataFrame:
+    """Per district: how far second doses have caught up with first doses.
+
+    As of the district's last date with a cumulative (Total) first-dose
+    count, ``completion_percent`` is cumulative second doses over cumulative
+    first doses on that date (a missing second-dose cell counts 0; NULL when
+    no first doses). The state's completion over the same districts and
+    dates stands beside it. The daily cumulative counts are one grouped
+    aggregation keyed on (state, district, date); the latest date is a
+    window group limit per district; the state sums are a grouped aggregate
+    with map-side partial sums joined back, so a hot state never sorts in
+    one task.
+    """
+    cumulative = district_series.where(
+        (F.col("type") == "Total") & F.col("status").isin("Vaccinated1", "Vaccinated2"))
+    daily = (cumulative.groupBy(*DISTRICT, "date").agg(
+        F.sum(F.when(F.col("status") == "Vaccinated1", F.col("count"))).alias("vaccinated1"),
+        F.coalesce(F.sum(F.when(F.col("status") == "Vaccinated2", F.col("count"))), F.lit(0))
+        .alias("vaccinated2"))
+        .where(F.col("vaccinated1").isNotNull()))
+    latest = rows_on_latest_date(daily, DISTRICT)
+    with_state = attach_group_aggregate(
+        latest, ["state"], [F.sum("vaccinated1").alias("_state_v1"),
+                            F.sum("vaccinated2").alias("_state_v2")])
+    return with_state.select(
+        *DISTRICT, F.col("date").alias("as_of"),
+        F.col("vaccinated1").cast("long").alias("vaccinated1"),
+        F.col("vaccinated2").cast("long").alias("vaccinated2"),
+        percent_rate("vaccinated2", "vaccinated1").alias("completion_percent"),
+        percent_rate("_state_v2", "_state_v1").alias("state_completion_percent"))
+
+
 def state_rollup_from_districts(district_series: DataFrame, nation: str = NATION) -> DataFrame:
     """State long series summed from the districts, plus national rows.
 

@@ -170,3 +170,34 @@ def test_state_testing_positivity_beside_district_sums(spark):
         ("AA", D(2021, 3, 8)): (50, 0, 0, 0, 0.0, None, 0.0),
         ("BB", D(2021, 3, 1)): (0, 0, 0, 5, None, None, None),
     }
+
+
+def test_district_dose_completion_on_latest_first_dose_date(spark):
+    from episcope.plans import district_series as ds
+    # Invented cells: a later date with only second doses, a repeated row, a
+    # NULL count, a district without second-dose cells, zero first doses,
+    # Delta rows that must be ignored and a district without a state.
+    rows = [
+        ("AA", "d1", D(2021, 6, 1), "Total", "Vaccinated1", 100),
+        ("AA", "d1", D(2021, 6, 1), "Total", "Vaccinated2", 10),
+        ("AA", "d1", D(2021, 6, 2), "Total", "Vaccinated1", 200),
+        ("AA", "d1", D(2021, 6, 2), "Total", "Vaccinated2", 50),
+        ("AA", "d1", D(2021, 6, 2), "Total", "Vaccinated2", 50),
+        ("AA", "d1", D(2021, 6, 3), "Total", "Vaccinated2", 120),
+        ("AA", "d1", D(2021, 6, 4), "Total", "Vaccinated1", None),
+        ("AA", "d1", D(2021, 6, 2), "Delta", "Vaccinated1", 999),
+        ("AA", "d2", D(2021, 6, 1), "Total", "Vaccinated1", 300),
+        ("AA", "d3", D(2021, 6, 1), "Total", "Vaccinated1", 0),
+        ("AA", "d3", D(2021, 6, 1), "Total", "Vaccinated2", 0),
+        ("AA", "d4", D(2021, 6, 1), "Total", "Confirmed", 7),
+        (None, "x1", D(2021, 6, 1), "Total", "Vaccinated1", 40),
+        (None, "x1", D(2021, 6, 1), "Total", "Vaccinated2", 10),
+    ]
+    got = {(r.state, r.district): tuple(r)[2:] for r in ds.district_dose_completion(
+        spark.createDataFrame(rows, schemas.DISTRICT_SERIES)).collect()}
+    assert got == {
+        ("AA", "d1"): (D(2021, 6, 2), 200, 100, 50.0, 20.0),
+        ("AA", "d2"): (D(2021, 6, 1), 300, 0, 0.0, 20.0),
+        ("AA", "d3"): (D(2021, 6, 1), 0, 0, None, 20.0),
+        (None, "x1"): (D(2021, 6, 1), 40, 10, 25.0, 25.0),
+    }

@@ -264,6 +264,10 @@ def district_dose_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.district_dose_completion(_dseries(spark, data_dir))
 
 
+def stale_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.stale_districts(_ts(spark, data_dir), _dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

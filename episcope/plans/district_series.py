@@ -277,6 +277,31 @@ def delta7_consistency(district_series: DataFrame) -> DataFrame:
                     "recomputed"))
 
 
+def stale_districts(timeseries: DataFrame, district_series: DataFrame) -> DataFrame:
+    """Per district: how many days its last report trails its state's.
+
+    A district reports on a day when it has a Delta cell with a count. Its
+    last such day is compared with the freshest district of the same state
+    (``days_behind_peers``) and with the state series' last Delta day with a
+    count (``days_behind_state``, NULL when the state series lacks the
+    state). A feed that stopped for one district shows up as a large lag
+    while its peers stay current. Both last days are grouped maxima with
+    map-side partial aggregation; the per-state sides hold one row per state.
+    """
+    def reported(df):
+        return df.where((F.col("type") == "Delta") & F.col("count").isNotNull())
+
+    last = reported(district_series).groupBy(*DISTRICT).agg(F.max("date").alias("last_date"))
+    with_peers = attach_group_aggregate(last, ["state"], [F.max("last_date").alias("peers_last_date")])
+    state_last = (reported(timeseries).groupBy("state")
+                  .agg(F.max("date").alias("state_last_date")))
+    joined = with_peers.join(state_last, "state", "left")
+    return joined.select(
+        *DISTRICT, "last_date", "peers_last_date", "state_last_date",
+        F.datediff("peers_last_date", "last_date").alias("days_behind_peers"),
+        F.datediff("state_last_date", "last_date").alias("days_behind_state"))
+
+
 def reporting_gaps(district_series: DataFrame) -> DataFrame:
     """Per district: first and last reporting day, missing days and the longest gap."""
     days = (district_series.where(F.col("type") == "Delta")

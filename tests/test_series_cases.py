@@ -201,3 +201,32 @@ def test_district_dose_completion_on_latest_first_dose_date(spark):
         ("AA", "d3"): (D(2021, 6, 1), 0, 0, None, 20.0),
         (None, "x1"): (D(2021, 6, 1), 40, 10, 25.0, 25.0),
     }
+
+
+def test_stale_districts_lag_behind_peers_and_state(spark):
+    from episcope.plans import district_series as ds
+    # Invented cells: a district whose feed stops early, a later NULL count
+    # and a later Total row that do not count as reports, a state missing
+    # from the state series and a district without a state.
+    district_rows = [
+        ("AA", "d1", D(2021, 6, 10), "Delta", "Confirmed", 5),
+        ("AA", "d2", D(2021, 6, 3), "Delta", "Tested", 9),
+        ("AA", "d2", D(2021, 6, 9), "Delta", "Tested", None),
+        ("AA", "d2", D(2021, 6, 10), "Total", "Tested", 90),
+        ("BB", "b1", D(2021, 6, 8), "Delta", "Confirmed", 1),
+        (None, "x1", D(2021, 6, 7), "Delta", "Confirmed", 2),
+    ]
+    state_rows = [
+        ("AA", D(2021, 6, 12), "Delta", "Confirmed", 50),
+        ("AA", D(2021, 6, 13), "Delta", "Confirmed", None),
+        ("TT", D(2021, 6, 12), "Delta", "Confirmed", 500),
+    ]
+    got = {(r.state, r.district): (r.last_date, r.days_behind_peers, r.days_behind_state)
+           for r in ds.stale_districts(spark.createDataFrame(state_rows, schemas.TIMESERIES),
+                                       spark.createDataFrame(district_rows, schemas.DISTRICT_SERIES)).collect()}
+    assert got == {
+        ("AA", "d1"): (D(2021, 6, 10), 0, 2),
+        ("AA", "d2"): (D(2021, 6, 3), 7, 9),
+        ("BB", "b1"): (D(2021, 6, 8), 0, None),
+        (None, "x1"): (D(2021, 6, 7), 0, None),
+    }

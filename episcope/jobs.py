@@ -268,6 +268,10 @@ def stale_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.stale_districts(_ts(spark, data_dir), _dseries(spark, data_dir))
 
 
+def district_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.district_doubling_time(_dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

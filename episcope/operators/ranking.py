@@ -42,9 +42,16 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[Column],
         *group, "_slice",
         F.coalesce(F.sum("_rows").over(before_w), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(whole_w).alias(size_col))
-    return (local.join(offsets, [*group, "_slice"], "inner")
-                 .withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("int"))
-                 .drop("_slice", "_local_rank", "_offset"))
+    # NULL group keys form a group of their own, as in a window partition.
+    left, right = local.alias("_l"), offsets.alias("_o")
+    cond = F.col("_l._slice") == F.col("_o._slice")
+    for g in group:
+        cond = cond & F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}"))
+    return (left.join(right, cond, "inner")
+                .select(*[F.col(f"_l.{c}") for c in local.columns],
+                        F.col("_o._offset"), F.col(f"_o.{size_col}"))
+                .withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("int"))
+                .drop("_slice", "_local_rank", "_offset"))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,

@@ -17,7 +17,7 @@ from episcope.functions import percent_rate, week_of_month, week_start
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.latest import rows_on_latest_date
 from episcope.operators.pivot import wide_daily
-from episcope.operators.ranking import top_n_per_group
+from episcope.operators.ranking import rank_within_groups, top_n_per_group
 from episcope.operators.series import calendar_window
 from episcope.schemas import NATION
 
@@ -302,6 +302,38 @@ def stale_districts(timeseries: DataFrame, district_series: DataFrame) -> DataFr
         F.datediff("state_last_date", "last_date").alias("days_behind_state"))
 
 
+def district_doubling_time(district_series: DataFrame, lag_days: int = 7) -> DataFrame:
+    """Per district: days for its confirmed cases to double at the past week's growth.
+
+    On the district's last day whose cumulative confirmed count grew over the
+    count ``lag_days`` calendar days earlier (both present, the earlier one
+    positive), doubling_days = lag_days * ln 2 / ln(total / earlier total).
+    ``state_rank`` orders the districts of a state from the fastest doubling.
+
+    The rows are hash-partitioned once on (state, district): the daily sums,
+    the calendar-day frame that looks back ``lag_days`` and the latest-day
+    filter all run within that partitioning without another shuffle. The
+    rank within a state uses the balanced ranking, so a state holding most
+    districts is not sorted in one task.
+    """
+    totals = (district_series.where((F.col("type") == "Total") & (F.col("status") == "Confirmed"))
+              .repartition(*DISTRICT)
+              .groupBy(*DISTRICT, "date").agg(F.sum("count").alias("t"))
+              .where(F.col("t").isNotNull()))
+    earlier = calendar_window(DISTRICT, "date", -lag_days, -lag_days)
+    paired = (totals.withColumn("t0", F.first("t").over(earlier))
+              .where((F.col("t") > F.col("t0")) & (F.col("t0") > 0)))
+    latest = rows_on_latest_date(paired, DISTRICT).select(
+        *DISTRICT, "date",
+        F.col("t").cast("long").alias("total_confirmed"),
+        F.col("t0").cast("long").alias("total_confirmed_earlier"),
+        (F.lit(lag_days) * F.log(F.lit(2.0)) / F.log(F.col("t") / F.col("t0"))).alias("doubling_days"))
+    ranked = rank_within_groups(latest, ["state"], [F.col("doubling_days").asc(), F.col("district").asc()],
+                                rank_col="state_rank", size_col="_districts")
+    return ranked.select(*DISTRICT, "date", "total_confirmed", "total_confirmed_earlier",
+                         "doubling_days", "state_rank")
+
+
 def reporting_gaps(district_series: DataFrame) -> DataFrame:
     """Per district: first and last reporting day, missing days and the longest gap."""
     days = (district_series.where(F.col("type") == "Delta")

@@ -28,3 +28,12 @@ def test_top_n_per_group(spark):
     a = [(r.id, r["rank"]) for r in sorted(got, key=lambda r: (r.g, r["rank"])) if r.g == "a"]
     assert a == [(6, 1), (13, 2), (20, 3)]
     assert len([r for r in got if r.g == "b"]) == 1
+
+
+def test_rank_keeps_null_group_as_its_own_group(spark):
+    rows = [(None, 1, 3.0), (None, 2, 1.0), ("a", 3, 2.0), ("a", 4, 2.0), (None, 5, 1.0)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    got = {r.id: (r.g, r["rank"], r.group_rows)
+           for r in rank_within_groups(df, ["g"], [F.col("v").asc()], num_partitions=3).collect()}
+    assert got == {1: (None, 3, 3), 2: (None, 1, 3), 5: (None, 1, 3), 3: ("a", 1, 2), 4: ("a", 1, 2)}
+    assert rank_within_groups(df, ["g"], [F.col("v").asc()]).columns == ["g", "id", "v", "group_rows", "rank"]

@@ -230,3 +230,36 @@ def test_stale_districts_lag_behind_peers_and_state(spark):
         ("BB", "b1"): (D(2021, 6, 8), 0, None),
         (None, "x1"): (D(2021, 6, 7), 0, None),
     }
+
+
+def test_district_doubling_time_on_last_growing_day(spark):
+    import math
+    from episcope.plans import district_series as ds
+    # Invented cells: a repeated row summed, a later day without a week-old
+    # partner, a later day without growth, a zero week-old count, a NULL
+    # count and a district without a state.
+    rows = [
+        ("AA", "d1", D(2021, 5, 1), "Total", "Confirmed", 100),
+        ("AA", "d1", D(2021, 5, 8), "Total", "Confirmed", 200),
+        ("AA", "d1", D(2021, 5, 2), "Total", "Confirmed", 150),
+        ("AA", "d1", D(2021, 5, 9), "Total", "Confirmed", 150),
+        ("AA", "d1", D(2021, 5, 10), "Total", "Confirmed", 900),
+        ("AA", "d2", D(2021, 5, 1), "Total", "Confirmed", 50),
+        ("AA", "d2", D(2021, 5, 1), "Total", "Confirmed", 50),
+        ("AA", "d2", D(2021, 5, 8), "Total", "Confirmed", 800),
+        ("AA", "d3", D(2021, 5, 1), "Total", "Confirmed", 0),
+        ("AA", "d3", D(2021, 5, 8), "Total", "Confirmed", 40),
+        ("AA", "d4", D(2021, 5, 1), "Total", "Confirmed", None),
+        ("AA", "d4", D(2021, 5, 8), "Total", "Confirmed", 40),
+        ("AA", "d1", D(2021, 5, 8), "Delta", "Confirmed", 100),
+        (None, "x1", D(2021, 5, 1), "Total", "Confirmed", 10),
+        (None, "x1", D(2021, 5, 8), "Total", "Confirmed", 20),
+    ]
+    got = {(r.state, r.district): (r.date, r.total_confirmed, r.total_confirmed_earlier,
+                                   r.doubling_days, r.state_rank)
+           for r in ds.district_doubling_time(spark.createDataFrame(rows, schemas.DISTRICT_SERIES)).collect()}
+    assert got == {
+        ("AA", "d1"): (D(2021, 5, 8), 200, 100, pytest.approx(7.0), 2),
+        ("AA", "d2"): (D(2021, 5, 8), 800, 100, pytest.approx(7 * math.log(2) / math.log(8)), 1),
+        (None, "x1"): (D(2021, 5, 8), 20, 10, pytest.approx(7.0), 1),
+    }

@@ -164,6 +164,15 @@ def district_days(rows: DataFrame) -> DataFrame:
                    F.lit(0)).cast("long").alias("confirmed"))
 
 
+def _rows_of(df: DataFrame, districts: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on the district key; NULL key parts match each other."""
+    cond = None
+    for k in DISTRICT:
+        c = df[k].eqNullSafe(districts[k])
+        cond = c if cond is None else cond & c
+    return df.join(districts, cond, how)
+
+
 def start_outbreak_alerts(spark: SparkSession, source: str, root: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
@@ -183,9 +192,9 @@ def start_outbreak_alerts(spark: SparkSession, source: str, root: str,
                          DISTRICT_DAY_SCHEMA, batch_id)
             all_days = read_version(spark, f"{root}/days", batch_id, DISTRICT_DAY_SCHEMA)
             touched = updates.select(*DISTRICT).distinct()
-            fresh = outbreak_alerts(all_days.join(touched, DISTRICT, "left_semi"))
+            fresh = outbreak_alerts(_rows_of(all_days, touched, "left_semi"))
             old = read_current(spark, f"{root}/alerts", ALERT_SCHEMA, before=batch_id)
-            kept = old.join(touched, DISTRICT, "left_anti")
+            kept = _rows_of(old, touched, "left_anti")
             commit_version(kept.unionByName(fresh), f"{root}/alerts", batch_id)
         finally:
             updates.unpersist()

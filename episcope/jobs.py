@@ -272,6 +272,10 @@ def district_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.district_doubling_time(_dseries(spark, data_dir))
 
 
+def district_positivity_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.district_positivity_hotspots(_dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

@@ -112,11 +112,11 @@ def top_rising_districts(district_series: DataFrame, wide: DataFrame, k: int = 3
 
 
 def _weekly_tests_and_cases(series: DataFrame, tested: str = "tested",
-                            confirmed: str = "confirmed") -> DataFrame:
-    """Daily tests and new cases of a long series summed per state and Monday-based week."""
+                            confirmed: str = "confirmed", keys: tuple[str, ...] = ("state",)) -> DataFrame:
+    """Daily tests and new cases of a long series summed per key and Monday-based week."""
     rows = series.where(
         (F.col("type") == "Delta") & F.col("status").isin("Tested", "Confirmed"))
-    return rows.groupBy("state", week_start(F.col("date")).alias("week_start")).agg(
+    return rows.groupBy(*keys, week_start(F.col("date")).alias("week_start")).agg(
         F.coalesce(F.sum(F.when(F.col("status") == "Tested", F.col("count"))), F.lit(0))
         .cast("long").alias(tested),
         F.coalesce(F.sum(F.when(F.col("status") == "Confirmed", F.col("count"))), F.lit(0))
@@ -186,6 +186,34 @@ def district_dose_completion(district_series: DataFrame) -> DataFrame:
         percent_rate("_state_v2", "_state_v1").alias("state_completion_percent"))
 
 
+def district_positivity_hotspots(district_series: DataFrame, k: int = 3) -> DataFrame:
+    """Per state and week, the k districts whose test positivity most exceeds the state's.
+
+    Positivity is new cases over tests of the week, in percent, for districts
+    that reported tests that week; the state's positivity is taken over the
+    same districts. Only districts above their state are listed, ranked by
+    the excess. Weekly sums are one grouped aggregation keyed on (state,
+    district, week) with map-side partial sums; the state's sums are a
+    grouped aggregate joined back; the top k per (state, week) is a window
+    group limit that keeps only k rows per group on the map side.
+    """
+    weekly = (_weekly_tests_and_cases(district_series, keys=tuple(DISTRICT))
+              .where(F.col("tested") > 0))
+    with_state = attach_group_aggregate(
+        weekly, ["state", "week_start"], [F.sum("tested").alias("_state_tested"),
+                                          F.sum("confirmed").alias("_state_confirmed")])
+    scored = (with_state
+              .withColumns({
+                  "positivity": percent_rate("confirmed", "tested"),
+                  "state_positivity": percent_rate("_state_confirmed", "_state_tested")})
+              .withColumn("excess", F.col("positivity") - F.col("state_positivity"))
+              .where(F.col("excess") > 0))
+    top = top_n_per_group(scored, ["state", "week_start"],
+                          [F.col("excess").desc(), F.col("district").asc()], k)
+    return top.select("state", "week_start", F.col("rank").cast("int").alias("rank"), "district",
+                      "tested", "confirmed", "positivity", "state_positivity", "excess")
+
+
 def state_rollup_from_districts(district_series: DataFrame, nation: str = NATION) -> DataFrame:
     """State long series summed from the districts, plus national rows.
 

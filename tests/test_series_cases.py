@@ -263,3 +263,28 @@ def test_district_doubling_time_on_last_growing_day(spark):
         ("AA", "d2"): (D(2021, 5, 8), 800, 100, pytest.approx(7 * math.log(2) / math.log(8)), 1),
         (None, "x1"): (D(2021, 5, 8), 20, 10, pytest.approx(7.0), 1),
     }
+
+
+def test_district_positivity_hotspots_above_state(spark):
+    from episcope.plans import district_series as ds
+    # Invented cells over one Monday-based week: a district without tests, a
+    # repeated row, a NULL count, a district below its state and a one-district
+    # state that cannot exceed itself.
+    rows = [
+        ("AA", "d1", D(2021, 3, 1), "Delta", "Tested", 100),
+        ("AA", "d1", D(2021, 3, 7), "Delta", "Confirmed", 30),
+        ("AA", "d2", D(2021, 3, 2), "Delta", "Tested", 100),
+        ("AA", "d2", D(2021, 3, 2), "Delta", "Tested", 100),
+        ("AA", "d2", D(2021, 3, 2), "Delta", "Confirmed", 20),
+        ("AA", "d3", D(2021, 3, 3), "Delta", "Tested", 200),
+        ("AA", "d3", D(2021, 3, 3), "Delta", "Confirmed", None),
+        ("AA", "d4", D(2021, 3, 3), "Delta", "Confirmed", 50),
+        ("AA", "d1", D(2021, 3, 3), "Total", "Confirmed", 500),
+        ("BB", "b1", D(2021, 3, 3), "Delta", "Tested", 10),
+        ("BB", "b1", D(2021, 3, 3), "Delta", "Confirmed", 5),
+    ]
+    got = [(r.state, r.week_start, r["rank"], r.district, r.tested, r.confirmed)
+           + (round(r.positivity, 6), round(r.state_positivity, 6), round(r.excess, 6))
+           for r in ds.district_positivity_hotspots(
+               spark.createDataFrame(rows, schemas.DISTRICT_SERIES)).orderBy("rank").collect()]
+    assert got == [("AA", D(2021, 3, 1), 1, "d1", 100, 30, 30.0, 10.0, 20.0)]

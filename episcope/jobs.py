@@ -276,6 +276,10 @@ def district_positivity_hotspots(spark: SparkSession, data_dir: str) -> DataFram
     return ds.district_positivity_hotspots(_dseries(spark, data_dir))
 
 
+def district_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ds.district_reporting_completeness(_dseries(spark, data_dir))
+
+
 def state_rollup_from_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.state_rollup_from_districts(_dseries(spark, data_dir))
 

@@ -18,7 +18,7 @@ from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.latest import rows_on_latest_date
 from episcope.operators.pivot import wide_daily
 from episcope.operators.ranking import rank_within_groups, top_n_per_group
-from episcope.operators.series import calendar_window
+from episcope.operators.series import calendar_window, running_window
 from episcope.schemas import NATION
 
 DISTRICT = ["state", "district"]
@@ -362,6 +362,33 @@ def district_doubling_time(district_series: DataFrame, lag_days: int = 7) -> Dat
                          "doubling_days", "state_rank")
 
 
+def district_reporting_completeness(district_series: DataFrame) -> DataFrame:
+    """Per state and day: how many of its started districts reported that day.
+
+    A district reports on a day when it has a Delta cell with a count; it has
+    started once it reported for the first time. ``reporting_percent`` is
+    reporting over started districts. Both counts come from grouped
+    aggregations ending in one row per (state, day); the started count is a
+    running sum of first-report days over calendar days per state, so the
+    only window holds one row per day of a state, never its districts.
+    """
+    reports = (district_series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
+               .select(*DISTRICT, "date").distinct())
+    reporting = reports.groupBy("state", "date").agg(F.count(F.lit(1)).alias("reporting_districts"))
+    starts = (reports.groupBy(*DISTRICT).agg(F.min("date").alias("date"))
+              .groupBy("state", "date").agg(F.count(F.lit(1)).alias("_started_today")))
+    r, s = reporting.alias("r"), starts.alias("s")
+    same_day = F.col("r.state").eqNullSafe(F.col("s.state")) & (F.col("r.date") == F.col("s.date"))
+    daily = r.join(s, same_day, "left").select(
+        "r.state", "r.date", "r.reporting_districts",
+        F.coalesce(F.col("s._started_today"), F.lit(0)).alias("_started_today"))
+    started = F.sum("_started_today").over(running_window(["state"], "date"))
+    return (daily.withColumn("started_districts", started.cast("long"))
+            .select("state", "date", F.col("reporting_districts").cast("long").alias("reporting_districts"),
+                    "started_districts",
+                    percent_rate("reporting_districts", "started_districts").alias("reporting_percent")))
+
+
 def reporting_gaps(district_series: DataFrame) -> DataFrame:
     """Per district: first and last reporting day, missing days and the longest gap."""
     days = (district_series.where(F.col("type") == "Delta")

@@ -288,3 +288,30 @@ def test_district_positivity_hotspots_above_state(spark):
            for r in ds.district_positivity_hotspots(
                spark.createDataFrame(rows, schemas.DISTRICT_SERIES)).orderBy("rank").collect()]
     assert got == [("AA", D(2021, 3, 1), 1, "d1", 100, 30, 30.0, 10.0, 20.0)]
+
+
+def test_reporting_completeness_counts_started_districts(spark):
+    from episcope.plans import district_series as ds
+    # Invented cells: a district starting later, a missed day, a NULL count
+    # that is not a report, Total rows that are not reports, a repeated row
+    # and a district without a state.
+    rows = [
+        ("AA", "d1", D(2021, 4, 1), "Delta", "Confirmed", 3),
+        ("AA", "d1", D(2021, 4, 1), "Delta", "Tested", 30),
+        ("AA", "d1", D(2021, 4, 1), "Delta", "Tested", 30),
+        ("AA", "d2", D(2021, 4, 2), "Delta", "Confirmed", 1),
+        ("AA", "d1", D(2021, 4, 3), "Delta", "Confirmed", None),
+        ("AA", "d1", D(2021, 4, 3), "Total", "Confirmed", 9),
+        ("AA", "d2", D(2021, 4, 3), "Delta", "Tested", 8),
+        ("AA", "d3", D(2021, 4, 3), "Total", "Tested", 8),
+        (None, "x1", D(2021, 4, 1), "Delta", "Tested", 4),
+    ]
+    got = {(r.state, r.date): (r.reporting_districts, r.started_districts, r.reporting_percent)
+           for r in ds.district_reporting_completeness(
+               spark.createDataFrame(rows, schemas.DISTRICT_SERIES)).collect()}
+    assert got == {
+        ("AA", D(2021, 4, 1)): (1, 1, 100.0),
+        ("AA", D(2021, 4, 2)): (1, 2, 50.0),
+        ("AA", D(2021, 4, 3)): (1, 2, 50.0),
+        (None, D(2021, 4, 1)): (1, 1, 100.0),
+    }

@@ -305,6 +305,11 @@ def delta7_consistency(district_series: DataFrame) -> DataFrame:
                     "recomputed"))
 
 
+def _reported_cells(series: DataFrame) -> DataFrame:
+    """Cells that count as a report: Delta cells with a count."""
+    return series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
+
+
 def stale_districts(timeseries: DataFrame, district_series: DataFrame) -> DataFrame:
     """Per district: how many days its last report trails its state's.
 
@@ -316,12 +321,9 @@ def stale_districts(timeseries: DataFrame, district_series: DataFrame) -> DataFr
     while its peers stay current. Both last days are grouped maxima with
     map-side partial aggregation; the per-state sides hold one row per state.
     """
-    def reported(df):
-        return df.where((F.col("type") == "Delta") & F.col("count").isNotNull())
-
-    last = reported(district_series).groupBy(*DISTRICT).agg(F.max("date").alias("last_date"))
+    last = _reported_cells(district_series).groupBy(*DISTRICT).agg(F.max("date").alias("last_date"))
     with_peers = attach_group_aggregate(last, ["state"], [F.max("last_date").alias("peers_last_date")])
-    state_last = (reported(timeseries).groupBy("state")
+    state_last = (_reported_cells(timeseries).groupBy("state")
                   .agg(F.max("date").alias("state_last_date")))
     joined = with_peers.join(state_last, "state", "left")
     return joined.select(
@@ -372,7 +374,7 @@ def district_reporting_completeness(district_series: DataFrame) -> DataFrame:
     running sum of first-report days over calendar days per state, so the
     only window holds one row per day of a state, never its districts.
     """
-    reports = (district_series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
+    reports = (_reported_cells(district_series)
                .select(*DISTRICT, "date").distinct())
     reporting = reports.groupBy("state", "date").agg(F.count(F.lit(1)).alias("reporting_districts"))
     starts = (reports.groupBy(*DISTRICT).agg(F.min("date").alias("date"))

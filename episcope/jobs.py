@@ -217,6 +217,10 @@ def testing_bands_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dsn.testing_bands_by_state(_districts(spark, data_dir))
 
 
+def district_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dsn.district_active_cases(_districts(spark, data_dir))
+
+
 def district_vaccination_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return dsn.district_vaccination_gap(_districts(spark, data_dir))
 

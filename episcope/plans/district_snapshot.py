@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episcope.functions import per_capita_ratio, percent_rate, testing_band, whole_percent
+from episcope.functions import (active_cases, per_capita_ratio, percent_rate, testing_band,
+                                whole_percent)
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.ranking import rank_within_groups, top_n_per_group
 from episcope.schemas import DISTRICT_COUNTS
@@ -224,6 +225,31 @@ def district_case_rate_percentile(districts: DataFrame) -> DataFrame:
          .otherwise((F.col("rank") - 1) / (F.col("_n") - 1)).alias("percentile"))
 
 
+def district_active_cases(districts: DataFrame) -> DataFrame:
+    """Active cases of each district, per 100,000 people and as a share of its state.
+
+    Active cases are confirmed minus recovered and deceased (negative after
+    corrections); districts missing any of the three are left out. The
+    state's active cases are a grouped aggregate joined back, and the rank
+    within the state (most active first) uses the balanced ranking, so a
+    state holding most districts is ranked by many tasks.
+    """
+    d = (distinct_districts(districts)
+         .select("state", "district", "meta_population",
+                 active_cases("total_confirmed", "total_recovered", "total_deceased").alias("active"))
+         .where(F.col("active").isNotNull()))
+    with_state = attach_group_aggregate(d, ["state"], [F.sum("active").alias("_state_active")])
+    ranked = rank_within_groups(with_state, ["state"], [F.col("active").desc(), F.col("district").asc()],
+                                size_col="_n")
+    return ranked.select(
+        "state", "district", F.col("meta_population").alias("population"),
+        F.col("active").cast("long").alias("active"),
+        F.when(F.col("meta_population") > 0,
+               per_capita_ratio("active", "meta_population") * F.lit(100000.0)).alias("active_per_100k"),
+        percent_rate("active", "_state_active").alias("state_share"),
+        "rank")
+
+
 def testing_bands_by_state(districts: DataFrame) -> DataFrame:
     """Districts and population per state and testing band, no band included."""
     d = distinct_districts(districts)

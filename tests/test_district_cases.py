@@ -126,3 +126,26 @@ def test_vaccination_gap_lists_districts_below_their_state(spark):
     assert (top.district_coverage, top.state_coverage) == (pytest.approx(10.0), pytest.approx(38.0))
     assert top.gap == pytest.approx(28.0)
     assert by_key[(None, 1)].district == "x1" and by_key[(None, 1)].gap == pytest.approx(5.0)
+
+
+def _case_row(state, district, population, confirmed, recovered, deceased):
+    return (state, district, population, 0, confirmed, recovered, deceased, None, None, None, None)
+
+
+def test_active_cases_per_head_share_and_rank(spark):
+    # Invented districts: an exact repeat, a missing recovered count, a zero
+    # population, a negative count after corrections and a district without
+    # a state.
+    rows = [
+        _case_row("AA", "a1", 1000, 100, 60, 10), _case_row("AA", "a1", 1000, 100, 60, 10),
+        _case_row("AA", "a2", 0, 80, 10, 0), _case_row("AA", "a3", 500, 50, None, 1),
+        _case_row("AA", "a4", 2000, 10, 12, 0), _case_row(None, "x1", 100, 5, 1, 0),
+    ]
+    got = {(r.state, r.district): (r.active, r.active_per_100k, r.state_share, r["rank"])
+           for r in dsn.district_active_cases(spark.createDataFrame(rows, schemas.DISTRICTS)).collect()}
+    assert got == {
+        ("AA", "a2"): (70, None, pytest.approx(70 / 98 * 100), 1),
+        ("AA", "a1"): (30, pytest.approx(3000.0), pytest.approx(30 / 98 * 100), 2),
+        ("AA", "a4"): (-2, pytest.approx(-100.0), pytest.approx(-2 / 98 * 100), 3),
+        (None, "x1"): (4, pytest.approx(4000.0), pytest.approx(100.0), 1),
+    }

@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episcope.llm import byte_bpe
+from episcope.llm import byte_bpe, decontamination, near_duplicates, quality, secret_scan
 from episcope.sources.tables import read_table
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and quality verdict of all documents."""
+    return quality.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one is kept."""
+    return near_duplicates.group_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items, and the items found."""
+    return decontamination.contamination_report(read_table(spark, data_dir, "documents"),
+                                                read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in all documents, by kind and position."""
+    return secret_scan.secrets_report(read_table(spark, data_dir, "documents"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the token ids and of the text decoded from them."""
     return byte_bpe.encode_round_trip(read_table(spark, data_dir, "documents"), byte_bpe.default_ranks_path())

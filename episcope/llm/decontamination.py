@@ -120,7 +120,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
     windows = benchmark_windows(benchmark, size)
     vocabulary = _slot_filter(windows.select(F.explode("window").alias("word")))
     texts = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    indexed = _with_rarest_word(windows, _slot_counts(texts, vocabulary))
+    indexed = stored(_with_rarest_word(windows, _slot_counts(texts, vocabulary)), "benchmark-index")
     scanned = _candidates(texts, _slot_filter(indexed), size).drop("text")
     placed = (scanned.select("row", "doc_id", "n_words", F.explode_outer("candidates").alias("c"))
               .select("row", "doc_id", "n_words", "c.place", "c.first", "c.near",

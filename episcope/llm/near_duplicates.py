@@ -9,12 +9,15 @@ at the least similarity of 0.85 differ in 9.6 values on average, and in more
 than 25 about once in a million.
 
 Keys only propose pairs: links are confirmed on the full sets. A key may hold
-many sets that are all alike, so its sets are first compared with two of its
-members; only sets still apart are then compared with each other.
+many sets that are all alike, so its sets are first compared with one or two of
+its members. Sets that are still apart are then compared with each other, but
+for pairs that differ in too many bits of a sketch to be similar.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,6 +33,7 @@ from episcope.llm.words import spaced_words
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 85
 VALUES, CHUNKS = 64, 13
+SKETCH_WORDS = 16
 BLOCK = 1 << 14
 
 _ODD = np.random.default_rng(20).integers(0, 1 << 62, (VALUES + SHINGLE_WORDS, 3), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,16 +90,31 @@ def _signed(documents: DataFrame) -> DataFrame:
     return append_columns(documents, "text", "n_shingles long, set_id long, keys array<long>", begin).drop("text")
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """1024 bits in 16 words; a bit is set if an odd number of hashes falls on it.
+
+    Two sets' sketches differ in at most as many bits as the sets in members.
+    """
+    odd = np.bincount((hashes & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.intp), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(documents: DataFrame) -> DataFrame:
-    """``set_id``, ``n`` and the ``hashes`` of each document's set."""
+    """``set_id``, size ``n``, ``sketch`` and the ``hashes`` of each document's set."""
+    words = [f"w{i}" for i in range(SKETCH_WORDS)]
+
     def begin():
         def compute(texts: pa.Array) -> list:
             sets = [shingles(t) for t in texts.to_pylist()]
             ids = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
-            return [ids, list(map(len, sets)), [s.astype(np.int64) for s in sets]]
+            sketches = np.array([sketch(s) for s in sets])
+            return [ids, list(map(len, sets)), [s.view(np.int64) for s in sets],
+                    pa.StructArray.from_arrays([pa.array(column.copy()) for column in sketches.T], names=words)]
         return compute
 
-    made = append_columns(documents.select("text"), "text", "set_id long, n long, hashes array<long>", begin)
+    bits = ", ".join(f"{w}: long" for w in words)
+    made = append_columns(documents.select("text"), "text",
+                          f"set_id long, n long, hashes array<long>, sketch struct<{bits}>", begin)
     return made.drop("text").dropDuplicates(["set_id"])
 
 
@@ -121,24 +140,18 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(several.select("key"), "key", "left_semi")
 
 
-def _remaining_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different components that share a key and can still be similar.
+def _differing_bits() -> Column:
+    return reduce(Column.__add__, [F.bit_count(F.col(f"l.sketch.w{i}").bitwiseXOR(F.col(f"r.sketch.w{i}")))
+                                   for i in range(SKETCH_WORDS)])
 
-    Hashes that no other set here has bound what a set can share with any other.
-    """
-    here = sets.join(apart.select("set_id").distinct(), "set_id", "left_semi")
-    single = (here.select("set_id", F.explode("hashes").alias("hash")).groupBy("hash")
-              .agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).filter("sets = 1")
-              .groupBy("set_id").agg(F.count("*").alias("single")))
-    bounded = (here.select("set_id", "n").join(single, "set_id", "left")
-               .withColumn("most", F.col("n") - F.coalesce("single", F.lit(0)))
-               .filter(100 * F.col("most") >= LEAST_PERCENT * F.col("n")))
-    rows = apart.join(bounded, "set_id")
-    left, right = rows.alias("l"), rows.alias("r")
-    shared = F.least("l.most", "r.most")
-    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
-                      & _alike(shared, F.col("l.n"), F.col("r.n")))
-            .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct())
+
+def _pairs(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+    """Pairs of a left and a right set that share a key and, by their sketches, can be similar."""
+    # The similarity limit, with the shared members written as half of what the sizes leave over the difference.
+    can_be_alike = ((200 - (100 - LEAST_PERCENT)) * _differing_bits()
+                    <= (100 - LEAST_PERCENT) * (F.col("l.n") + F.col("r.n")))
+    return (left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & apart & can_be_alike)
+            .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), _differing_bits().alias("bits")))
 
 
 def _components(documents: DataFrame, signed: DataFrame) -> DataFrame:
@@ -147,23 +160,33 @@ def _components(documents: DataFrame, signed: DataFrame) -> DataFrame:
                    .agg(F.first("keys").alias("keys"), F.min("doc_id").alias("doc_id")), "set-keys")
     keys = keyed.select("set_id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high")
-    members = stored(keys.join(hubs, "key"), "shared-keys")
+    members = stored(keys.join(hubs, "key").drop("high"), "shared-keys")
     owners = stored(keyed.select("set_id", "doc_id").join(members.select("set_id").distinct(), "set_id", "left_semi")
                     .select("doc_id").distinct(), "set-owners")
     sets = stored(_full_sets(rows_with(documents.select("doc_id", "text"), owners, "doc_id")), "shingle-sets")
 
-    # Each set against the member that most of its keys name, first the lowest, then the highest.
-    links, roots = None, members.select(F.col("set_id").alias("vertex"), F.col("set_id").alias("root")).limit(0)
-    for hub in ("low", "high"):
-        pairs = (_apart(members, roots).filter(F.col("set_id") != F.col(hub))
-                 .groupBy(F.col("set_id").alias("a"), F.col(hub).alias("b")).agg(F.count("*").alias("n"))
-                 .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-        found = _confirmed(pairs, sets)
-        links = found if links is None else links.unionByName(found)
-        roots = stored(connected_components(links), "components")
-        links = roots.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
-    rest = _confirmed(_remaining_pairs(stored(_apart(members, roots), "sets-apart"), sets), sets)
-    return stored(connected_components(links.unionByName(rest)), "components")
+    # First each set against the lowest member of its keys that most of them name.
+    pairs = (members.filter("set_id != low").groupBy(F.col("set_id").alias("a"), F.col("low").alias("b"))
+             .agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+    roots = stored(connected_components(_confirmed(pairs, sets)), "components")
+
+    # Then, where a key still holds several components, against a member that differs from key to key.
+    sketches = stored(sets.select("set_id", "n", "sketch"), "sketches")
+    rows = _apart(members, roots).join(sketches, "set_id").select("key", "set_id", "root", "n", "sketch")
+    chosen = (rows.groupBy("key").agg(F.min_by("set_id", F.xxhash64("set_id", "key")).alias("set_id"))
+              .join(rows, ["key", "set_id"]))
+    near = (_pairs(rows, chosen, F.col("l.root") != F.col("r.root"))
+            .groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")))
+    roots = stored(connected_components(_edges(roots).unionByName(_confirmed(near, sets))), "components")
+
+    # Last, all pairs of sets that share a key, can be similar and are still apart.
+    rows = _apart(members, roots).join(sketches, "set_id").select("key", "set_id", "root", "n", "sketch")
+    rest = _pairs(rows, rows, F.col("l.root") < F.col("r.root")).select("a", "b").distinct()
+    return stored(connected_components(_edges(roots).unionByName(_confirmed(rest, sets))), "components")
+
+
+def _edges(roots: DataFrame) -> DataFrame:
+    return roots.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
 
 
 def group_duplicates(documents: DataFrame) -> DataFrame:

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episcope.llm import byte_bpe, decontamination, near_duplicates, quality, secret_scan
+from episcope.llm import (byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality, secret_scan,
+                          token_counts, warc)
+from episcope.session import new_run_dir
 from episcope.sources.tables import read_table
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages as WARC files in the shared folder, and list what the archives hold."""
+    path = new_run_dir(spark, "page-archive")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), path)
+    return warc.archived_pages(spark, path)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in all documents."""
+    return license_scan.license_report(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, perplexity and quality verdict of all documents."""
     return quality.quality_report(read_table(spark, data_dir, "documents"))
@@ -18,6 +32,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents, by kind and position."""
+    return personal_data.personal_data_report(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie in passages of benchmark items, and the items found."""
     return decontamination.contamination_report(read_table(spark, data_dir, "documents"),
@@ -29,6 +48,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.secrets_report(read_table(spark, data_dir, "documents"))
 
 
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of all documents."""
+    return token_counts.line_token_report(read_table(spark, data_dir, "documents"), byte_bpe.default_ranks_path())
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the token ids and of the text decoded from them."""
     return byte_bpe.encode_round_trip(read_table(spark, data_dir, "documents"), byte_bpe.default_ranks_path())

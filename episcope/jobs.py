@@ -16,6 +16,7 @@ from episcope.plans import (
 )
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import refresh_district_table, upsert_feed_documents
+from episcope.plans import views
 from episcope.session import new_run_dir
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot
@@ -338,14 +339,14 @@ def approx_heavy_hitter_districts(spark: SparkSession, data_dir: str) -> DataFra
 # Feed ----------------------------------------------------------------------------------
 
 def _raw(spark, d):
-    return feed_source.spread_documents(read_table(spark, d, "raw_feed"))
+    return read_table(spark, d, "raw_feed")
 
 
 def _persist_with_quarantine(spark, job, rows, quarantine, columns, partition_by=()):
     run = new_run_dir(spark, job)
     write_parquet(rows, f"{run}/table", partition_by)
     write_parquet(quarantine, f"{run}/quarantine")
-    return read_parquet(spark, f"{run}/table", columns)
+    return read_parquet(spark, f"{run}/table", columns, rows.schema)
 
 
 def _flatten_job(spark, data_dir, job, triage, to_rows, columns, partition_by=()):
@@ -408,7 +409,7 @@ def _load(spark, job, series, columns):
     run = new_run_dir(spark, job)
     write_parquet(accepted, f"{run}/table", ("type",))
     write_parquet(rejected, f"{run}/quarantine")
-    return read_parquet(spark, f"{run}/table", columns)
+    return read_parquet(spark, f"{run}/table", columns, accepted.schema)
 
 
 def timeseries_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,6 +445,11 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(spark, data_dir, new_run_dir(spark, "dashboard_export"))
 
 
+def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the tables and daily views available to SQL in this session, and list them."""
+    return views.create_views(spark, data_dir)
+
+
 # Streaming -----------------------------------------------------------------------------
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from episcope.plans import district_snapshot as dsn, state_series as ss
-from episcope.sources.sinks import write_csv_report, write_parquet
+from episcope.sources.sinks import CSV_OPTIONS, write_csv_report, write_parquet
 from episcope.sources.tables import read_table
 
 # Analyses of the daily view, of the view and the population, and of the district snapshot.
@@ -91,7 +91,7 @@ def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
         name, df = item
         path = f"{out_dir}/{name}"
         write_csv_report(df, path)
-        written = spark.read.schema(df.schema).option("header", True).csv(path)
+        written = spark.read.schema(df.schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
         return name, written.count()
 
     with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:

@@ -48,12 +48,13 @@ def sir_fit(daily: DataFrame, population: DataFrame) -> DataFrame:
 
     With N the population, I = confirmed - recovered - deceased (Total rows)
     and S = N - confirmed: new cases = beta * S * I / N and new removals
-    (recovered + deceased, Delta rows) = gamma * I. Both rates are
+    (recovered + deceased, Delta rows) = gamma * I. A day's totals include its
+    changes, so changes are set against the totals of the day before. Both rates are
     least-squares slopes through the origin over the state's days; R0 is
     beta / gamma.
     """
     totals = daily.where(F.col("type") == "Total").select(
-        "state", "date", F.col("confirmed").alias("c"),
+        "state", F.date_add("date", 1).alias("date"), F.col("confirmed").alias("c"),
         (F.col("confirmed") - F.col("recovered") - F.col("deceased")).alias("i"))
     deltas = daily.where(F.col("type") == "Delta").select(
         "state", "date", F.col("confirmed").alias("new_cases"),

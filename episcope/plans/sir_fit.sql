@@ -22,7 +22,7 @@ WITH daily AS (
   SELECT t.state, t.c, t.i, d.new_cases, d.new_removed, p.n,
          CAST(p.n - t.c AS DOUBLE) * t.i / p.n AS x
   FROM totals t
-  JOIN deltas d ON t.state = d.state AND t.date = d.date
+  JOIN deltas d ON t.state = d.state AND t.date + 1 = d.date
   JOIN pop p ON t.state = p.state
   WHERE p.n > 0 AND t.i > 0
 ), fit AS (

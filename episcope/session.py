@@ -20,8 +20,7 @@ DEFAULT_CONF = {
 }
 
 
-def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                     max_partitions: int = 100_000) -> dict[str, str]:
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on a large cluster.
 
     The initial shuffle width gives about ``target_partition_bytes`` per
@@ -29,7 +28,7 @@ def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
     of the same size; skewed partitions above 4x the median are split; the
     streaming jobs keep their state in RocksDB instead of executor heaps.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     size = f"{target_partition_bytes // (1 << 20)}m"
     return {
         "spark.sql.shuffle.partitions": str(partitions),

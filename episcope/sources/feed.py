@@ -83,18 +83,6 @@ def triage_snapshots(raw: DataFrame) -> DataFrame:
     return _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _json_ok)
 
 
-def spread_documents(raw: DataFrame) -> DataFrame:
-    """Spread a document scan that arrives in fewer splits than there are cores.
-
-    Parsing is the costly step and runs where the rows are; a landing table
-    written as one large row group would otherwise be parsed by one task. A
-    scan that already has enough splits is left as it is, so large inputs are
-    never shuffled for this.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
-
-
 def quarantine_of(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("_reason").isNotNull()).select(
         *QUARANTINE_COLUMNS[:-1], F.col("_reason").alias("reason"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.session import is_directory, path_exists
+from episcope.session import is_directory
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -22,9 +22,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a written table back, restoring column order after partition columns."""
-    df = spark.read.parquet(path)
+# Text is written as it is: outer spaces stay, and a quote inside a value is doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None, schema=None) -> DataFrame:
+    """Read a written table back, restoring column order after partition columns.
+
+    With its schema, a partitioned table that was written without any row reads as an empty one.
+    """
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 
@@ -35,7 +42,7 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     files in order. Dates are written ISO style.
     """
     (df.write.mode("overwrite")
-       .option("header", True)
+       .options(**CSV_OPTIONS)
        .option("dateFormat", "yyyy-MM-dd")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
        .csv(path))
@@ -98,11 +105,3 @@ def upsert_by_key(current: DataFrame, changes: DataFrame, keys: list[str]) -> Da
         cond = c if cond is None else cond & c
     kept = cur.join(chg, cond, "left_anti").select(*[F.col(f"cur.{c}") for c in current.columns])
     return kept.unionByName(changes.select(*current.columns))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
-def with_columns_in_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

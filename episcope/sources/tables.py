@@ -32,8 +32,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
-
-
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row and column of a table, as stored."""
-    return spark.read.parquet(table_path(data_dir, name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from episcope.session import is_directory
-from episcope.sources.sinks import commit_version, latest_version, read_current, upsert_by_key
+from episcope.sources.sinks import commit_version, read_current, upsert_by_key
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +42,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def read_result(spark: SparkSession, table_root: str, schema) -> DataFrame:
     """The committed result table; empty before the first batch."""
     return read_current(spark, table_root, schema)
-
-
-def committed_batches(spark: SparkSession, table_root: str) -> int | None:
-    return latest_version(spark, table_root)

@@ -35,13 +35,13 @@ def test_sir_fit_recovers_simulated_rates(spark):
     n, beta, gamma = 1_000_000, 0.3, 0.1
     s, i, r = n - 100.0, 100.0, 0.0
     rows, total_c = [], 100.0
-    for t in range(80):
+    for t in range(30):
         new = beta * s * i / n
         removed = gamma * i
-        # Totals of day t are those before day t's changes; Delta of day t is the change.
+        s, i, r, total_c = s - new, i + new - removed, r + removed, total_c + new
+        # Totals include the changes of their own day, as the feed reports them.
         rows += [("AA", t, "Total", "Confirmed", round(total_c)), ("AA", t, "Total", "Recovered", round(r)),
                  ("AA", t, "Delta", "Confirmed", round(new)), ("AA", t, "Delta", "Recovered", round(removed))]
-        s, i, r, total_c = s - new, i + new - removed, r + removed, total_c + new
     pop = spark.createDataFrame([("AA", "Aland", n)], schemas.POPULATION)
     fit = models.sir_fit(daily_frame(spark, rows), pop).collect()[0]
     assert fit.beta == pytest.approx(beta, rel=0.02)

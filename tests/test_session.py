@@ -5,7 +5,7 @@ from episcope.session import cluster_settings, ensure_checkpoint_dir, new_run_di
 
 def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 * 10**12)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == str(-(-100 * 10**12 // (256 << 20)))
     assert big["spark.sql.files.maxPartitionBytes"] == "256m"
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
     mid = cluster_settings(1 << 40)

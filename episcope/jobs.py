@@ -2,27 +2,29 @@
 
 A job reads the tables it needs with their declared schemas, builds the
 report's plan and returns the result DataFrame without collecting it. Jobs
-that persist tables (loads, flattened feeds, upserts, the dashboard export)
-write under a fresh run folder in the shared checkpoint location and return
-the table as read back from storage.
+that persist tables write in the shared checkpoint location and return the
+table as read back from storage. Loads and exports write a fresh folder per
+run; upserts and streams keep one folder per source and go on from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from episcope.plans import (
     approx, district_series as ds, district_snapshot as dsn, feed, models, quality, state_series as ss,
 )
 from episcope.plans.export import export_dashboard
-from episcope.plans.feed_tables import refresh_district_table, upsert_feed_documents
+from episcope.plans.feed_tables import current_series, refresh_district_table
 from episcope.plans import views
-from episcope.session import new_run_dir
+from episcope.session import new_run_dir, table_root
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot
 from episcope.sources.sinks import read_parquet, write_parquet
-from episcope.sources.tables import read_table
+from episcope.sources.tables import read_table, table_path
 from episcope.streaming import jobs as sj
+from episcope.streaming.common import run_until_caught_up
 
 
 def _ts(spark, d):
@@ -233,15 +235,15 @@ def district_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.district_latest_snapshot(_dwide(spark, data_dir))
+    return ds.district_latest_snapshot(_dseries(spark, data_dir))
 
 
 def district_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.district_weekly_trend(_dwide(spark, data_dir))
+    return ds.district_weekly_trend(_dseries(spark, data_dir))
 
 
 def district_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ds.district_monthly_rates(_dwide(spark, data_dir))
+    return ds.district_monthly_rates(_dseries(spark, data_dir))
 
 
 def district_phase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +256,7 @@ def district_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rising_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _dseries(spark, data_dir)
-    return ds.top_rising_districts(series, ds.district_daily_wide(series))
+    return ds.top_rising_districts(series)
 
 
 def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +296,7 @@ def district_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def district_snapshot_vs_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = ds.district_latest_snapshot(_dwide(spark, data_dir))
+    latest = ds.district_latest_snapshot(_dseries(spark, data_dir))
     return ds.district_snapshot_vs_series(_districts(spark, data_dir), latest)
 
 
@@ -377,10 +379,20 @@ def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
                         feed_source.district_snapshot_rows, feed_source.DISTRICT_SNAPSHOT_COLUMNS)
 
 
+def _ingested(spark, data_dir, job, known_counts_only=False):
+    """Merge the documents that ``job`` hasn't merged yet; returns its current series table."""
+    source = table_path(data_dir, "raw_feed")
+    root = table_root(spark, job, source)
+    run_until_caught_up(sj.start_feed_ingest(spark, source, root, known_counts_only=known_counts_only))
+    return current_series(spark, root)
+
+
 def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all fetched series cells into a persistent current table (latest fetch wins)."""
-    run = new_run_dir(spark, "feed_latest_upsert")
-    return upsert_feed_documents(spark, _raw(spark, data_dir), run)
+    """Merge fetched series cells into a persistent current table (latest fetch wins).
+
+    Files merged by an earlier run are not read again.
+    """
+    return _ingested(spark, data_dir, "feed_latest_upsert")
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,15 +410,18 @@ def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def districts_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a persistent district table with the latest district snapshot pages."""
-    run = new_run_dir(spark, "districts_refresh_from_feed")
-    return refresh_district_table(spark, _districts(spark, data_dir), _raw(spark, data_dir), run)
+    root = table_root(spark, "districts_refresh_from_feed",
+                      table_path(data_dir, "districts"), table_path(data_dir, "raw_feed"))
+    return refresh_district_table(spark, _districts(spark, data_dir), _raw(spark, data_dir), root)
 
 
 # Loads and cleaning -------------------------------------------------------------------
 
 def _load(spark, job, series, columns):
+    """Write accepted rows, rejected rows and the quality checks of the load side by side."""
     accepted, rejected = quality.accepted_series(series)
     run = new_run_dir(spark, job)
+    write_parquet(quality.series_checks(series, job.removesuffix("_load")), f"{run}/checks")
     write_parquet(accepted, f"{run}/table", ("type",))
     write_parquet(rejected, f"{run}/quarantine")
     return read_parquet(spark, f"{run}/table", columns, accepted.schema)
@@ -432,12 +447,13 @@ def state_snapshot_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dirt counts of the series and district tables, persisted with the run."""
+    """Dirt counts of the series and district tables, stored in a folder of these very tables."""
+    root = table_root(spark, "data_quality_report", *[
+        table_path(data_dir, name) for name in ("timeseries", "district_series", "districts")])
     report = quality.data_quality_report(
         _ts(spark, data_dir), _dseries(spark, data_dir), _districts(spark, data_dir))
-    run = new_run_dir(spark, "data_quality_report")
-    write_parquet(report.coalesce(1), f"{run}/report")
-    return read_parquet(spark, f"{run}/report", ["table_name", "check", "value"])
+    write_parquet(report.coalesce(1).withColumn("data_dir", F.lit(data_dir)), f"{root}/report")
+    return read_parquet(spark, f"{root}/report", ["table_name", "check", "value"])
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,27 +470,30 @@ def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw_feed into the current series table; returns the table once caught up."""
-    root = new_run_dir(spark, "feed_stream_ingest")
-    sj.run(sj.start_feed_ingest(spark, f"{data_dir.rstrip('/')}/raw_feed.parquet", root))
-    return sj.feed_current_table(spark, root)
+    return _ingested(spark, data_dir, "feed_stream_ingest")
+
+
+def _caught_up(spark, data_dir, job, start, table):
+    """Stream the district series through ``start`` from where an earlier run stopped; returns its table."""
+    source = table_path(data_dir, "district_series")
+    root = table_root(spark, job, source)
+    run_until_caught_up(start(spark, source, root))
+    return table(spark, root)
 
 
 def stream_state_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_state_daily_totals")
-    sj.run(sj.start_state_daily_totals(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
-    return sj.state_daily_totals_table(spark, root)
+    return _caught_up(spark, data_dir, "stream_state_daily_totals",
+                      sj.start_state_daily_totals, sj.state_daily_totals_table)
 
 
 def stream_latest_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_latest_district_totals")
-    sj.run(sj.start_latest_district_totals(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
-    return sj.latest_district_totals_table(spark, root)
+    return _caught_up(spark, data_dir, "stream_latest_district_totals",
+                      sj.start_latest_district_totals, sj.latest_district_totals_table)
 
 
 def stream_outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_outbreak_alerts")
-    sj.run(sj.start_outbreak_alerts(spark, f"{data_dir.rstrip('/')}/district_series.parquet", root))
-    return sj.outbreak_alerts_table(spark, root)
+    return _caught_up(spark, data_dir, "stream_outbreak_alerts",
+                      sj.start_outbreak_alerts, sj.outbreak_alerts_table)
 
 
 # Models ---------------------------------------------------------------------------------

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.functions import percent_rate, week_of_month, week_start
+from episcope.functions.calendar import add_calendar
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.latest import rows_on_latest_date
-from episcope.operators.pivot import wide_daily
+from episcope.operators.pivot import pivot_metrics, wide_daily
 from episcope.operators.ranking import rank_within_groups, top_n_per_group
 from episcope.operators.series import calendar_window, running_window
 from episcope.schemas import NATION
@@ -45,23 +46,33 @@ def _rates(df: DataFrame) -> DataFrame:
     })
 
 
-def district_latest_snapshot(wide: DataFrame) -> DataFrame:
-    """Each district's wide rows on its most recent date, one per type present."""
-    latest = rows_on_latest_date(wide, DISTRICT)
-    return latest.select(
+def district_latest_snapshot(district_series: DataFrame) -> DataFrame:
+    """Each district's metrics on its most recent date, one row per type present.
+
+    Older rows are dropped by their rank before they are shuffled, so only the
+    last day of each district is pivoted.
+    """
+    last_day = rows_on_latest_date(district_series, DISTRICT)
+    wide = pivot_metrics(last_day, [*DISTRICT, "date", "type"])
+    return wide.select(
         "state", "district", "type", F.col("date").alias("last_date"), *SUMS,
         F.col("first_vaccine").alias("vaccinated1"), F.col("second_vaccine").alias("vaccinated2"))
 
 
-def district_weekly_trend(wide: DataFrame) -> DataFrame:
+def _delta_sums(district_series: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily values summed per district and calendar part, in one aggregation of the long rows."""
+    days = add_calendar(_delta(district_series)).withColumn("week", week_of_month(F.col("date")))
+    return pivot_metrics(days, [*DISTRICT, *keys]).select(*DISTRICT, *keys, *SUMS)
+
+
+def district_weekly_trend(district_series: DataFrame) -> DataFrame:
     """Daily values per district summed by year, month and week of the month."""
-    rows = _delta(wide).withColumn("week", week_of_month(F.col("date")))
-    return _sums(rows, [*DISTRICT, "year", "month", "week"])
+    return _delta_sums(district_series, ["year", "month", "week"])
 
 
-def district_monthly_rates(wide: DataFrame) -> DataFrame:
+def district_monthly_rates(district_series: DataFrame) -> DataFrame:
     """Per district and month: summed daily counts with death and recovery rates."""
-    return _rates(_sums(_delta(wide), [*DISTRICT, "year", "month"]))
+    return _rates(_delta_sums(district_series, ["year", "month"]))
 
 
 def district_phase_rates(wide: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def district_peak_day(wide: DataFrame) -> DataFrame:
                     "days"))
 
 
-def top_rising_districts(district_series: DataFrame, wide: DataFrame, k: int = 3) -> DataFrame:
+def top_rising_districts(district_series: DataFrame, k: int = 3) -> DataFrame:
     """Per state, the k districts whose new cases rose most in the last week.
 
     The last date is a one-row aggregate attached to every row. Sums over the
@@ -95,7 +106,8 @@ def top_rising_districts(district_series: DataFrame, wide: DataFrame, k: int = 3
     is a window group limit that keeps k rows per state before shuffling.
     """
     end = district_series.agg(F.max("date").alias("_end"))
-    rows = attach_one_row(_delta(wide).select(*DISTRICT, "date", "confirmed"), end)
+    cases = F.when(F.col("status") == "Confirmed", F.col("count"))
+    rows = attach_one_row(_delta(district_series).select(*DISTRICT, "date", cases.alias("confirmed")), end)
     age = F.datediff(F.col("_end"), F.col("date"))
     sums = rows.groupBy(*DISTRICT).agg(
         F.coalesce(F.sum(F.when((age >= 0) & (age <= 6), F.col("confirmed"))), F.lit(0))

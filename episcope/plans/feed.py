@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from episcope.operators.merge import latest_wins
 from episcope.schemas import DISTRICT_COUNTS
+from episcope.sources.feed import series_cells, triage_series, valid_json
 
 CELL = ["state", "district", "date", "type", "status"]
 CURRENT_COLUMNS = [*CELL, "count", "doc_id", "fetched_at"]
@@ -25,35 +26,20 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return merged.select(*CURRENT_COLUMNS)
 
 
-def merge_cells(current: DataFrame, cells: DataFrame) -> DataFrame:
-    """Merge new cells into a current table; re-merging the same cells changes nothing.
+def feed_revisions(cells: DataFrame) -> DataFrame:
+    """Cells whose value differs between fetches, with the first and the latest value.
 
-    Only the cells named in the batch are re-merged. Current rows of other
-    cells pass through unchanged: the batch's cell keys are joined against
-    the current table, a join the planner broadcasts when the batch is small,
-    so a small batch does not shuffle the whole table.
+    The sets of a cell hold one entry per fetch at most; counting them in one
+    aggregation avoids the copy of every row that two distinct counts need.
     """
-    new = cells.select(*CURRENT_COLUMNS)
-    keys = new.select(*CELL).dropDuplicates().alias("k")
-    cur = current.select(*CURRENT_COLUMNS).alias("c")
-    same_cell = None
-    for k in CELL:
-        c = F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
-        same_cell = c if same_cell is None else same_cell & c
-    untouched = cur.join(keys, same_cell, "left_anti").select(*[F.col(f"c.{c}") for c in CURRENT_COLUMNS])
-    touched = cur.join(keys, same_cell, "left_semi").select(*[F.col(f"c.{c}") for c in CURRENT_COLUMNS])
-    return untouched.unionByName(latest_cells(touched.unionByName(new)))
-
-
-def feed_revisions(cells: DataFrame) -> DataFrame:
-    """Cells whose value differs between fetches, with the first and the latest value."""
-    first = F.min(F.struct("fetched_at", "doc_id", "count"))
-    last = F.max(F.struct("fetched_at", "doc_id", "count"))
+    fetch = F.struct("fetched_at", "doc_id", "count")
     agg = cells.groupBy(*CELL).agg(
-        F.count_distinct("doc_id").alias("documents"),
-        F.count_distinct("count").alias("distinct_values"),
-        first.alias("_first"), last.alias("_last"))
-    return (agg.where(F.col("distinct_values") >= 2)
+        F.min("count").alias("_least"), F.max("count").alias("_most"),
+        F.collect_set("doc_id").alias("_documents"), F.collect_set("count").alias("_values"),
+        F.min(fetch).alias("_first"), F.max(fetch).alias("_last"))
+    return (agg.where(F.col("_least") < F.col("_most"))
+            .withColumns({"documents": F.size("_documents").cast("long"),
+                          "distinct_values": F.size("_values").cast("long")})
             .select(*CELL, "documents", "distinct_values",
                     F.col("_first.count").alias("first_count"),
                     F.col("_last.count").alias("latest_count")))
@@ -66,7 +52,7 @@ def feed_fetch_health(raw: DataFrame) -> DataFrame:
     document are shuffled for the distinct count instead of the bodies.
     """
     ok = F.col("http_status") == 200
-    unparseable = ok & (F.col("body").isNull() | F.try_parse_json("body").isNull())
+    unparseable = ok & (F.col("body").isNull() | ~valid_json("body"))
     return raw.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(~ok, F.lit(1))).alias("failed"),
@@ -107,8 +93,7 @@ def feed_cell_lateness(raw: DataFrame) -> DataFrame:
     how fresh an endpoint's newest cells are, the maximum how far back it
     reaches. One grouped aggregation over the flattened cells.
     """
-    from episcope.sources import feed as feed_source
-    cells = feed_source.series_cells(feed_source.triage_series(raw), carry=("endpoint",))
+    cells = series_cells(triage_series(raw), carry=("endpoint",))
     lag = F.datediff(F.to_date("fetched_at"), F.col("date"))
     return (cells.where(F.col("date").isNotNull())
             .groupBy("endpoint")

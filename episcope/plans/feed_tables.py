@@ -1,10 +1,8 @@
-"""Persistent tables fed by the feed: the current series table and the district table.
+"""Persistent tables fed by the feed: current series, quarantine and district table.
 
-Both are versioned Parquet tables (see ``episcope.sources.sinks``): a merge
-reads the latest committed version and commits the next one, so a reader
-never sees a half-written table and a failed merge leaves the old version in
-place. Quarantined documents are kept in a table keyed by doc_id, so each
-unusable document is recorded once however often it is seen.
+The series table and the quarantine grow by batches and are merged on read
+(see ``episcope.sources.batches``). The district table is small and kept in
+versions: a merge reads the latest committed version and commits the next one.
 """
 
 from __future__ import annotations
@@ -12,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from episcope.plans.feed import CURRENT_COLUMNS, merge_cells, refresh_districts
+from episcope.plans.feed import latest_cells, refresh_districts
 from episcope.schemas import DISTRICTS
 from episcope.sources import feed as feed_source
-from episcope.sources.sinks import (
-    commit_version, next_version, read_current, read_version, upsert_by_key,
-)
+from episcope.sources.batches import BatchTable
+from episcope.sources.sinks import commit_version, latest_version, read_version
 
-CURRENT_SCHEMA = T.StructType([
+# One row per cell: the value of its latest fetch.
+CURRENT = BatchTable(T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("district", T.StringType()),
     T.StructField("date", T.DateType()),
@@ -28,50 +26,45 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
     T.StructField("doc_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
-])
+]), latest_cells)
 
-QUARANTINE_SCHEMA = T.StructType([
+# Each unusable document once, however often it is seen.
+QUARANTINE = BatchTable(T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("endpoint", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("http_status", T.IntegerType()),
     T.StructField("reason", T.StringType()),
-])
+]), DataFrame.distinct)
 
 
-def record_quarantine(spark: SparkSession, root: str, quarantine: DataFrame,
-                      version: int | None = None) -> None:
-    """Add quarantined documents to the quarantine table, once per doc_id."""
-    q_root = f"{root}/quarantine"
-    v = next_version(spark, q_root) if version is None else version
-    current = read_current(spark, q_root, QUARANTINE_SCHEMA, before=v)
-    fresh = quarantine.dropDuplicates(["doc_id"]).select(*QUARANTINE_SCHEMA.fieldNames())
-    commit_version(upsert_by_key(current, fresh, ["doc_id"]), q_root, v)
+def current_series(spark: SparkSession, root: str) -> DataFrame:
+    return CURRENT.read(spark, f"{root}/current")
 
 
-def merge_series_cells(spark: SparkSession, root: str, cells: DataFrame,
-                       version: int | None = None) -> DataFrame:
-    """Merge cells into the current series table under ``root``; returns the new version.
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    return QUARANTINE.read(spark, f"{root}/quarantine")
 
-    With an explicit ``version`` (a stream's batch id) the merge starts from
-    the latest version below it, so replaying a batch rewrites the same
-    version with the same content.
-    """
-    c_root = f"{root}/current"
-    v = next_version(spark, c_root) if version is None else version
-    current = read_current(spark, c_root, CURRENT_SCHEMA, before=v)
-    commit_version(merge_cells(current, cells.select(*CURRENT_COLUMNS)), c_root, v)
-    return read_version(spark, c_root, v, CURRENT_SCHEMA)
 
+def upsert_feed_documents(spark: SparkSession, raw: DataFrame, root: str, batch: int | None = None,
+                          known_counts_only: bool = False) -> DataFrame:
+    """Merge the series documents of a batch into the tables under ``root``; returns the current series.
 
-def upsert_feed_documents(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Flatten series documents and merge them into the current table under ``root``."""
+    With a ``batch`` number, such as a stream's batch id, merging that batch
+    again replaces it. ``known_counts_only`` leaves out cells fetched as null.
+    """
+    if batch is None:
+        batch = CURRENT.next_batch(spark, f"{root}/current")
     triaged = feed_source.triage_series(raw).persist()
     try:
-        record_quarantine(spark, root, feed_source.quarantine_of(triaged))
-        return merge_series_cells(spark, root, feed_source.series_cells(triaged))
+        QUARANTINE.add(feed_source.quarantine_of(triaged), f"{root}/quarantine", batch)
+        cells = feed_source.series_cells(triaged)
+        if known_counts_only:
+            cells = cells.where("count IS NOT NULL")
+        CURRENT.add(cells, f"{root}/current", batch)
     finally:
         triaged.unpersist()
+    return current_series(spark, root)
 
 
 def refresh_district_table(spark: SparkSession, districts: DataFrame, raw: DataFrame,
@@ -81,12 +74,13 @@ def refresh_district_table(spark: SparkSession, districts: DataFrame, raw: DataF
     The first run seeds the table from ``districts`` (exact repeats once).
     """
     d_root = f"{root}/districts"
-    v = next_version(spark, d_root)
-    old = districts if v == 0 else read_current(spark, d_root, DISTRICTS)
+    last = latest_version(spark, d_root)
+    old = districts if last is None else read_version(spark, d_root, last, DISTRICTS)
+    new = 0 if last is None else last + 1
     triaged = feed_source.triage_snapshots(raw).persist()
     try:
-        record_quarantine(spark, root, feed_source.quarantine_of(triaged))
-        commit_version(refresh_districts(old, feed_source.district_snapshot_rows(triaged)), d_root, v)
+        QUARANTINE.add(feed_source.quarantine_of(triaged), f"{root}/quarantine", new)
+        commit_version(refresh_districts(old, feed_source.district_snapshot_rows(triaged)), d_root, new)
     finally:
         triaged.unpersist()
-    return read_version(spark, d_root, v, DISTRICTS)
+    return read_version(spark, d_root, new, DISTRICTS)

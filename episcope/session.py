@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -90,18 +91,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/episcope-runs/{job}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Check a path through the Hadoop file system of the session."""
+def _file_status(spark: SparkSession, path: str):
+    """Status of a path in the session's Hadoop file system; None if it doesn't exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+def table_root(spark: SparkSession, job: str, *sources: str) -> str:
+    """The folder where ``job`` keeps its tables and progress for these sources.
+
+    The same sources always give the same folder, so a job that stopped goes on
+    where it was and a repeated run finds its work done. A folder stays the same
+    source while files land in it; a single file that was replaced is a new one.
+    """
+    identity = []
+    for path in sources:
+        status = _file_status(spark, path)
+        identity.append(path if status is None or status.isDirectory()
+                        else f"{path}:{status.getLen()}:{status.getModificationTime()}")
+    key = hashlib.sha256("\n".join(identity).encode()).hexdigest()[:32]
+    return f"{shared_root(spark)}/episcope-tables/{job}/{key}"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()

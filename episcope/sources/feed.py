@@ -39,48 +39,99 @@ def offset_instant(text: Column) -> Column:
     return F.when(t.rlike(_INSTANT_TEXT), t.try_cast("timestamp"))
 
 
-def _dates_ok(dates: Column) -> Column:
-    return F.forall(F.map_keys(dates), lambda k: iso_date(k).isNotNull())
+# JSON as its standard has it: double quotes only, and no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _series_shape_ok(doc: Column) -> Column:
-    """Every state holds dated days, directly or under its districts."""
+def _in_array(body: Column, mark: Column) -> Column:
+    """The text of an array of ``body`` and ``mark``.
+
+    Spark's parser stops after the first JSON value and ignores what follows.
+    Inside the array, text after the value breaks the array or changes its
+    length, so a body passes only if all of it is one value.
+    """
+    return F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]"))
+
+
+def valid_json(body: str) -> Column:
+    """True if the whole text of the column is one JSON value; false for NULL."""
+    mark = F.hex(F.xxhash64(body))
+    items = F.from_json(_in_array(F.col(body), F.concat(F.lit('"'), mark, F.lit('"'))), "array<string>", _STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == mark), F.lit(False))
+
+
+def _parse(body: str, body_schema: T.DataType) -> Column:
+    """Struct of ``docs``, the parsed body and an end mark, and ``broken``, set if a part didn't fit the schema."""
+    mark = F.concat(F.lit('{"'), F.hex(F.xxhash64(body)), F.lit('":null}'))
+    schema = T.StructType([T.StructField("docs", T.ArrayType(body_schema)), T.StructField("broken", T.StringType())])
+    text = F.concat(F.lit('{"docs":'), _in_array(F.col(body), mark), F.lit("}"))
+    return F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": "broken"})
+
+
+def _keys_once(entries: Column) -> Column:
+    """True if no key of a map repeats; an absent map has none."""
+    keys = F.map_keys(entries)
+    return entries.isNull() | (F.size(F.array_distinct(keys)) == F.size(keys))
+
+
+def _days_ok(dates: Column) -> Column:
+    """Every key is a date, and no date or metric repeats."""
+    return (_keys_once(dates)
+            & F.forall(F.map_keys(dates), lambda k: iso_date(k).isNotNull())
+            & F.forall(F.map_values(dates), lambda day: day.isNull() | (
+                _keys_once(day["delta"]) & _keys_once(day["delta7"]) & _keys_once(day["total"]))))
+
+
+def _series_ok(doc: Column) -> Column:
+    """Every state holds dated days, directly or under its districts, and no key repeats."""
     def state_ok(s):
-        direct = s["dates"].isNotNull() & _dates_ok(s["dates"])
-        nested = s["districts"].isNotNull() & F.forall(
-            F.map_values(s["districts"]),
-            lambda d: d.isNotNull() & d["dates"].isNotNull() & _dates_ok(d["dates"]))
-        return s.isNotNull() & (direct | nested)
-    return doc.isNotNull() & F.forall(F.map_values(doc), state_ok)
+        direct = s["dates"].isNotNull()
+        nested = s["districts"].isNotNull() & _keys_once(s["districts"]) & F.forall(
+            F.map_values(s["districts"]), lambda d: d["dates"].isNotNull() & _days_ok(d["dates"]))
+        return (direct | nested) & (s["dates"].isNull() | _days_ok(s["dates"])) & (s["districts"].isNull() | nested)
+    return doc.isNotNull() & _keys_once(doc) & F.forall(F.map_values(doc), state_ok)
+
+
+def _snapshot_ok(doc: Column) -> Column:
+    """No state or district repeats; a body without states has no rows but is usable."""
+    return doc.isNull() | (_keys_once(doc) & F.forall(
+        F.map_values(doc), lambda s: s.isNull() | _keys_once(s["districts"])))
 
 
-def _triage(raw: DataFrame, prefix: str, body_schema, shape_ok) -> DataFrame:
+def _triage(raw: DataFrame, prefix: str, body_schema, shape_ok, whole: bool) -> DataFrame:
     """Parse documents of one endpoint family and give each a reason or NULL.
 
-    The body is parsed once by ``from_json``; full JSON validation runs only
-    for the documents that did not parse, to tell broken text from valid JSON
-    of the wrong shape.
+    With ``whole`` a document is usable only if all its parts fit the schema;
+    otherwise parts that don't fit are read as NULL. The body is parsed once;
+    only documents with a part that doesn't fit are checked again, to tell
+    broken text from valid JSON of another shape. The body itself is dropped.
     """
     docs = raw.where(F.col("endpoint").startswith(prefix))
-    parsed = docs.withColumn("_doc", F.from_json("body", body_schema))
-    doc = F.col("_doc")
+    broken = F.col("_parsed.broken").isNotNull() | (F.size("_parsed.docs") != 2)
+    ok = F.coalesce(shape_ok(F.col("_doc")), F.lit(False))
     reason = (
-        F.when(F.col("http_status") != 200, F.lit("failed_fetch"))
+        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("failed_fetch"))
         .when(F.col("body").isNull(), F.lit("empty_body"))
-        .when(doc.isNull() & F.try_parse_json("body").isNull(), F.lit("unparseable"))
-        .when(~F.coalesce(shape_ok(doc), F.lit(False)), F.lit("misshaped"))
+        .when(broken & ~valid_json("body"), F.lit("unparseable"))
+        .when((broken & F.lit(whole)) | ~ok, F.lit("misshaped"))
     )
-    return parsed.withColumn("_reason", reason)
+    return (docs.withColumn("_parsed", _parse("body", body_schema))
+            .withColumn("_doc", F.get("_parsed.docs", F.lit(0)))
+            .withColumn("_reason", reason)
+            .drop("body", "_parsed"))
 
 
 def triage_series(raw: DataFrame) -> DataFrame:
-    """Series documents parsed with their quarantine reason (NULL when usable)."""
-    return _triage(raw, SERIES_ENDPOINT, schemas.SERIES_BODY, _series_shape_ok)
+    """Series documents parsed with their quarantine reason (NULL when usable).
+
+    A document in which a key repeats is misshaped, since its values are ambiguous.
+    """
+    return _triage(raw, SERIES_ENDPOINT, schemas.SERIES_BODY, _series_ok, whole=True)
 
 
 def triage_snapshots(raw: DataFrame) -> DataFrame:
     """Snapshot documents parsed with their quarantine reason (NULL when usable)."""
-    return _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _json_ok)
+    return _triage(raw, SNAPSHOT_ENDPOINT, schemas.SNAPSHOT_BODY, _snapshot_ok, whole=False)
 
 
 def quarantine_of(triaged: DataFrame) -> DataFrame:
@@ -153,10 +204,6 @@ def series_cells(triaged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return cells
 
 
-def _json_ok(doc: Column) -> Column:
-    return doc.isNotNull()
-
-
 STATE_SNAPSHOT_COLUMNS = (
     ["doc_id", "fetched_at", "state"]
     + [f"{b}_{m}" for b in ("delta", "delta7", "total") for m in schemas.FEED_METRICS]

@@ -2,15 +2,13 @@
 
 A versioned table is a folder of ``version=N`` sub-folders, each a complete
 copy of the table. A writer commits version N+1 from version N plus its
-changes; readers take the highest committed version. Re-running a write for
-the same N replaces that version, which is what makes stream batches that are
-replayed after a failure land exactly once.
+changes; readers take the highest committed version. It suits small tables;
+``episcope.sources.batches`` keeps large ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from episcope.session import is_directory
 
@@ -48,25 +46,26 @@ def write_csv_report(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def _version_paths(spark: SparkSession, root: str) -> list[int]:
+def committed(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """The numbers N, in order, of the completely written folders ``kind=N`` under ``root``."""
     if not is_directory(spark, root):
         return []
     jvm = spark.sparkContext._jvm
     hroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    numbers = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(f"{kind}="):
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+                numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Highest committed version of a versioned table, optionally below ``before``."""
-    versions = [v for v in _version_paths(spark, root) if before is None or v < before]
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest committed version of a versioned table."""
+    versions = committed(spark, root, "version")
     return versions[-1] if versions else None
 
 
@@ -74,34 +73,6 @@ def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFr
     return spark.read.schema(schema).parquet(f"{root}/version={version}")
 
 
-def read_current(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """Current content of a versioned table; an empty frame if nothing is committed."""
-    version = latest_version(spark, root, before)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, root, version, schema)
-
-
 def commit_version(df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` as version ``version``, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/version={version}")
-
-
-def next_version(spark: SparkSession, root: str) -> int:
-    current = latest_version(spark, root)
-    return 0 if current is None else current + 1
-
-
-def upsert_by_key(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``current`` whose key appears in ``changes``.
-
-    NULL key parts match each other, as in a MERGE on null-safe equality.
-    """
-    cur = current.alias("cur")
-    chg = changes.select(*keys).alias("chg")
-    cond = None
-    for k in keys:
-        c = F.col(f"cur.{k}").eqNullSafe(F.col(f"chg.{k}"))
-        cond = c if cond is None else cond & c
-    kept = cur.join(chg, cond, "left_anti").select(*[F.col(f"cur.{c}") for c in current.columns])
-    return kept.unionByName(changes.select(*current.columns))
+    write_parquet(df, f"{root}/version={version}")

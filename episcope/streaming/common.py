@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from episcope.session import is_directory
-from episcope.sources.sinks import commit_version, read_current, upsert_by_key
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,12 +23,11 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def upsert_batch(spark: SparkSession, table_root: str, updates: DataFrame, keys: list[str],
-                 schema, batch_id: int) -> None:
-    """Replace the rows of ``updates``' keys in version ``batch_id`` of a table."""
-    current = read_current(spark, table_root, schema, before=batch_id)
-    commit_version(upsert_by_key(current, updates.select(*schema.fieldNames()), keys),
-                   table_root, batch_id)
+def start(df: DataFrame, root: str, handler, available_now: bool = True) -> StreamingQuery:
+    """Hand the batches of ``df`` to ``handler``, keeping the progress under ``root``."""
+    writer = df.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(handler)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -37,8 +35,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def read_result(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """The committed result table; empty before the first batch."""
-    return read_current(spark, table_root, schema)

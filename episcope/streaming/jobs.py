@@ -1,176 +1,148 @@
-"""The streaming jobs: start, run until caught up, and read their result tables."""
+"""The streaming jobs: start, run until caught up, and read their result tables.
+
+Every job merges each batch's rows with each other, writes only that result
+under the batch's number, and merges the batches on reading. No streaming state
+is kept, no row is too late, and a replayed batch counts once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from episcope import schemas
 from episcope.operators.series import calendar_window
-from episcope.plans.feed_tables import (
-    CURRENT_SCHEMA, merge_series_cells, record_quarantine,
-)
-from episcope.sources import feed as feed_source
-from episcope.sources.sinks import commit_version, read_current, read_version
-from episcope.streaming.common import read_result, run_until_caught_up, stream_source, upsert_batch
+from episcope.plans.feed_tables import upsert_feed_documents
+from episcope.sources.batches import BatchTable
+from episcope.streaming.common import start, stream_source
 
 DISTRICT = ["state", "district"]
 
-STATE_DAILY_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("type", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("count", T.LongType()), T.StructField("rows", T.LongType()),
-])
-
-LATEST_TOTALS_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("latest_date", T.DateType()),
-    T.StructField("value", T.LongType()),
-])
-
-DISTRICT_DAY_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("has_delta", T.BooleanType()),
-    T.StructField("confirmed", T.LongType()),
-])
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("confirmed", T.LongType()),
-    T.StructField("baseline", T.DoubleType()),
-])
-
-
-def _start(df: DataFrame, root: str, handler, output_mode: str = "append",
-           available_now: bool = True) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(handler))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
 
 # Feed ingest -------------------------------------------------------------------------
 
 def start_feed_ingest(spark: SparkSession, source: str, root: str,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, known_counts_only: bool = False) -> StreamingQuery:
     """Stream fetched documents into the current series table under ``root``.
 
-    Each batch is parsed once (cached for its two writes), its unusable
-    documents recorded in the quarantine and its cells merged latest-wins, so
-    a late document with an older fetch time never overwrites a newer value.
+    The latest fetch of a cell wins, so a late document with an older fetch
+    time never overwrites a newer value.
     """
     docs = stream_source(spark, source, schemas.RAW_FEED, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        triaged = feed_source.triage_series(batch).persist()
-        try:
-            record_quarantine(spark, root, feed_source.quarantine_of(triaged), version=batch_id)
-            merge_series_cells(spark, root, feed_source.series_cells(triaged), version=batch_id)
-        finally:
-            triaged.unpersist()
+        upsert_feed_documents(spark, batch, root, batch_id, known_counts_only)
 
-    return _start(docs, root, handle, available_now=available_now)
+    return start(docs, root, handle, available_now)
 
 
-def feed_current_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/current", CURRENT_SCHEMA)
+# State daily totals --------------------------------------------------------------------
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("state", "date", "type", "status").agg(
+        F.sum("count").alias("count"), F.sum("rows").alias("rows"))
 
-def feed_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    from episcope.plans.feed_tables import QUARANTINE_SCHEMA
-    return read_current(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
+STATE_DAILY = BatchTable(T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("type", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("count", T.LongType()), T.StructField("rows", T.LongType()),
+]), _summed)
 
-# State daily totals --------------------------------------------------------------------
 
 def start_state_daily_totals(spark: SparkSession, source: str, root: str,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Maintain state daily sums of the district series, late rows included.
-
-    A streaming aggregation keyed by (state, date, type, status) without a
-    watermark, since no row may be dropped for lateness; its state holds one
-    entry per key, bounded by states x days x types x metrics. Updated groups
-    replace their rows in the result table.
-    """
+    """Maintain state daily sums of the district series, late rows included."""
     rows = stream_source(spark, source, schemas.DISTRICT_SERIES, max_files_per_trigger)
-    agg = rows.groupBy("state", "date", "type", "status").agg(
-        F.sum("count").alias("count"), F.count(F.lit(1)).alias("rows"))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, f"{root}/totals", updates, ["state", "date", "type", "status"],
-                     STATE_DAILY_SCHEMA, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        STATE_DAILY.add(batch.withColumn("rows", F.lit(1).cast("long")), f"{root}/totals", batch_id)
 
-    return _start(agg, root, handle, output_mode="update", available_now=available_now)
+    return start(rows, root, handle, available_now)
 
 
 def state_daily_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_result(spark, f"{root}/totals", STATE_DAILY_SCHEMA)
+    return STATE_DAILY.read(spark, f"{root}/totals")
 
 
 # Latest district totals ------------------------------------------------------------------
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*DISTRICT, "status")
+            .agg(F.max(F.struct("latest_date", "value")).alias("_m"))
+            .select(*DISTRICT, "status", "_m.*"))
+
+
+LATEST_TOTALS = BatchTable(T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("latest_date", T.DateType()),
+    T.StructField("value", T.LongType()),
+]), _latest)
+
+
 def start_latest_district_totals(spark: SparkSession, source: str, root: str,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Keep per district and metric the running total of the most recent reported day.
 
-    The streaming aggregate is the maximum of (date, count): a later date
-    always wins and a late row for an older date never replaces it.
+    A later date always wins, so a late row for an older date never replaces it.
     """
     rows = stream_source(spark, source, schemas.DISTRICT_SERIES, max_files_per_trigger)
-    latest = (rows.where((F.col("type") == "Total") & F.col("count").isNotNull())
-              .groupBy("state", "district", "status")
-              .agg(F.max(F.struct("date", "count")).alias("_m"))
-              .select("state", "district", "status",
-                      F.col("_m.date").alias("latest_date"), F.col("_m.count").alias("value")))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, f"{root}/latest", updates, ["state", "district", "status"],
-                     LATEST_TOTALS_SCHEMA, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.where((F.col("type") == "Total") & F.col("count").isNotNull())
+        LATEST_TOTALS.add(totals.withColumnsRenamed({"date": "latest_date", "count": "value"}),
+                          f"{root}/latest", batch_id)
 
-    return _start(latest, root, handle, output_mode="update", available_now=available_now)
+    return start(rows, root, handle, available_now)
 
 
 def latest_district_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_result(spark, f"{root}/latest", LATEST_TOTALS_SCHEMA)
+    return LATEST_TOTALS.read(spark, f"{root}/latest")
 
 
 # Outbreak alerts ---------------------------------------------------------------------------
 
-def outbreak_alerts(days: DataFrame, min_cases: int = 20, factor: float = 3.0) -> DataFrame:
-    """Alerts from district days: new cases at least ``min_cases`` and above factor x baseline.
+def _summed_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DISTRICT, "date").agg(F.sum("confirmed").alias("confirmed"))
 
-    The baseline is the mean over the 7 calendar days before, missing days 0.
-    """
-    w = calendar_window(DISTRICT, "date", -7, -1)
-    scored = days.withColumn(
-        "baseline", F.coalesce(F.sum("confirmed").over(w), F.lit(0)) / F.lit(7.0))
-    return (scored.where(F.col("has_delta") & (F.col("confirmed") >= min_cases)
-                         & (F.col("confirmed") > F.lit(factor) * F.col("baseline")))
-            .select(*ALERT_SCHEMA.fieldNames()))
+
+# New cases of every district day with a Delta row.
+DAYS = BatchTable(T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
+    T.StructField("date", T.DateType()), T.StructField("confirmed", T.LongType()),
+]), _summed_days)
 
 
-def district_days(rows: DataFrame) -> DataFrame:
-    """Per district and date: whether a Delta row exists and the day's new cases."""
-    delta = F.col("type") == "Delta"
-    return rows.groupBy("state", "district", "date").agg(
-        F.max(delta).alias("has_delta"),
-        F.coalesce(F.sum(F.when(delta & (F.col("status") == "Confirmed"), F.col("count"))),
-                   F.lit(0)).cast("long").alias("confirmed"))
+def _of_last_batch(rows: DataFrame) -> DataFrame:
+    last = F.max("batch").over(Window.partitionBy(*DISTRICT))
+    return rows.withColumn("_last", last).where(F.col("batch") == F.col("_last"))
 
 
-def _rows_of(df: DataFrame, districts: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on the district key; NULL key parts match each other."""
-    cond = None
-    for k in DISTRICT:
-        c = df[k].eqNullSafe(districts[k])
-        cond = c if cond is None else cond & c
-    return df.join(districts, cond, how)
+# A batch holds all alerts of the districts it touched, and one row that is no alert for each of them.
+ALERTS = BatchTable(T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("district", T.StringType()),
+    T.StructField("date", T.DateType()), T.StructField("confirmed", T.LongType()),
+    T.StructField("baseline", T.DoubleType()), T.StructField("is_alert", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
+]), _of_last_batch)
+
+
+def outbreak_alerts(days: DataFrame, min_cases: int = 20, factor: float = 3.0) -> DataFrame:
+    """Alerts from district days: new cases at least ``min_cases`` and above factor x baseline.
+
+    The baseline is the mean over the 7 calendar days before, missing days 0.
+    """
+    week_before = calendar_window(DISTRICT, "date", -7, -1)
+    baseline = F.coalesce(F.sum("confirmed").over(week_before), F.lit(0)) / F.lit(7.0)
+    return days.withColumn("baseline", baseline).where(
+        (F.col("confirmed") >= min_cases) & (F.col("confirmed") > F.lit(factor) * F.col("baseline")))
 
 
 def start_outbreak_alerts(spark: SparkSession, source: str, root: str,
@@ -178,33 +150,27 @@ def start_outbreak_alerts(spark: SparkSession, source: str, root: str,
                           available_now: bool = True) -> StreamingQuery:
     """Flag district days whose new cases jump above the previous week's mean.
 
-    District days are a streaming aggregation; each batch upserts the changed
-    days and recomputes the alerts of the districts it touched, so a late row
-    adds or withdraws the alerts of the days it affects.
+    Each batch adds its cases to the district days and recomputes the alerts of
+    the districts it touched, so a late row adds or withdraws the alerts of the
+    days it affects.
     """
     rows = stream_source(spark, source, schemas.DISTRICT_SERIES, max_files_per_trigger)
-    days = district_days(rows)
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        try:
-            upsert_batch(spark, f"{root}/days", updates, ["state", "district", "date"],
-                         DISTRICT_DAY_SCHEMA, batch_id)
-            all_days = read_version(spark, f"{root}/days", batch_id, DISTRICT_DAY_SCHEMA)
-            touched = updates.select(*DISTRICT).distinct()
-            fresh = outbreak_alerts(_rows_of(all_days, touched, "left_semi"))
-            old = read_current(spark, f"{root}/alerts", ALERT_SCHEMA, before=batch_id)
-            kept = _rows_of(old, touched, "left_anti")
-            commit_version(kept.unionByName(fresh), f"{root}/alerts", batch_id)
-        finally:
-            updates.unpersist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        cases = F.when(F.col("status") == "Confirmed", F.col("count"))
+        days = batch.where(F.col("type") == "Delta").withColumn("confirmed", F.coalesce(cases, F.lit(0)))
+        DAYS.add(days, f"{root}/days", batch_id)
+        touched = spark.read.schema(DAYS.schema).parquet(f"{root}/days/batch={batch_id}").select(*DISTRICT).distinct()
+        parts = DAYS.parts(spark, f"{root}/days", batch_id)
+        same = reduce(lambda a, b: a & b, [parts[k].eqNullSafe(touched[k]) for k in DISTRICT])
+        alerts = outbreak_alerts(DAYS.merge(parts.join(touched, same, "left_semi")))
+        found = alerts.withColumn("is_alert", F.lit(True)).unionByName(
+            touched.withColumn("is_alert", F.lit(False)), allowMissingColumns=True)
+        ALERTS.add(found.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/alerts", batch_id)
 
-    return _start(days, root, handle, output_mode="update", available_now=available_now)
+    return start(rows, root, handle, available_now)
 
 
 def outbreak_alerts_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_result(spark, f"{root}/alerts", ALERT_SCHEMA)
-
-
-def run(query: StreamingQuery) -> None:
-    run_until_caught_up(query)
+    alerts = ALERTS.read(spark, f"{root}/alerts").where("is_alert")
+    return alerts.drop("is_alert", "batch")

@@ -1,14 +1,16 @@
 """Feed flattening, quarantine and the laws of the latest-wins merge."""
 
+import dataclasses
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from episcope import schemas
 from episcope.plans import feed
 from episcope.plans.feed_tables import (
-    merge_series_cells, record_quarantine, refresh_district_table, upsert_feed_documents,
+    CURRENT, QUARANTINE, quarantined, refresh_district_table, upsert_feed_documents,
 )
 from episcope.sources import feed as feed_source
 
@@ -56,10 +58,10 @@ def test_latest_fetch_wins_whatever_the_order(spark, scratch):
     state = [r for r in once if r[1] is None and r[3] == "Delta" and r[2] == dt.date(2021, 10, 11)]
     assert [(r[5], r[6]) for r in state] == [(7, 2)]
     # Merging in two batches, newest first, and merging one batch twice give the same table.
-    newer, older = cells.where("doc_id IN (2, 4)"), cells.where("doc_id NOT IN (2, 4)")
-    merge_series_cells(spark, scratch, newer)
-    merge_series_cells(spark, scratch, older)
-    again = merge_series_cells(spark, scratch, older)
+    newer, older = raw.where("doc_id IN (2, 4)"), raw.where("doc_id NOT IN (2, 4)")
+    upsert_feed_documents(spark, newer, scratch)
+    upsert_feed_documents(spark, older, scratch)
+    again = upsert_feed_documents(spark, older, scratch)
     assert {tuple(r) for r in again.collect()} == once
 
 
@@ -68,15 +70,58 @@ def test_upsert_job_is_idempotent(spark, scratch):
     first = {tuple(r) for r in upsert_feed_documents(spark, raw, scratch).collect()}
     second = {tuple(r) for r in upsert_feed_documents(spark, raw, scratch).collect()}
     assert first == second
-    q = spark.read.parquet(f"{scratch}/quarantine/version=1")
-    assert sorted(r.doc_id for r in q.collect()) == [5, 6, 7]
+    assert sorted(r.doc_id for r in quarantined(spark, scratch).collect()) == [5, 6, 7]
 
 
 def test_quarantine_keeps_each_document_once(spark, scratch):
     _, quarantine = feed_source.flatten_series(sample_docs(spark))
-    record_quarantine(spark, scratch, quarantine)
-    record_quarantine(spark, scratch, quarantine.union(quarantine))
-    assert spark.read.parquet(f"{scratch}/quarantine/version=1").count() == 3
+    QUARANTINE.add(quarantine, f"{scratch}/quarantine", 0)
+    QUARANTINE.add(quarantine.union(quarantine), f"{scratch}/quarantine", 1)
+    assert quarantined(spark, scratch).count() == 3
+
+
+def test_batches_write_only_their_own_cells(spark, scratch):
+    days = ["2021-10-11", "2021-10-12", "2021-10-13"]
+    for i, day in enumerate(days):
+        upsert_feed_documents(spark, docs(spark, [(i, "api/v2/series.json", T0, 200, series_doc("AA", day, i))]), scratch)
+    for i, day in enumerate(days):
+        written = spark.read.parquet(f"{scratch}/current/batch={i}").select("date").distinct().collect()
+        assert [str(r.date) for r in written] == [day]
+
+
+def test_merged_batches_give_the_same_table(spark, scratch):
+    table = dataclasses.replace(CURRENT, merge_every=2)
+    cells, _ = feed_source.flatten_series(sample_docs(spark))
+    for i in range(5):
+        table.add(cells.where(f"doc_id % 5 = {i}"), scratch, i)
+    assert sorted(p for p in os.listdir(scratch) if p.startswith("merged")) == ["merged=1", "merged=3"]
+    assert {tuple(r) for r in table.read(spark, scratch).collect()} == {tuple(r) for r in feed.latest_cells(cells).collect()}
+
+
+def test_only_whole_and_unambiguous_documents_are_used(spark):
+    good = series_doc("AA", "2021-10-11", 5)
+    # Bodies damaged on purpose for this test, with the reason expected for each.
+    bodies = {
+        good: None,
+        good + " and more": "unparseable",
+        good + good: "unparseable",
+        good + "," + good: "unparseable",
+        good + "] x": "unparseable",
+        good.replace('"', "'"): "unparseable",
+        "": "unparseable",
+        "null": "misshaped",
+        '{"AA": 5}': "misshaped",
+        '{"AA": {"dates": {"2021-10-11": {"delta": "oops", "total": {"confirmed": 3}}}}}': "misshaped",
+        '{"AA": {"dates": {"2021-10-11": {"delta": {"confirmed": 1, "confirmed": 2}}}}}': "misshaped",
+        '{"AA": {"dates": {"2021-10-11": {"delta": null}}}}': None,
+    }
+    raw = docs(spark, [(i, "api/v2/series.json", T0, 200, body) for i, body in enumerate(bodies)])
+    cells, quarantine = feed_source.flatten_series(raw)
+    reasons = {r.doc_id: r.reason for r in quarantine.collect()}
+    assert [reasons.get(i) for i in range(len(bodies))] == list(bodies.values())
+    assert {r.doc_id for r in cells.collect()} == {0}
+    health = feed.feed_fetch_health(raw).first()
+    assert health.unparseable == list(bodies.values()).count("unparseable")
 
 
 def test_district_refresh_upserts_and_is_idempotent(spark, scratch):

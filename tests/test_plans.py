@@ -34,6 +34,12 @@ def test_pivot_is_one_aggregation_shuffle(spark, data_root):
     assert text.count("Exchange hashpartitioning") <= 1
 
 
+@pytest.mark.parametrize("name", ["district_weekly_trend", "district_monthly_rates", "feed_revisions"])
+def test_grouped_reports_shuffle_once(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("Exchange hashpartitioning") == 1 and "Expand" not in text
+
+
 def test_no_unpartitioned_window(spark, data_root):
     """Table-level means and the last date are one-row aggregates, never OVER () windows."""
     for name in ["top_districts_vaccination", "bottom_districts_vaccination", "top_rising_districts",

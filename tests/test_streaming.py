@@ -5,10 +5,12 @@ import json
 
 from pyspark.sql import functions as F
 
-from episcope import schemas
+from episcope import jobs, schemas
 from episcope.plans import feed
 from episcope.sources import feed as feed_source
+from episcope.plans.feed_tables import current_series, quarantined
 from episcope.streaming import jobs as sj
+from episcope.streaming.common import run_until_caught_up
 
 D = dt.date
 
@@ -35,10 +37,10 @@ def all_rows():
 def test_state_daily_totals_restart_and_batching(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/job"
     land(spark, CHUNKS[0], schemas.DISTRICT_SERIES, landing)
-    sj.run(sj.start_state_daily_totals(spark, landing, root, max_files_per_trigger=1))
+    run_until_caught_up(sj.start_state_daily_totals(spark, landing, root, max_files_per_trigger=1))
     for chunk in CHUNKS[1:]:
         land(spark, chunk, schemas.DISTRICT_SERIES, landing)
-    sj.run(sj.start_state_daily_totals(spark, landing, root, max_files_per_trigger=1))
+    run_until_caught_up(sj.start_state_daily_totals(spark, landing, root, max_files_per_trigger=1))
     got = {tuple(r) for r in sj.state_daily_totals_table(spark, root).collect()}
     batch = spark.createDataFrame(all_rows(), schemas.DISTRICT_SERIES)
     want = {tuple(r) for r in batch.groupBy("state", "date", "type", "status")
@@ -51,7 +53,7 @@ def test_latest_district_totals_ignore_late_older_dates(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/job"
     for chunk in CHUNKS:
         land(spark, chunk, schemas.DISTRICT_SERIES, landing)
-    sj.run(sj.start_latest_district_totals(spark, landing, root, max_files_per_trigger=1))
+    run_until_caught_up(sj.start_latest_district_totals(spark, landing, root, max_files_per_trigger=1))
     got = {tuple(r) for r in sj.latest_district_totals_table(spark, root).collect()}
     assert got == {("AA", "d1", "Confirmed", D(2021, 5, 3), 61)}
 
@@ -61,12 +63,12 @@ def test_outbreak_alerts_revised_by_late_rows(spark, scratch):
     spike = [("AA", "d1", D(2021, 6, d), "Delta", "Confirmed", 2) for d in range(1, 8)]
     spike.append(("AA", "d1", D(2021, 6, 8), "Delta", "Confirmed", 30))
     land(spark, spike, schemas.DISTRICT_SERIES, landing)
-    sj.run(sj.start_outbreak_alerts(spark, landing, root))
+    run_until_caught_up(sj.start_outbreak_alerts(spark, landing, root))
     assert [(r.date, r.confirmed) for r in sj.outbreak_alerts_table(spark, root).collect()] == [(D(2021, 6, 8), 30)]
     # A late row for June 5 raises June 8's baseline to 12, withdrawing its alert,
     # and makes June 5 itself a jump over its own baseline.
     land(spark, [("AA", "d1", D(2021, 6, 5), "Delta", "Confirmed", 70)], schemas.DISTRICT_SERIES, landing)
-    sj.run(sj.start_outbreak_alerts(spark, landing, root))
+    run_until_caught_up(sj.start_outbreak_alerts(spark, landing, root))
     assert [(r.date, r.confirmed) for r in sj.outbreak_alerts_table(spark, root).collect()] == [(D(2021, 6, 5), 72)]
 
 
@@ -84,13 +86,22 @@ def test_feed_ingest_late_document_and_restart(spark, scratch):
         [(4, "api/v2/series.json", t0 + dt.timedelta(hours=2), 200, _doc("BB", 1))],
     ]
     land(spark, batches[0], schemas.RAW_FEED, landing)
-    sj.run(sj.start_feed_ingest(spark, landing, root, max_files_per_trigger=1))
+    run_until_caught_up(sj.start_feed_ingest(spark, landing, root, max_files_per_trigger=1))
     for b in batches[1:]:
         land(spark, b, schemas.RAW_FEED, landing)
-    sj.run(sj.start_feed_ingest(spark, landing, root, max_files_per_trigger=1))
-    got = {tuple(r) for r in sj.feed_current_table(spark, root).collect()}
+    run_until_caught_up(sj.start_feed_ingest(spark, landing, root, max_files_per_trigger=1))
+    got = {tuple(r) for r in current_series(spark, root).collect()}
     every = spark.createDataFrame([d for b in batches for d in b], schemas.RAW_FEED)
     want = {tuple(r) for r in feed.latest_cells(feed_source.flatten_series(every)[0]).collect()}
     assert got == want
     assert {(r[0], r[5]) for r in got} == {("AA", 20), ("BB", 1)}
-    assert [r.doc_id for r in sj.feed_quarantine_table(spark, root).collect()] == [3]
+    assert [r.doc_id for r in quarantined(spark, root).collect()] == [3]
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, scratch):
+    landing = f"{scratch}/district_series.parquet"
+    land(spark, CHUNKS[0], schemas.DISTRICT_SERIES, landing)
+    assert sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect()) == 4
+    land(spark, CHUNKS[1], schemas.DISTRICT_SERIES, landing)
+    for _ in range(2):
+        assert sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect()) == 7

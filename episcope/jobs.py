@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.plans import (
-    approx, district_series as ds, district_snapshot as dsn, feed, models, quality, state_series as ss,
+    approx, district_series as ds, district_snapshot as dsn, drilldown, feed, history, models, quality,
+    state_series as ss,
 )
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import current_series, refresh_district_table
 from episcope.plans import views
 from episcope.session import new_run_dir, table_root
 from episcope.sources import feed as feed_source
-from episcope.sources.snapshot import clean_snapshot
+from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
 from episcope.sources.sinks import read_parquet, write_parquet
 from episcope.sources.tables import read_table, table_path
 from episcope.streaming import jobs as sj
@@ -324,6 +325,18 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.reporting_gaps(_dseries(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.dashboard_cube(_dseries(spark, data_dir))
+
+
+def vaccination_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.vaccination_effect(_dseries(spark, data_dir), _districts(spark, data_dir))
+
+
+def district_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.district_lead_lag(_dseries(spark, data_dir), _ts(spark, data_dir))
+
+
 # Approximate summaries --------------------------------------------------------------
 
 def approx_reporting_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +408,23 @@ def feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, "feed_latest_upsert")
 
 
+def feed_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every value a series cell has had, with the time it was valid; quarantine beside."""
+    columns = [*feed.CELL, "version", "count", "valid_from", "valid_to"]
+    return _flatten_job(spark, data_dir, "feed_cell_history", feed_source.triage_series,
+                        lambda triaged: history.cell_versions(feed_source.series_cells(triaged)), columns)
+
+
+def series_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State and district history with the latest fetched counts in place of the stored ones.
+
+    Fetched counts are kept in a table of their own that replaces stored rows on
+    reading, so a fetch costs as much as its documents, not as the history.
+    """
+    fetched = _ingested(spark, data_dir, "series_history_refresh", known_counts_only=True)
+    return history.refreshed_history(history.whole_history(_ts(spark, data_dir), _dseries(spark, data_dir)), fetched)
+
+
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, _ = feed_source.flatten_series(_raw(spark, data_dir))
     return feed.feed_revisions(cells)
@@ -446,6 +476,27 @@ def state_snapshot_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                                     list(typed.columns))
 
 
+def snapshot_csv_import(spark: SparkSession, path: str) -> DataFrame:
+    """Import a published snapshot CSV file as the typed table.
+
+    Misshapen records and cells that don't parse are written to quarantines beside it.
+    """
+    records, misshapen = read_snapshot_csv(spark, path)
+    typed, cells = clean_snapshot(records)
+    run = new_run_dir(spark, "snapshot_csv_import")
+    write_parquet(typed, f"{run}/table")
+    write_parquet(cells, f"{run}/quarantine")
+    write_parquet(misshapen, f"{run}/misshapen_records")
+    return read_parquet(spark, f"{run}/table")
+
+
+def district_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily district values without re-imported rows and negative days."""
+    run = new_run_dir(spark, "district_series_repair")
+    write_parquet(history.repaired_daily_series(_dseries(spark, data_dir)), f"{run}/table")
+    return read_parquet(spark, f"{run}/table")
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirt counts of the series and district tables, stored in a folder of these very tables."""
     root = table_root(spark, "data_quality_report", *[
@@ -458,7 +509,27 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 26 dashboard analyses and write each as a CSV folder; one row per analysis."""
-    return export_dashboard(spark, data_dir, new_run_dir(spark, "dashboard_export"))
+    return export_dashboard(_ts(spark, data_dir), _districts(spark, data_dir),
+                            read_table(spark, data_dir, "population"), new_run_dir(spark, "dashboard_export"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring series and districts up to date from the feed, and export all analyses of them.
+
+    Returns the state scorecard of the refreshed tables, with each state's
+    cases summed over its districts beside it.
+    """
+    run = new_run_dir(spark, "dashboard_refresh")
+    fetched = _ingested(spark, data_dir, "series_history_refresh", known_counts_only=True)
+    stored = _ts(spark, data_dir).withColumn("district", F.lit(None).cast("string"))
+    write_parquet(history.refreshed_history(stored, fetched.where("district IS NULL")).drop("district"),
+                  f"{run}/timeseries")
+    series = read_parquet(spark, f"{run}/timeseries")
+    districts = districts_refresh_from_feed(spark, data_dir)
+    population = read_table(spark, data_dir, "population")
+    export_dashboard(series, districts, population, f"{run}/export")
+    cases = districts.groupBy(F.col("state").alias("state_code")).agg(F.sum("total_confirmed").alias("district_confirmed"))
+    return ss.state_scorecard(ss.daily_wide(series), population).join(cases, "state_code", "left")
 
 
 def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,6 +573,10 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.case_forecast(_daily(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_backtest(_daily(spark, data_dir))
+
+
 def sir_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.sir_fit(_daily(spark, data_dir), read_table(spark, data_dir, "population"))
 

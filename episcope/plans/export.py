@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from episcope.plans import district_snapshot as dsn, state_series as ss
 from episcope.sources.sinks import CSV_OPTIONS, write_csv_report, write_parquet
-from episcope.sources.tables import read_table
 
 # Analyses of the daily view, of the view and the population, and of the district snapshot.
 DAILY_ANALYSES = {
@@ -74,7 +73,7 @@ def analyses(daily: DataFrame, districts: DataFrame, population: DataFrame) -> d
     return {name: built[name] for name in ANALYSIS_ORDER}
 
 
-def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
+def export_dashboard(timeseries: DataFrame, districts: DataFrame, population: DataFrame, out_dir: str,
                      concurrent_jobs: int = 8) -> DataFrame:
     """Write every analysis under ``out_dir``/<analysis>; one row per analysis with its row count.
 
@@ -82,10 +81,9 @@ def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str,
     them are submitted at once and share the executors. Row counts are read
     back from the written folders, so they describe what the dashboard loads.
     """
-    write_parquet(ss.daily_wide(read_table(spark, data_dir, "timeseries")), f"{out_dir}/_daily")
+    spark = timeseries.sparkSession
+    write_parquet(ss.daily_wide(timeseries), f"{out_dir}/_daily")
     daily = spark.read.parquet(f"{out_dir}/_daily")
-    districts = read_table(spark, data_dir, "districts")
-    population = read_table(spark, data_dir, "population")
 
     def export(item):
         name, df = item

@@ -8,7 +8,7 @@ k-means on fixed-length weekly curve vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.operators.attach import attach_one_row
@@ -43,6 +43,40 @@ def case_forecast(daily: DataFrame, horizon: int = 14, fit_days: int = 28) -> Da
         (F.exp(F.col("slope")) - 1).alias("daily_growth"), "fit_days")
 
 
+def forecast_backtest(daily: DataFrame, horizon: int = 14, min_days: int = 56) -> DataFrame:
+    """Forecasts made at the end of past months beside what happened and a weekday baseline.
+
+    The baseline repeats the last week. The forecast is the mean of that week
+    and of the same weekday's mean over two weeks, moved by the last weekly
+    growth, damped to its square root and kept between a half and one and a half.
+    Only days up to the cutoff enter it.
+    """
+    rows = daily.where((F.col("type") == "Delta") & F.col("date").isNotNull()).select("state", "date", "confirmed")
+    span = rows.groupBy("state").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = (span.select("*", F.explode(F.sequence("_first", "_last")).alias("date"))
+            .join(rows, ["state", "date"], "left")
+            .withColumn("y", F.coalesce("confirmed", F.lit(0))))
+    by_date = Window.partitionBy("state").orderBy("date")
+    week = F.sum("y").over(by_date.rowsBetween(-6, 0))
+    week_before = F.sum("y").over(by_date.rowsBetween(-13, -7))
+    recent = F.collect_list("y").over(by_date.rowsBetween(-13, 0))
+    ahead = F.collect_list("y").over(by_date.rowsBetween(1, horizon))
+    cutoffs = (days.withColumns({"_week": week, "_before": week_before, "_recent": recent, "_ahead": ahead})
+               .where((F.col("date") == F.last_day("date"))
+                      & (F.datediff("date", "_first") + 1 >= min_days)
+                      & (F.datediff("_last", "date") >= horizon)))
+    growth = F.when((F.col("_week") > 0) & (F.col("_before") > 0), F.sqrt(F.col("_week") / F.col("_before")))
+    steps = cutoffs.select("state", F.col("date").alias("cutoff"), "_recent",
+                           F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(0.5)), F.lit(1.5)).alias("_growth"),
+                           F.posexplode("_ahead").alias("_step", "actual"))
+    same_day = F.get("_recent", F.col("_step") % 7 + 7)
+    week_earlier = F.get("_recent", F.col("_step") % 7)
+    level = (same_day * 3 + week_earlier) / 4
+    return steps.select(
+        "state", "cutoff", F.date_add("cutoff", F.col("_step") + 1).alias("date"), "actual",
+        same_day.alias("baseline"), F.greatest(level * F.col("_growth"), F.lit(0.0)).alias("forecast"))
+
+
 def sir_fit(daily: DataFrame, population: DataFrame) -> DataFrame:
     """Transmission and recovery rates of a discrete SIR model per state.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from episcope import schemas
 from episcope.functions.parsing import clean_text
@@ -13,20 +14,23 @@ _INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9
 _WHOLE = r"^-?[0-9]+$"
 
 
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read snapshot CSV files with every column as text, named by position.
+def read_snapshot_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read snapshot CSV files as text columns named by position, and the misshapen records.
 
     The export has a header whose names use dots and an unnamed first column;
     the header is skipped and the declared names are applied in file order.
     Blank fields stay empty strings so that cleaning sees them as written.
+    Line breaks inside quotes belong to the value. A record with too few or too
+    many fields is returned whole in the second table, as ``record`` beside its state.
     """
-    return (spark.read
-            .schema(schemas.SNAPSHOT_RAW)
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("emptyValue", "")
-            .option("mode", "FAILFAST")
+    columns = schemas.SNAPSHOT_RAW.fieldNames()
+    rows = (spark.read
+            .schema(T.StructType([*schemas.SNAPSHOT_RAW, T.StructField("record", T.StringType())]))
+            .options(header=True, enforceSchema=True, multiLine=True, escape='"', emptyValue="",
+                     mode="PERMISSIVE", columnNameOfCorruptRecord="record")
             .csv(path))
+    return (rows.where(F.col("record").isNull()).select(*columns),
+            rows.where(F.col("record").isNotNull()).select("state", "record"))
 
 
 def by_position(raw: DataFrame) -> DataFrame:

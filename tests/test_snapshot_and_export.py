@@ -6,6 +6,7 @@ import os
 from episcope import jobs, schemas
 from episcope.plans import quality
 from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
+from episcope.sources.tables import read_table
 
 HEADER = ",state," + ",".join(c.replace("_", ".", 1) if c.startswith(("delta", "total", "meta")) else c
                               for c in schemas.SNAPSHOT_COLUMNS[2:])
@@ -27,11 +28,13 @@ def test_snapshot_csv_round_trip_and_quarantine(spark, scratch):
     bad[idx["total_confirmed"]] = "\"1,234\""
     bad[idx["meta_date"]] = "2021-10-31"
     # Invented snapshot export with CRLF line ends, dotted headers and an unnamed index column.
-    text = "\r\n".join([HEADER, _line(["0", "AA"] + good), _line(["1", " TT "] + bad)]) + "\r\n"
+    # The last record, cut short on purpose, has too few fields.
+    text = "\r\n".join([HEADER, _line(["0", "AA"] + good), _line(["1", " TT "] + bad), "2,ZZ,7"]) + "\r\n"
     path = os.path.join(scratch, "state_data.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write(text)
-    typed, quarantine = clean_snapshot(read_snapshot_csv(spark, path))
+    records, misshapen = read_snapshot_csv(spark, path)
+    typed, quarantine = clean_snapshot(records)
     rows = {r.state: r for r in typed.collect()}
     assert set(rows) == {"AA", "TT"}
     aa = rows["AA"]
@@ -41,6 +44,7 @@ def test_snapshot_csv_round_trip_and_quarantine(spark, scratch):
     assert rows["TT"].total_confirmed is None and rows["TT"].meta_date is None
     assert {tuple(r) for r in quarantine.collect()} == {
         ("TT", "total_confirmed", "1,234"), ("TT", "meta_date", "2021-10-31")}
+    assert [r.record.strip() for r in misshapen.collect()] == ["2,ZZ,7"]
     assert typed.columns == list(schemas.SNAPSHOT_TYPED.fieldNames())
 
 
@@ -63,7 +67,8 @@ def test_timeseries_load_is_partitioned_by_type(spark, data_root):
 def test_dashboard_export_writes_every_analysis_with_header(spark, data_root, scratch):
     from episcope.plans.export import ANALYSIS_ORDER, export_dashboard
     out = os.path.join(scratch, "dash")
-    report = {r.analysis: r.row_count for r in export_dashboard(spark, os.path.join(data_root, "odd"), out).collect()}
+    tables = [read_table(spark, os.path.join(data_root, "odd"), t) for t in ("timeseries", "districts", "population")]
+    report = {r.analysis: r.row_count for r in export_dashboard(*tables, out).collect()}
     assert list(report) == list(ANALYSIS_ORDER)
     for name in ANALYSIS_ORDER:
         parts = sorted(p for p in os.listdir(os.path.join(out, name)) if p.endswith(".csv"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from episcope.llm.columns import append_columns
 from episcope.llm.components import connected_components
+from episcope.llm.hot_keys import join_values
 from episcope.llm.membership import rows_with, rows_without
 from episcope.llm.stored import stored
 from episcope.llm.words import spaced_words
@@ -198,14 +199,13 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id stay separate rows. A NULL doc_id is never the id
     of a group, and is kept only if no row of its group has an id.
     """
-    signed = _signed(documents.select("doc_id", "text"))
-    roots = _components(documents, signed)
-    rows = (signed.drop("keys").join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id")))
+    signed = stored(_signed(documents.select("doc_id", "text")), "signatures")
+    roots = _components(documents, signed).withColumnRenamed("vertex", "set_id")
+    rows = join_values(signed.drop("keys"), roots, "set_id").withColumn("root", F.coalesce("root", "set_id"))
     rows = stored(rows.select("doc_id", "n_shingles", "root"), "document-sets")
     least = rows.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (rows.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return (join_values(rows, least, "root").select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -315,3 +315,21 @@ def test_reporting_completeness_counts_started_districts(spark):
         ("AA", D(2021, 4, 3)): (1, 2, 50.0),
         (None, D(2021, 4, 1)): (1, 1, 100.0),
     }
+
+
+def test_phase_rates_by_month_year_and_state(daily):
+    def rates(df, *keys):
+        return [(*[r[k] for k in keys], r.confirmed, r.deceased, r.death_rate) for r in df.collect()]
+    # Equal death rates are listed by time.
+    assert rates(ss.monthly_rates_before(daily), "year", "month") == [
+        (2020, "December", 100, 4, 4.0), (2021, "January", 150, 6, 4.0)]
+    assert rates(ss.monthly_rates_after(daily), "year", "month") == [(2021, "January", 200, 2, 1.0)]
+    assert rates(ss.state_yearly_rates_before(daily), "state", "year") == [("TT", 2020, 100, 4, 4.0), ("TT", 2021, 150, 6, 4.0)]
+    assert rates(ss.state_yearly_rates_after(daily), "state", "year") == [("AA", 2021, 40, 1, 2.5), ("TT", 2021, 200, 2, 1.0)]
+    assert rates(ss.state_rates_after(daily), "state") == [("AA", 40, 1, 2.5), ("TT", 200, 2, 1.0)]
+
+
+def test_population_coverage_lists_codes_of_one_side(series, spark):
+    population = spark.createDataFrame([("AA", "Aland", 1), ("BB", "Beland", 1), ("QQ", "Quland", 1)], schemas.POPULATION)
+    got = {(r.state_code, r.side) for r in ss.population_coverage(series, population).collect()}
+    assert got == {("TT", "series_only"), ("QQ", "population_only")}

@@ -20,8 +20,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep the document of the smallest id of each group of near copies.
+
+    Near copies share at least 80 % of their joint five-word shingles.
+    """
+    return near_duplicates.keep_one_of_each(docs, shingle_words=5, least_percent=80, chunks=16)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

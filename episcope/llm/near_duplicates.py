@@ -1,12 +1,13 @@
 """Groups of documents whose word shingles nearly agree.
 
 Documents with the same shingle set are one vertex. Each set has a MinHash
-signature of 64 values, kept to 16 bits each. The values are dealt into 13
-chunks; by the pigeonhole principle two signatures that differ in at most 25
-values differ in at most one value of some chunk. So each chunk is indexed once
-per value left out, and every pair within that distance shares a key. Two sets
-at the least similarity of 0.85 differ in 9.6 values on average, and in more
-than 25 about once in a million.
+signature of 64 values, kept to 16 bits each. The values are dealt into
+chunks; by the pigeonhole principle two signatures that differ in fewer than
+two values a chunk differ in at most one value of some chunk. So each chunk is
+indexed once per value left out, and every pair within that distance shares a
+key. With 13 chunks that are 25 values: two sets at a similarity of 0.85 differ
+in 9.6 values on average, and in more than 25 about once in a million. A lower
+least similarity needs more chunks: 16, for 31 values, at 0.8.
 
 Keys only propose pairs: links are confirmed on the full sets. A key may hold
 many sets that are all alike, so its sets are first compared with one or two of
@@ -67,22 +68,22 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least.astype(np.uint64) & np.uint64(0xFFFF)
 
 
-def index_keys(signatures: np.ndarray) -> np.ndarray:
+def index_keys(signatures: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     """For each value of a signature, a key of the other values in its chunk."""
     keys = np.zeros_like(signatures)
-    for chunk in np.array_split(np.arange(VALUES), CHUNKS):
+    for chunk in np.array_split(np.arange(VALUES), chunks):
         for left_out in chunk:
             for value in chunk[chunk != left_out]:
                 keys[:, left_out] = keys[:, left_out] << np.uint64(16) | signatures[:, value]
     return keys * _ODD[VALUES, 2] ^ _KEY_MARK
 
 
-def _signed(documents: DataFrame) -> DataFrame:
+def _signed(documents: DataFrame, size: int, chunks: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (NULL without words) and the index keys of each document."""
     def begin():
         def compute(texts: pa.Array) -> list:
-            sets = [shingles(t) for t in texts.to_pylist()]
-            keys = index_keys(np.array([signature(s) for s in sets])).astype(np.int64)
+            sets = [shingles(t, size) for t in texts.to_pylist()]
+            keys = index_keys(np.array([signature(s) for s in sets]), chunks).astype(np.int64)
             ids = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) if len(s) else None for s in sets]
             offsets = pa.array(np.arange(0, keys.size + 1, VALUES, dtype=np.int32))
             return [list(map(len, sets)), ids, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))]
@@ -100,13 +101,13 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _full_sets(documents: DataFrame) -> DataFrame:
+def _full_sets(documents: DataFrame, size: int) -> DataFrame:
     """``set_id``, size ``n``, ``sketch`` and the ``hashes`` of each document's set."""
     words = [f"w{i}" for i in range(SKETCH_WORDS)]
 
     def begin():
         def compute(texts: pa.Array) -> list:
-            sets = [shingles(t) for t in texts.to_pylist()]
+            sets = [shingles(t, size) for t in texts.to_pylist()]
             ids = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
             sketches = np.array([sketch(s) for s in sets])
             return [ids, list(map(len, sets)), [s.view(np.int64) for s in sets],
@@ -119,18 +120,18 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return made.drop("text").dropDuplicates(["set_id"])
 
 
-def _alike(shared: Column, n: Column, m: Column) -> Column:
-    return 100 * shared >= LEAST_PERCENT * (n + m - shared)
+def _alike(shared: Column, n: Column, m: Column, least_percent: int) -> Column:
+    return 100 * shared >= least_percent * (n + m - shared)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("hashes").alias(f"of_{name}"))
 
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(_alike(shared, F.col("n_a"), F.col("n_b"))).select("a", "b"))
+            .filter(_alike(shared, F.col("n_a"), F.col("n_b"), least_percent)).select("a", "b"))
 
 
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -146,16 +147,16 @@ def _differing_bits() -> Column:
                                    for i in range(SKETCH_WORDS)])
 
 
-def _pairs(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, apart: Column, least_percent: int) -> DataFrame:
     """Pairs of a left and a right set that share a key and, by their sketches, can be similar."""
     # The similarity limit, with the shared members written as half of what the sizes leave over the difference.
-    can_be_alike = ((200 - (100 - LEAST_PERCENT)) * _differing_bits()
-                    <= (100 - LEAST_PERCENT) * (F.col("l.n") + F.col("r.n")))
+    can_be_alike = ((200 - (100 - least_percent)) * _differing_bits()
+                    <= (100 - least_percent) * (F.col("l.n") + F.col("r.n")))
     return (left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & apart & can_be_alike)
             .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), _differing_bits().alias("bits")))
 
 
-def _components(documents: DataFrame, signed: DataFrame) -> DataFrame:
+def _components(documents: DataFrame, signed: DataFrame, size: int, least_percent: int) -> DataFrame:
     """``vertex`` and ``root`` of every set that is linked to another."""
     keyed = stored(signed.filter("set_id is not null").groupBy("set_id")
                    .agg(F.first("keys").alias("keys"), F.min("doc_id").alias("doc_id")), "set-keys")
@@ -164,43 +165,45 @@ def _components(documents: DataFrame, signed: DataFrame) -> DataFrame:
     members = stored(keys.join(hubs, "key").drop("high"), "shared-keys")
     owners = stored(keyed.select("set_id", "doc_id").join(members.select("set_id").distinct(), "set_id", "left_semi")
                     .select("doc_id").distinct(), "set-owners")
-    sets = stored(_full_sets(rows_with(documents.select("doc_id", "text"), owners, "doc_id")), "shingle-sets")
+    sets = stored(_full_sets(rows_with(documents.select("doc_id", "text"), owners, "doc_id"), size), "shingle-sets")
 
     # First each set against the lowest member of its keys that most of them name.
     pairs = (members.filter("set_id != low").groupBy(F.col("set_id").alias("a"), F.col("low").alias("b"))
              .agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
-    roots = stored(connected_components(_confirmed(pairs, sets)), "components")
+    roots = stored(connected_components(_confirmed(pairs, sets, least_percent)), "components")
 
     # Then, where a key still holds several components, against a member that differs from key to key.
     sketches = stored(sets.select("set_id", "n", "sketch"), "sketches")
     rows = _apart(members, roots).join(sketches, "set_id").select("key", "set_id", "root", "n", "sketch")
     chosen = (rows.groupBy("key").agg(F.min_by("set_id", F.xxhash64("set_id", "key")).alias("set_id"))
               .join(rows, ["key", "set_id"]))
-    near = (_pairs(rows, chosen, F.col("l.root") != F.col("r.root"))
+    near = (_pairs(rows, chosen, F.col("l.root") != F.col("r.root"), least_percent)
             .groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")))
-    roots = stored(connected_components(_edges(roots).unionByName(_confirmed(near, sets))), "components")
+    roots = stored(connected_components(_edges(roots).unionByName(_confirmed(near, sets, least_percent))), "components")
 
     # Last, all pairs of sets that share a key, can be similar and are still apart.
     rows = _apart(members, roots).join(sketches, "set_id").select("key", "set_id", "root", "n", "sketch")
-    rest = _pairs(rows, rows, F.col("l.root") < F.col("r.root")).select("a", "b").distinct()
-    return stored(connected_components(_edges(roots).unionByName(_confirmed(rest, sets))), "components")
+    rest = _pairs(rows, rows, F.col("l.root") < F.col("r.root"), least_percent).select("a", "b").distinct()
+    return stored(connected_components(_edges(roots).unionByName(_confirmed(rest, sets, least_percent))), "components")
 
 
 def _edges(roots: DataFrame) -> DataFrame:
     return roots.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
 
 
-def group_duplicates(documents: DataFrame) -> DataFrame:
+def group_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT,
+                     chunks: int = CHUNKS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
-    Documents are linked when at least 85 % of their joint three-word shingles
-    are shared. ``component_id`` is the smallest id reachable over links, and
+    Documents are linked when at least ``least_percent`` of their joint shingles
+    of ``shingle_words`` words are shared; ``chunks`` must suit that limit, see
+    above. ``component_id`` is the smallest id reachable over links, and
     only that document is kept. A document without words is linked with none.
     Rows that repeat a doc_id stay separate rows. A NULL doc_id is never the id
     of a group, and is kept only if no row of its group has an id.
     """
-    signed = stored(_signed(documents.select("doc_id", "text")), "signatures")
-    roots = _components(documents, signed).withColumnRenamed("vertex", "set_id")
+    signed = stored(_signed(documents.select("doc_id", "text"), shingle_words, chunks), "signatures")
+    roots = _components(documents, signed, shingle_words, least_percent).withColumnRenamed("vertex", "set_id")
     rows = join_values(signed.drop("keys"), roots, "set_id").withColumn("root", F.coalesce("root", "set_id"))
     rows = stored(rows.select("doc_id", "n_shingles", "root"), "document-sets")
     least = rows.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -209,7 +212,8 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT,
+                     chunks: int = CHUNKS) -> DataFrame:
     """The documents without the near copies of another one, with their columns."""
-    copies = group_duplicates(documents).filter("not kept").select("doc_id")
+    copies = group_duplicates(documents, shingle_words, least_percent, chunks).filter("not kept").select("doc_id")
     return rows_without(documents, stored(copies.distinct(), "near-copies"), "doc_id")

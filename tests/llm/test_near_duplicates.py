@@ -3,13 +3,15 @@
 import random
 import re
 
+import corpus_pipeline
+import pytest
 from episcope.llm.components import connected_components
 from episcope.llm.near_duplicates import group_duplicates, keep_one_of_each
 
 
-def shingle_set(text):
+def shingle_set(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def smallest_reachable(ids, linked):
@@ -31,7 +33,8 @@ def edited(rng, words, edits):
     return " ".join(words)
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("size, percent, chunks", [(3, 85, 13), (5, 80, 16)])
+def test_groups_equal_all_pairs(spark, size, percent, chunks):
     rng = random.Random(8)
     base = [f"b{i}" for i in range(150)]
     texts = [edited(rng, base, rng.randrange(9)) for _ in range(70)]  # similarities on both sides of the limit
@@ -42,19 +45,25 @@ def test_groups_equal_all_pairs(spark):
     texts += [f"own {i} text of {i * 7} words" for i in range(20)]
     texts += [None, None, "", " \n", "one", "ONE", "one two", "one two three", "One  two three", texts[0], texts[0].upper()]
     rng.shuffle(texts)
-    sets = [shingle_set(t) for t in texts]
+    sets = [shingle_set(t, size) for t in texts]
     linked = [(i, j) for i in range(len(sets)) for j in range(i)
-              if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+              if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     want = smallest_reachable(range(len(sets)), linked)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, keys string")
-    got = {r.doc_id: r for r in group_duplicates(docs).collect()}
+    got = {r.doc_id: r for r in group_duplicates(docs, size, percent, chunks).collect()}
     assert {i: r.component_id for i, r in got.items()} == want
     assert all(r.n_shingles == len(sets[i]) and r.kept == (want[i] == i) for i, r in got.items())
-    kept = keep_one_of_each(docs)
+    kept = keep_one_of_each(docs, size, percent, chunks)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in want if want[i] == i)
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(1200)]
+    docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert group_duplicates(docs).count() == keep_one_of_each(docs).count() == 0

@@ -4,7 +4,8 @@ Fixed patterns find assignments to well-known names, cloud access keys and long
 hexadecimal strings. Beside them the text is read as source or configuration:
 ``name = literal`` pairs are collected, names that stand for a constant are
 followed to its literal, and a literal is scored by the names it reaches and by
-its own characters.
+its own characters. An unquoted word that names no constant of the text is a
+literal itself, as in settings files.
 """
 
 from __future__ import annotations
@@ -58,11 +59,13 @@ def literal_score(name: float, literal: str) -> float:
 def _literals(text: str) -> list[tuple[str, int, int, float]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     literals, aliases = {}, []
-    for m in _PAIR.finditer(text):
+    pairs = list(_PAIR.finditer(text))
+    constants = {m[2] for m in pairs}
+    for m in pairs:
         group = next(g for g in (4, 5, 6) if m[g] is not None)
-        if group == 5:
+        if group == 5 and m[5] in constants:
             aliases.append((m[2], m[5]))
-        else:
+        elif group != 5 or text[m.end():m.end() + 1] not in ("(", "["):  # neither a call nor an element
             literals.setdefault(m[2], []).append((*m.span(group), m[group]))
     scores = {name: name_score(name) for name in literals}
     reached = True

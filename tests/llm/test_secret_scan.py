@@ -41,6 +41,12 @@ def test_constants_reach_sensitive_names():
     assert find_secrets('password = "changeme please"') != [] and find_secrets("pwd: your name here") == []
 
 
+def test_unquoted_values_of_settings_are_literals():
+    # Made-up settings and credentials.
+    text = "DB_PWD=Xk29fLq8Zt7Rm3\nhost=db1\nauth_key: Zk8dQ27vLm\nmy_pwd = base\nbase = Rq7wPz31Kd\nlog_pwd = read_setting(name)\n"
+    assert [text[a:b] for _, a, b, _ in find_secrets(text)] == ["Xk29fLq8Zt7Rm3", "Zk8dQ27vLm", "Rq7wPz31Kd"]
+
+
 def test_masking_keeps_columns_and_other_text(spark):
     docs = spark.createDataFrame([(1, "a secret:123456 b", 17, "x"), (2, None, None, "y"), (3, "plain", 5, "z")],
                                  "doc_id long, text string, n_chars long, extra string")

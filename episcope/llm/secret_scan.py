@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # name = "literal", name: literal, name => other_name; the name may be quoted or dotted.
+# No part has a greatest length. Where one ends, no shorter run of it can match, so long runs take linear time.
 _PAIR = re.compile(
-    r"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]{0,63})\1[ \t]{0,8}(?:=>|:=|[:=])[ \t]{0,8}"""
-    r"""(?:(["'`])([^"'`\\\n]{6,512})\3|([A-Za-z_$][\w.$]{1,63})(?![\w.$+/=-])|([\w+/=.~-]{6,512}))""", re.ASCII)
+    r"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*)\1[ \t]*(?:=>|:=|[:=])[ \t]*"""
+    r"""(?:(["'`])([^"'`\\\n]*(?:\\.[^"'`\\\n]*)*)\3|([A-Za-z_$][\w.$]+)(?![\w.$+/=-])|([\w+/=.~-]{6,}))""", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "auth": 0.6, "bearer": 0.8, "private": 0.5, "access": 0.4, "key": 0.4,
 }
+KEY_MARKS = re.compile(r"-----(?:BEGIN|END) [A-Z ]+-----")
 PLACEHOLDER = re.compile(r"(?i)x{4,}|example|changeme|placeholder|your[_-]|<|\$\{|\*{3,}|[ \t]")
 
 
@@ -48,6 +51,7 @@ def name_score(name: str) -> float:
 
 def literal_score(name: float, literal: str) -> float:
     """Score of a literal under a name's score; readable text and placeholders score low."""
+    literal = KEY_MARKS.sub("", literal)
     if not name or len(literal) < 6 or PLACEHOLDER.search(literal):
         return 0.0
     counts = Counter(literal).values()
@@ -56,10 +60,18 @@ def literal_score(name: float, literal: str) -> float:
     return round(name * min(1.0, entropy / 4 + 0.25 * mixed), 4)
 
 
+def _pairs(text: str) -> Iterator[re.Match]:
+    """All pairs of a text, also those inside quoted literals."""
+    at = 0
+    while m := _PAIR.search(text, at):
+        yield m
+        at = m.end() if m[4] is None else m.start(4)
+
+
 def _literals(text: str) -> list[tuple[str, int, int, float]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     literals, aliases = {}, []
-    pairs = list(_PAIR.finditer(text))
+    pairs = list(_pairs(text))
     constants = {m[2] for m in pairs}
     for m in pairs:
         group = next(g for g in (4, 5, 6) if m[g] is not None)

@@ -47,6 +47,18 @@ def test_unquoted_values_of_settings_are_literals():
     assert [text[a:b] for _, a, b, _ in find_secrets(text)] == ["Xk29fLq8Zt7Rm3", "Zk8dQ27vLm", "Rq7wPz31Kd"]
 
 
+def test_long_names_blanks_and_literals():
+    # Made-up credentials.
+    value = "".join(hashlib.sha256(bytes([i])).hexdigest()[:20].upper() for i in range(80))
+    key = f"-----BEGIN PRIVATE KEY-----\\n{value}\\n-----END PRIVATE KEY-----\\n"
+    for before, literal, after in [('auth_key = "', value, '"'), ("auth_key = ", value + "+/", "\n"), ("auth_key: ", "K" + value, ""),
+                                   ('{"private_key": "', key, '"}'), ("n" * 90 + "_pwd = ", "Xk29fLq8Zt7Rm3", ""),
+                                   ("auth_key" + " " * 30 + "=" + "\t" * 30, "Zk8dQ27vLm", ""),
+                                   ('note = "' + "word " * 200 + "DB_PWD=", "Xk29fLq8Zt7Rm3", ' end"')]:
+        text = before + literal + after
+        assert [text[a:b] for _, a, b, _ in find_secrets(text)] == [literal]
+
+
 def test_masking_keeps_columns_and_other_text(spark):
     docs = spark.createDataFrame([(1, "a secret:123456 b", 17, "x"), (2, None, None, "y"), (3, "plain", 5, "z")],
                                  "doc_id long, text string, n_chars long, extra string")

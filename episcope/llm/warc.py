@@ -68,11 +68,12 @@ class _Record:
         self.data += self.inflate.decompress(chunk)
         return True
 
-    def headers(self) -> dict[str, str]:
+    def head(self) -> bytes:
+        """What comes before the next blank line; both are taken off."""
         while b"\r\n\r\n" not in self.data and self._more():
             pass
         head, _, self.data = self.data.partition(b"\r\n\r\n")
-        return _fields(head)
+        return head
 
     def block(self, length: int) -> bytes:
         parts, size = [self.data], len(self.data)
@@ -150,18 +151,19 @@ class WarcReader(DataSourceReader):
                     rows, size = [], 0
 
     def _row(self, record: _Record) -> tuple | None:
-        headers = record.headers()
+        headers = _fields(record.head())
         values = {name: headers.get(header) for name, header in HEADERS.items()}
         if any(values[name] not in wanted for name, wanted in self.wanted):
             return None
         length, payload = int(headers.get("content-length", 0)), None
         if "application/http" in (values["content_type"] or ""):
-            inner = record.block(length if self.with_payload else min(length, CHUNK))
-            head, _, payload = inner.partition(b"\r\n\r\n")
-            length = int(_fields(head).get("content-length", len(payload)))
+            head = record.head()
+            rest = max(0, length - len(head) - 4)
+            payload = record.block(rest) if self.with_payload else None
+            length = int(_fields(head).get("content-length", rest))
         elif self.with_payload:
             payload = record.block(length)
-        return *values.values(), length, payload if self.with_payload else None
+        return *values.values(), length, payload
 
 
 @dataclass

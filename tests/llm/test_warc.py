@@ -33,3 +33,14 @@ def test_reads_plain_gzip_members_and_pushes_filters(spark, scratch):
     assert [(r.record_type, r.payload_length) for r in rows.collect()] == [("warcinfo", 18), ("resource", 200_000), ("metadata", 1)]
     one = rows.filter("record_type = 'metadata'")
     assert [bytes(r.payload) for r in one.collect()] == [b"m"]
+
+
+def test_length_of_responses_that_state_none(spark, scratch):
+    body = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + b"z" * 200_000 + b"\r\n\r\n!"  # made up for this test
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: {len(body)}\r\n\r\n"
+    with open(f"{scratch}/other.warc.gz", "wb") as f:
+        f.write(gzip.compress(head.encode() + body + b"\r\n\r\n") * 2)
+    register(spark)
+    for payload in ("true", "false"):
+        rows = spark.read.format("warc").option("payload", payload).load(f"file://{scratch}").collect()
+        assert [r.payload_length for r in rows] == [200_005] * 2

@@ -8,8 +8,13 @@ its loss.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -107,11 +112,44 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
                            F.aggregate("turns", nothing, add)["loss"].alias("loss"))
 
 
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and digests of each conversation, whose windows follow each other in order.
+
+    Only one batch of windows is held at a time, however long a conversation is.
+    """
+    def finished(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+
+    def totals() -> tuple:
+        return current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+
+    current = kind = turns = None
+    for batch in batches:
+        kind, done = batch.schema.field("conv_id").type, []
+        for conv_id, _, n, turns_text, loss_n, loss_text, size in zip(*(column.to_pylist() for column in batch.columns)):
+            if turns is None or conv_id != current:
+                if turns is not None:
+                    done.append(totals())
+                current, turns, loss = conv_id, hashlib.sha256(), hashlib.sha256()
+                n_turns = loss_chars = chars = 0
+            turns.update(turns_text)
+            loss.update(loss_text)
+            n_turns, loss_chars, chars = n_turns + n, loss_chars + loss_n, chars + size
+        if done:
+            yield finished(done)
+    if turns is not None:
+        yield finished([totals()])
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     """Turns and loss text of each conversation, parsed from its windows.
 
     Digests are of all text in order: role, line break, text and line break of
-    each turn that is new in its window, and the text under the loss spans.
+    each turn that is new in its window, and the text under the loss spans. They
+    are computed window by window in Python, since Spark's own digests need all
+    text of a conversation in one value.
     """
     parts = F.slice(F.split("text", F.lit(r"<\|turn\|>"), -1), F.col("n_repeated").cast("int") + 2, F.length("text") + 1)
 
@@ -122,14 +160,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     under_loss = F.transform("loss", lambda s: unescape(F.substr("text", s["start"] + 1, s["end"] - s["start"])))
     read = windows.select("conv_id", "window", F.transform(parts, parse).alias("turns"), F.array_join(under_loss, "").alias("loss_text"),
                           F.length("text").alias("chars"))
-    joined = read.select("conv_id", F.size("turns").alias("n"), "chars",
-                         F.struct("window", F.array_join("turns", "").alias("turns"), "loss_text").alias("w"))
-    whole = joined.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
-                                          F.array_sort(F.collect_list("w")).alias("windows"))
-
-    def text(field: str) -> Column:
-        return F.array_join(F.transform("windows", lambda w: w[field]), "")
-
-    return whole.select("conv_id", "n_turns", F.sha2(text("turns").cast("binary"), 256).alias("turns_sha256"),
-                        F.length(text("loss_text")).cast("long").alias("loss_chars"),
-                        F.sha2(text("loss_text").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+    rows = read.select("conv_id", "window", F.size("turns").alias("n_turns"), F.array_join("turns", "").cast("binary").alias("turns"),
+                       F.length("loss_text").alias("loss_chars"), F.col("loss_text").cast("binary").alias("loss_text"), "chars")
+    conv_id = T.StructType([windows.schema["conv_id"]])
+    totals = T.StructType.fromDDL("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+            .mapInArrow(_digest, T.StructType(conv_id.fields + totals.fields)))

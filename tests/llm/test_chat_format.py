@@ -40,3 +40,18 @@ def test_windows_keep_the_system_turn_and_some_history(spark):
         assert w.text.count("w ") <= BUDGET
         assert all("turn" in w.text[s.start:s.end] and END not in w.text[s.start:s.end] for s in w.loss)
     assert all(w.n_repeated > 1 for w in windows[1:])
+
+
+def test_a_long_conversation_is_never_one_value(spark, scratch):
+    rows = [(c, t, "assistant" if t % 2 else "user", f"turn {t} " + "w " * 300) for c in (1, 2) for t in range(60)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    format_windows(chats).write.parquet(f"{scratch}/windows")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")  # conversations go over many batches
+    try:
+        read = read_back(spark.read.parquet(f"{scratch}/windows"))
+        assert "collect_list" not in read._jdf.queryExecution().toString()
+        got = {r.conv_id: (r.n_turns, r.turns_sha256) for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = (60, sha("".join(f"{role}\n{text}\n" for c, _, role, text in rows if c == 1)))
+    assert got == {1: want, 2: want}

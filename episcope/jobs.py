@@ -25,7 +25,7 @@ from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
 from episcope.sources.sinks import read_parquet, write_parquet
 from episcope.sources.tables import read_table, table_path
 from episcope.streaming import jobs as sj
-from episcope.streaming.common import run_until_caught_up
+from episcope.streaming.common import kept_root, run_until_caught_up
 
 
 def _ts(spark, d):
@@ -395,7 +395,7 @@ def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested(spark, data_dir, job, known_counts_only=False):
     """Merge the documents that ``job`` hasn't merged yet; returns its current series table."""
     source = table_path(data_dir, "raw_feed")
-    root = table_root(spark, job, source)
+    root = kept_root(spark, job, source)
     run_until_caught_up(sj.start_feed_ingest(spark, source, root, known_counts_only=known_counts_only))
     return current_series(spark, root)
 
@@ -440,8 +440,8 @@ def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def districts_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a persistent district table with the latest district snapshot pages."""
-    root = table_root(spark, "districts_refresh_from_feed",
-                      table_path(data_dir, "districts"), table_path(data_dir, "raw_feed"))
+    root = kept_root(spark, "districts_refresh_from_feed",
+                     table_path(data_dir, "districts"), table_path(data_dir, "raw_feed"))
     return refresh_district_table(spark, _districts(spark, data_dir), _raw(spark, data_dir), root)
 
 
@@ -547,7 +547,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(spark, data_dir, job, start, table):
     """Stream the district series through ``start`` from where an earlier run stopped; returns its table."""
     source = table_path(data_dir, "district_series")
-    root = table_root(spark, job, source)
+    root = kept_root(spark, job, source)
     run_until_caught_up(start(spark, source, root))
     return table(spark, root)
 

@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -105,3 +108,34 @@ def test_registered_stream_goes_on_where_it_stopped(spark, scratch):
     land(spark, CHUNKS[1], schemas.DISTRICT_SERIES, landing)
     for _ in range(2):
         assert sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect()) == 7
+
+
+def test_registered_stream_starts_again_when_its_files_are_replaced(spark, scratch):
+    def rows():
+        return sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect())
+
+    landing = f"{scratch}/district_series.parquet"
+    land(spark, CHUNKS[0], schemas.DISTRICT_SERIES, landing)
+    assert rows() == 4
+    spark.createDataFrame(CHUNKS[1], schemas.DISTRICT_SERIES).coalesce(1).write.mode("overwrite").parquet(landing)
+    assert rows() == 3
+    name, = (n for n in os.listdir(landing) if n.endswith(".parquet"))
+    land(spark, CHUNKS[0], schemas.DISTRICT_SERIES, f"{scratch}/other")
+    other, = (n for n in os.listdir(f"{scratch}/other") if n.endswith(".parquet"))
+    old = os.stat(f"{landing}/{name}")
+    shutil.copyfile(f"{scratch}/other/{other}", f"{landing}/{name}")
+    shutil.copyfile(f"{scratch}/other/.{other}.crc", f"{landing}/.{name}.crc")
+    os.utime(f"{landing}/{name}", ns=(old.st_atime_ns, old.st_mtime_ns))  # same name and time, another size
+    assert rows() == 4
+
+
+def test_late_files_with_old_times_are_read(spark, scratch):
+    landing = f"{scratch}/district_series.parquet"
+    land(spark, CHUNKS[0], schemas.DISTRICT_SERIES, landing)
+    assert sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect()) == 4
+    before = set(os.listdir(landing))
+    land(spark, CHUNKS[1], schemas.DISTRICT_SERIES, landing)
+    month_ago = time.time() - 30 * 86400
+    for name in set(os.listdir(landing)) - before:
+        os.utime(f"{landing}/{name}", (month_ago, month_ago))
+    assert sum(r.rows for r in jobs.stream_state_daily_totals(spark, scratch).collect()) == 7

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from episcope.llm import (byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality, secret_scan,
-                          token_counts, warc)
+from episcope.llm import (byte_bpe, decontamination, license_scan, near_duplicates, personal_data, piece_bpe, quality,
+                          secret_scan, token_alignment, token_counts, warc)
 from episcope.session import new_run_dir
 from episcope.sources.tables import read_table
 
@@ -56,3 +56,13 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the token ids and of the text decoded from them."""
     return byte_bpe.encode_round_trip(read_table(spark, data_dir, "documents"), byte_bpe.default_ranks_path())
+
+
+def piece_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts of all documents, with digests of the ids and of the text decoded from them."""
+    return piece_bpe.encode_round_trip(read_table(spark, data_dir, "documents"), piece_bpe.default_model_path())
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level tokens and pieces overlap in all documents, and how usual their pairs are."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *token_alignment.default_paths())

@@ -17,12 +17,13 @@ from episcope.plans import (
     state_series as ss,
 )
 from episcope.plans.export import export_dashboard
-from episcope.plans.feed_tables import current_series, refresh_district_table
+from episcope.plans.feed_tables import CURRENT, current_series, refresh_district_table
 from episcope.plans import views
 from episcope.session import new_run_dir, table_root
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
-from episcope.sources.sinks import read_parquet, write_parquet
+from episcope.sources.parts import is_stored
+from episcope.sources.sinks import commit_version, latest_version, read_parquet, read_version, write_parquet
 from episcope.sources.tables import read_table, table_path
 from episcope.streaming import jobs as sj
 from episcope.streaming.common import kept_root, run_until_caught_up
@@ -392,11 +393,11 @@ def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
                         feed_source.district_snapshot_rows, feed_source.DISTRICT_SNAPSHOT_COLUMNS)
 
 
-def _ingested(spark, data_dir, job, known_counts_only=False):
+def _ingested(spark, data_dir, job):
     """Merge the documents that ``job`` hasn't merged yet; returns its current series table."""
     source = table_path(data_dir, "raw_feed")
     root = kept_root(spark, job, source)
-    run_until_caught_up(sj.start_feed_ingest(spark, source, root, known_counts_only=known_counts_only))
+    run_until_caught_up(sj.start_feed_ingest(spark, source, root))
     return current_series(spark, root)
 
 
@@ -415,14 +416,67 @@ def feed_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda triaged: history.cell_versions(feed_source.series_cells(triaged)), columns)
 
 
+def _merged_history(spark, data_dir, job, initial, *tables, states_only=False):
+    """Bring the history that ``job`` keeps up to date with the fetched documents.
+
+    Returns its folder, the cells of documents that were new, and whether there were any.
+    """
+    source = table_path(data_dir, "raw_feed")
+    root = kept_root(spark, job, source, *[table_path(data_dir, name) for name in tables])
+    done = latest_version(spark, f"{root}/merged")
+    run_until_caught_up(sj.start_feed_ingest(spark, source, root, known_counts_only=True))
+    batches = CURRENT.next_batch(spark, f"{root}/current")
+    fetched = history.current_cells(current_series(spark, root), CURRENT.since(spark, f"{root}/current", done or 0))
+    if states_only:
+        fetched = fetched.where("district IS NULL")
+    new = done != batches or not is_stored(spark, f"{root}/history")
+    if new:
+        history.merge_into_history(initial, fetched, f"{root}/history")
+    return root, fetched, batches if new else None
+
+
+def _note_merged(spark, root, batches):
+    """Remember that all batches so far are merged, so that they aren't read again."""
+    if batches is not None:
+        commit_version(spark.range(1), f"{root}/merged", batches)
+
+
 def series_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State and district history with the latest fetched counts in place of the stored ones.
+    """The stored state and district history, with the latest fetched counts in place.
+
+    A run reads only documents that are new and rewrites only the months in
+    which they change a cell; without new documents it writes nothing.
+    """
+    whole = history.whole_history(_ts(spark, data_dir), _dseries(spark, data_dir))
+    root, _, batches = _merged_history(spark, data_dir, "series_history_refresh", whole, "timeseries", "district_series")
+    _note_merged(spark, root, batches)
+    return history.stored_history(spark, f"{root}/history")
+
+
+def daily_view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored daily views up to date, and list the days that documents have changed.
 
-    Fetched counts are kept in a table of their own that replaces stored rows on
-    reading, so a fetch costs as much as its documents, not as the history.
+    Old figures are those of the given tables. Only days with a newly fetched
+    cell are summed again.
     """
-    fetched = _ingested(spark, data_dir, "series_history_refresh", known_counts_only=True)
-    return history.refreshed_history(history.whole_history(_ts(spark, data_dir), _dseries(spark, data_dir)), fetched)
+    whole = history.whole_history(_ts(spark, data_dir), _dseries(spark, data_dir))
+    root, fetched, batches = _merged_history(spark, data_dir, "daily_view_changes", whole, "timeseries", "district_series")
+    listed = f"{root}/changes"
+    if batches is not None:
+        days = fetched.select(*history.DAY).distinct()
+        span = fetched.agg(F.min("date"), F.max("date")).first()
+        near = F.col("date").between(*[F.lit(d) for d in span])
+        now = history.stored_history(spark, f"{root}/history")
+        old, new = (history.daily_views(history.only_days(rows.where(near), days)) for rows in (whole, now))
+        last = latest_version(spark, listed)
+        changes = history.changed_days(old, new)
+        if last is not None:
+            earlier = read_version(spark, listed, last, changes.schema)
+            changes = changes.unionByName(history.other_days(earlier, days))
+        commit_version(changes, listed, 0 if last is None else last + 1)
+        history.merge_into_views(new, now, f"{root}/views")
+        _note_merged(spark, root, batches)
+    return spark.read.parquet(f"{listed}/version={latest_version(spark, listed)}")
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,16 +574,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cases summed over its districts beside it.
     """
     run = new_run_dir(spark, "dashboard_refresh")
-    fetched = _ingested(spark, data_dir, "series_history_refresh", known_counts_only=True)
-    stored = _ts(spark, data_dir).withColumn("district", F.lit(None).cast("string"))
-    write_parquet(history.refreshed_history(stored, fetched.where("district IS NULL")).drop("district"),
-                  f"{run}/timeseries")
-    series = read_parquet(spark, f"{run}/timeseries")
+    states = history.state_history(_ts(spark, data_dir))
+    root, _, batches = _merged_history(spark, data_dir, "dashboard_refresh", states, "timeseries", states_only=True)
+    _note_merged(spark, root, batches)
+    series = history.stored_history(spark, f"{root}/history").drop("district")
     districts = districts_refresh_from_feed(spark, data_dir)
     population = read_table(spark, data_dir, "population")
     export_dashboard(series, districts, population, f"{run}/export")
     cases = districts.groupBy(F.col("state").alias("state_code")).agg(F.sum("total_confirmed").alias("district_confirmed"))
-    return ss.state_scorecard(ss.daily_wide(series), population).join(cases, "state_code", "left")
+    scored = ss.state_scorecard(ss.daily_wide(series), population).join(cases, "state_code", "left")
+    return ss.sort_scorecard(scored)
 
 
 def named_views(spark: SparkSession, data_dir: str) -> DataFrame:

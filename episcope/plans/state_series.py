@@ -47,6 +47,11 @@ def _sum_metrics(df: DataFrame, keys: list[str], metrics=SUMS) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in metrics])
 
 
+def sort_scorecard(scored: DataFrame) -> DataFrame:
+    """Highest first-dose percent first."""
+    return scored.orderBy(F.col("first_vaccine_percent").desc_nulls_last(), "state_code")
+
+
 def state_scorecard(daily: DataFrame, population: DataFrame) -> DataFrame:
     """Latest Total row of each state with population, whole dose percents and rates.
 
@@ -55,15 +60,16 @@ def state_scorecard(daily: DataFrame, population: DataFrame) -> DataFrame:
     size.
     """
     totals = latest_per_state(daily).where(F.col("type") == "Total")
-    pop = population.select("state_code", "population")
-    joined = totals.join(pop, "state_code", "inner")
-    return (joined
-            .withColumns({
-                "first_vaccine_percent": whole_percent("vaccinated1", "population"),
-                "second_vaccine_percent": whole_percent("vaccinated2", "population"),
-            })
-            .transform(_rates)
-            .orderBy(F.col("first_vaccine_percent").desc_nulls_last(), "state_code"))
+    return sort_scorecard(scored_totals(totals, population))
+
+
+def scored_totals(totals: DataFrame, population: DataFrame) -> DataFrame:
+    """Totals of states with their population, whole dose percents and rates."""
+    joined = totals.join(population.select("state_code", "population"), "state_code", "inner")
+    return joined.withColumns({
+        "first_vaccine_percent": whole_percent("vaccinated1", "population"),
+        "second_vaccine_percent": whole_percent("vaccinated2", "population"),
+    }).transform(_rates)
 
 
 def national_totals(daily: DataFrame, nation: str = NATION) -> DataFrame:

@@ -38,6 +38,11 @@ class BatchTable:
         if (batch + 1) % self.merge_every == 0:
             write_parquet(self.read(rows.sparkSession, root, batch), f"{root}/merged={batch}")
 
+    def since(self, spark: SparkSession, root: str, first: int) -> DataFrame:
+        """The rows of the batches from ``first`` on, not merged with each other."""
+        folders = [f"{root}/batch={n}" for n in committed(spark, root, "batch") if n >= first]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
     def parts(self, spark: SparkSession, root: str, last: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``last``, not yet merged with each other."""
         batches, merged = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,11 @@ from episcope.session import is_directory, table_root
 MAX_FILE_AGE = "36500d"
 
 
+def _plain_path(path: str) -> Column:
+    """Local files are listed both as ``file:/x`` and as ``file:///x``."""
+    return F.regexp_replace(path, "^file:/+", "/").alias("path")
+
+
 def kept_root(spark: SparkSession, job: str, *sources: str) -> str:
     """The folder where ``job`` keeps its tables and progress for these sources.
 
@@ -30,14 +35,14 @@ def kept_root(spark: SparkSession, job: str, *sources: str) -> str:
             break
         root = f"{first}-{n}"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders).select(
-        F.col("_metadata.file_path").alias("path"), F.unix_millis("_metadata.file_modification_time").alias("time"),
+        _plain_path("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time").alias("time"),
         F.col("_metadata.file_size").alias("size"))
     listed, progress = f"{root}/source-files", f"{root}/_checkpoint/sources/0"
     known = spark.read.schema(files.schema).parquet(listed) if is_directory(spark, listed) else files.limit(0)
     if is_directory(spark, progress):
         entry = F.from_json("value", "path string, timestamp long")
         read = spark.read.text(progress).filter("value like '{%'").select(entry.alias("e"))
-        read = read.select("e.path", F.col("e.timestamp").alias("time"), F.lit(None).cast("long").alias("size"))
+        read = read.select(_plain_path("e.path"), F.col("e.timestamp").alias("time"), F.lit(None).cast("long").alias("size"))
     else:
         read = files.limit(0)
     now = files.select("path", F.col("time").alias("_time"), F.col("size").alias("_size"))

@@ -21,6 +21,13 @@ def test_views_answer_sql(spark, data_root):
     assert total == spark.sql("SELECT sum(count) FROM timeseries WHERE type = 'Delta' AND status = 'Confirmed' AND state = 'TT'").first()[0]
 
 
+def test_latest_view_follows_the_daily_view(spark, data_root):
+    jobs.named_views(spark, os.path.join(data_root, "sf0.001"))
+    spark.table("daily_wide").where("state = 'TT' AND date < '2021-01-01'").createOrReplaceTempView("daily_wide")
+    assert {r.state_code for r in spark.table("latest_per_state").collect()} == {"TT"}
+    assert spark.table("latest_per_state").where("vaccinated1 > 0").count() == 0
+
+
 def test_loads_without_accepted_rows_are_empty_tables(spark, scratch):
     spark.createDataFrame([], schemas.TIMESERIES).write.parquet(f"{scratch}/timeseries.parquet")
     spark.createDataFrame([], schemas.DISTRICT_SERIES).write.parquet(f"{scratch}/district_series.parquet")

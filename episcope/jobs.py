@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.plans import (
-    approx, district_series as ds, district_snapshot as dsn, drilldown, feed, history, models, quality,
-    state_series as ss,
+    approx, as_of, district_series as ds, district_snapshot as dsn, drilldown, feed, history, inventory, models, outcomes,
+    periods, phases, quality, reconcile, state_series as ss,
 )
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import CURRENT, current_series, refresh_district_table
@@ -352,6 +352,29 @@ def approx_heavy_hitter_districts(spark: SparkSession, data_dir: str) -> DataFra
     return approx.approx_heavy_hitter_districts(_dseries(spark, data_dir))
 
 
+def case_load_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each state's day, and answer every range of months from the summaries."""
+    run = new_run_dir(spark, "case_load_any_period")
+    write_parquet(periods.daily_summaries(_dwide(spark, data_dir)), f"{run}/summaries")
+    return periods.case_load_of_ranges(read_parquet(spark, f"{run}/summaries"))
+
+
+def reconciled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reconciled_counts(_ts(spark, data_dir), _dseries(spark, data_dir))
+
+
+def district_growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phases.district_growth_phases(_dwide(spark, data_dir))
+
+
+def time_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.time_to_coverage(history.repaired_daily_series(_dseries(spark, data_dir)), _districts(spark, data_dir))
+
+
+def death_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.death_rate_drivers(_dwide(spark, data_dir))
+
+
 # Feed ----------------------------------------------------------------------------------
 
 def _raw(spark, d):
@@ -479,6 +502,19 @@ def daily_view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{listed}/version={latest_version(spark, listed)}")
 
 
+def dashboard_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed scorecard as it stood after every hour with a fetch."""
+    raw = _raw(spark, data_dir)
+    return as_of.scorecard_as_of(
+        raw, feed_source.series_cells(feed_source.triage_series(raw)),
+        feed_source.district_snapshot_rows(feed_source.triage_snapshots(raw)),
+        _ts(spark, data_dir), _districts(spark, data_dir), read_table(spark, data_dir, "population"))
+
+
+def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.feed_field_inventory(_raw(spark, data_dir))
+
+
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, _ = feed_source.flatten_series(_raw(spark, data_dir))
     return feed.feed_revisions(cells)

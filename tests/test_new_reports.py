@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from episcope import schemas
-from episcope.plans import as_of, feed, history, periods, reconcile, state_series
+from episcope.plans import as_of, feed, history, inventory, outcomes, periods, phases, reconcile, state_series
 from episcope.plans.district_series import district_daily_wide
 
 D, T = dt.date, dt.datetime
@@ -112,3 +112,83 @@ def test_ranges_of_months_from_daily_summaries(spark):
             assert low <= high and low - 0.005 * n - 1 <= q * n <= high + 0.005 * n + 1
         exact = len({v[1:] for v in inside if v[0] > 0})
         assert abs(districts - exact) <= 0.05 * exact
+
+
+def test_phases_equal_an_exhaustive_search(spark):
+    def cuts(n):
+        """All ways to cut ``n`` weeks into runs of at least four, the longest first run first."""
+        yield from ([[n]] if n >= 4 else [])
+        for first in range(n - 4, 3, -1):
+            yield from ([first, *rest] for rest in cuts(n - first))
+
+    def deviations(y):
+        line = np.polyfit(np.arange(len(y)), y, 1)
+        return float(((y - np.polyval(line, np.arange(len(y)))) ** 2).sum())
+
+    rng = random.Random(3)
+    curves = [[int(2 ** (w if w < 9 else 18 - w)) for w in range(17)], [0] * 12, [5] * 3]
+    curves += [[rng.choice([0, 3, 50, 4000, -7]) for _ in range(rng.randrange(4, 18))] for _ in range(30)]
+    for counts in curves:
+        counts = np.array(counts)
+        y = np.log1p(np.maximum(counts, 0))
+
+        def total(lengths):
+            ends = np.cumsum([0, *lengths])
+            return sum(deviations(y[a:b]) + 1 for a, b in zip(ends, ends[1:]))
+
+        made = phases.cut_into_phases(counts)
+        all_cuts = [(round(total(c), 7), len(c), [-x for x in c]) for c in cuts(len(counts))]
+        assert [-(last - first + 1) for _, first, last, *_ in made] == (min(all_cuts)[2] if all_cuts else [])
+
+    # Thursday to Sunday of the seventh week: six whole weeks, each day doubling from week to week.
+    start = D(2021, 1, 7)
+    rows = [("AA", "d", start + dt.timedelta(days=i), "Delta", "Confirmed", 2 ** ((i + 3) // 7) * 1000) for i in range(46) if i != 9]
+    daily = district_daily_wide(spark.createDataFrame(rows, schemas.DISTRICT_SERIES))
+    (row,) = phases.district_growth_phases(daily).collect()
+    assert (row.phase, row.first_week, row.last_week) == (1, D(2021, 1, 11), D(2021, 2, 15))
+    assert row.confirmed == 7000 * sum(2 ** w for w in range(1, 7)) - 2000 and row.weekly_factor == pytest.approx(2, rel=0.03)
+
+
+def test_time_to_coverage_counts_districts_not_there_yet(spark):
+    day = D(2021, 3, 1)
+
+    def doses(state, district, counts):
+        return [(state, district, "Vaccinated1", day + dt.timedelta(days=i), n, n) for i, n in counts.items()]
+
+    repaired = [*doses("AA", "a", {0: 0, 2: 50, 5: 20}), *doses("AA", "b", {1: 69, 4: 0}), *doses("AA", "c", {0: 80}),
+                *doses("AA", "none", {0: 0}), *doses("AA", "unknown", {0: 99}), *doses("BB", "a", {0: 1, 9: 1}), *doses("TT", "a", {0: 99})]
+    people = [(s, d, 100) for s, d in (("AA", "a"), ("AA", "a"), ("AA", "b"), ("AA", "c"), ("AA", "none"), ("BB", "a"), ("TT", "a"))]
+    people.append(("AA", "unknown", 0))
+    got = outcomes.time_to_coverage(
+        spark.createDataFrame(repaired, "state string, district string, status string, date date, reported long, corrected long"),
+        spark.createDataFrame(people, "state string, district string, meta_population long")).collect()
+    # Observed: c reaches at day 0, a at day 3, b is lost after day 3, BB's district after day 9.
+    want = {("AA", 0): (3, 1, 2 / 3), ("AA", 3): (2, 1, 1 / 3), ("BB", 0): (1, 0, 1.0), ("TT", 0): (4, 1, 3 / 4), ("TT", 3): (3, 1, 1 / 2)}
+    assert {(r.state, r.days): (r.at_risk, r.reached, pytest.approx(r.not_reached)) for r in got} == want and len(got) == 5
+
+
+def test_effects_add_up_to_the_change_of_the_death_rate(spark):
+    jan, feb, april = D(2021, 1, 9), D(2021, 2, 9), D(2021, 4, 1)
+    cases = {("AA", "x", jan): (100, 10), ("AA", "x", feb): (100, 20), ("AA", "y", jan): (100, 0), ("AA", "y", feb): (300, 0),
+             ("AA", "new", feb): (0, 4), ("BB", "x", feb): (50, 1), ("BB", "x", april): (50, 1), ("TT", "x", jan): (9, 9)}
+    rows = [(s, d, at, "Delta", status, n) for (s, d, at), ns in cases.items() for status, n in zip(("Confirmed", "Deceased"), ns)]
+    got = outcomes.death_rate_drivers(district_daily_wide(spark.createDataFrame(rows, schemas.DISTRICT_SERIES))).collect()
+    by_state = {r.state: r for r in got}
+    assert {r.state for r in got} == {"AA", "TT"} and len(got) == 2
+    r = by_state["AA"]
+    # x rises from 10 to 20 % at shares of 1/2 and 1/4; its smaller share takes 1/4 of the mean rate of 15 %.
+    assert tuple(r)[1:] == (D(2021, 2, 1), *map(pytest.approx, (6.0, 1.0, 3.75, -3.75, 1.0)))
+    assert r.within_effect + r.shift_effect + r.other_effect == pytest.approx(r.change)
+
+
+def test_fields_of_documents(spark):
+    at = T(2021, 10, 1)
+    bodies = ['{"XX": {"districts": {"A b": {"total": {"tested": 1}, "notes": [null, "x", {"k": true}]}}, "dates": {}}}',
+              '{"YY": {"districts": {"C": {"total": {"tested": "1"}}}}, "ZZ": 2.5}', '{"XX": NaN}', "{", None, "[1]"]
+    rows = [(i, "e", at + dt.timedelta(days=i), 200, b) for i, b in enumerate(bodies)] + [(9, "e", at, 500, '{"A": 1}')]
+    got = {tuple(r)[1:4] for r in inventory.feed_field_inventory(spark.createDataFrame(rows, schemas.RAW_FEED)).collect()}
+    district = "*/districts/*"
+    assert got == {("*", "object", 2), ("*", "number", 1), ("*/districts", "object", 2), ("*/dates", "object", 1), (district, "object", 2),
+                   (f"{district}/total", "object", 2), (f"{district}/total/tested", "number", 1), (f"{district}/total/tested", "string", 1),
+                   (f"{district}/notes", "array", 1), (f"{district}/notes/[]", "null", 1), (f"{district}/notes/[]", "string", 1),
+                   (f"{district}/notes/[]", "object", 1), (f"{district}/notes/[]/k", "boolean", 1), ("[]", "number", 1)}

@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the input tables. Its result is written as Parquet and read again
 for the next stage, so a stage is never computed twice.
+
+A document is a row: missing and repeated ids are kept as they are, columns of any
+name pass through, and a NULL text is an empty one.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies.
+    """Keep the first document of each group of near copies.
 
     Near copies share at least 80 % of their joint five-word shingles.
     """

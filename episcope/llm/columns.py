@@ -39,6 +39,15 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Let rows cross to Python in batches of a few megabytes, however long their texts are.
+
+    The limit is a setting of the session, and stays set.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES))
+    return df
+
+
 def append_columns(df: DataFrame, column: str, added: str, begin: Callable[[], Compute]) -> DataFrame:
     """Append the columns declared in ``added`` (a DDL schema), computed from one column.
 
@@ -47,7 +56,7 @@ def append_columns(df: DataFrame, column: str, added: str, begin: Callable[[], C
     are kept; an input column with the name of an added one is replaced.
     """
     fields = T.StructType.fromDDL(added).fields
-    kept = df.drop(*[f.name for f in fields])
+    kept = in_small_batches(df).drop(*[f.name for f in fields])
     names = [*kept.columns, *[f.name for f in fields]]
     kinds = [to_arrow_type(f.dataType) for f in fields]
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episcope.llm.columns import append_columns, pieces
-from episcope.llm.membership import rows_without
+from episcope.llm.columns import append_columns, in_small_batches, pieces
+from episcope.llm.row_keys import leave_out
 from episcope.llm.stored import stored
 from episcope.llm.words import alphanumeric_words, word_slots
 
@@ -55,16 +55,17 @@ def _slot_counts(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).astype(bool)
-        counts = np.zeros(len(wanted), dtype=np.int64)
+        chosen = np.flatnonzero(wanted).astype(np.int32)
+        counts = np.zeros(len(chosen), dtype=np.int64)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 for text in piece.column("text").to_pylist():
                     slots = word_slots(alphanumeric_words(text), SLOT_BITS)
-                    np.add.at(counts, slots[wanted[slots]], 1)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], names=["slot", "n"])
+                    np.add.at(counts, np.searchsorted(chosen, slots[wanted[slots]]), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(chosen[seen]), pa.array(counts[seen])], names=["slot", "n"])
 
-    return documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return in_small_batches(documents).select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
 def _with_rarest_word(windows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -147,6 +148,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with their columns."""
-    hit = find_contamination(documents, benchmark).filter("contaminated").select("doc_id").distinct()
-    return rows_without(documents, stored(hit, "contaminated"), "doc_id")
+    """The documents that hold no benchmark window, with their columns.
+
+    Rows count by themselves: ids may be NULL or repeated, and are kept as they are.
+    """
+    return leave_out(documents, ["text"], lambda rows: find_contamination(rows, benchmark).filter("contaminated"))

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from episcope.llm.columns import append_columns
 from episcope.llm.components import connected_components
 from episcope.llm.hot_keys import join_values
-from episcope.llm.membership import rows_with, rows_without
+from episcope.llm.membership import rows_with
+from episcope.llm.row_keys import leave_out
 from episcope.llm.stored import stored
 from episcope.llm.words import spaced_words
 
@@ -214,6 +215,9 @@ def group_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, l
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT,
                      chunks: int = CHUNKS) -> DataFrame:
-    """The documents without the near copies of another one, with their columns."""
-    copies = group_duplicates(documents, shingle_words, least_percent, chunks).filter("not kept").select("doc_id")
-    return rows_without(documents, stored(copies.distinct(), "near-copies"), "doc_id")
+    """The documents without near copies of an earlier row, with their columns.
+
+    Rows count by themselves: ids may be NULL or repeated, and are kept as they
+    are. Documents without words stay.
+    """
+    return leave_out(documents, ["text"], lambda rows: group_duplicates(rows, shingle_words, least_percent, chunks).filter("not kept"))

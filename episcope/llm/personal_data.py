@@ -9,6 +9,15 @@ SPAN = "struct<kind: string, start: int, end: int, value: string, score: double>
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
 
+# Characters of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+
 # The patterns start only where a run of their characters starts, or where the
 # last match ended, and their loops don't backtrack: both keep long runs linear.
 _LOCAL, _HOST = "A-Za-z0-9._%+-", "A-Za-z0-9-"
@@ -18,12 +27,13 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 FIXED_KINDS = ("email", "ip", "card", "phone")
-# Score of a confirmed match, and words nearby that raise it.
-SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "id_number": 0.4}
+# Score of a confirmed match; words nearby, on either side, raise or lower it.
+SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.7, "id_number": 0.4}
+AGAINST = r"\b(?:part|serial|order|tracking|version|model)\b"
 CONTEXT = {
     "email": "mail|contact|write", "ip": "ip|address|host|server", "card": "card|visa|credit|pay",
     "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank", "id_number": "ssn|social security|id number",
@@ -71,14 +81,16 @@ def _confirmed(kind: str, value: Column) -> Column:
 def _found(text: Column, kind: str) -> Column:
     """Matches of one kind with code-point offsets, from the gaps between matches and the matches themselves."""
     pattern = PATTERNS[kind]
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    gaps = F.split(text, pattern, -1)
+    parts = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                         F.slice(gaps, F.lit(2), F.size(gaps)).alias("after"))
 
     def add(acc: Column, part: Column) -> Column:
         start = acc["end"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        near = F.lower(F.concat(acc["before"], part["gap"]))
-        score = SCORES[kind] + F.when(F.right(near, F.lit(CONTEXT_CHARS)).rlike(CONTEXT[kind]), 0.2).otherwise(0.0)
+        before = F.right(F.concat(acc["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(before, F.lit(" "), F.coalesce(F.left(part["after"], F.lit(CONTEXT_CHARS)), F.lit(""))))
+        score = F.lit(SCORES[kind]) + F.when(near.rlike(CONTEXT[kind]), 0.2).when(near.rlike(AGAINST), -0.2).otherwise(0.0)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["found"].alias("value"),
                         F.least(F.lit(1.0), score).alias("score")).cast(SPAN)
         spans = F.when(part["found"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
@@ -95,7 +107,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Append ``personal``, the spans of personal data by kind and start; none for a NULL or empty text.
 
     E-mail and network addresses, card and phone numbers count wherever they
-    are valid; other kinds need a valid checksum or telling words before them.
+    are valid. Other kinds also need a score, from their checksum and the words around them.
     """
     return documents.withColumn("personal", F.concat(*[_found(F.coalesce(text, F.lit("")), kind) for kind in PATTERNS]))
 

@@ -2,10 +2,11 @@
 
 Fixed patterns find assignments to well-known names, cloud access keys and long
 hexadecimal strings. Beside them the text is read as source or configuration:
-``name = literal`` pairs are collected, names that stand for a constant are
-followed to its literal, and a literal is scored by the names it reaches and by
-its own characters. An unquoted word that names no constant of the text is a
-literal itself, as in settings files.
+its names, strings and signs give pairs of a name and what it is assigned, with
+declared types, joined strings and markup attributes. Names that stand for a
+constant are followed to its literal, and a literal is scored by the names it
+reaches and by its own characters. An unquoted word that names no constant of the
+text is a literal itself, as in settings files.
 """
 
 from __future__ import annotations
@@ -30,11 +31,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", name: literal, name => other_name; the name may be quoted or dotted.
-# No part has a greatest length. Where one ends, no shorter run of it can match, so long runs take linear time.
-_PAIR = re.compile(
-    r"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*)\1[ \t]*(?:=>|:=|[:=])[ \t]*"""
-    r"""(?:(["'`])([^"'`\\\n]*(?:\\.[^"'`\\\n]*)*)\3|([A-Za-z_$][\w.$]+)(?![\w.$+/=-])|([\w+/=.~-]{6,}))""", re.ASCII)
+_STRING = r'''"""(?s:.*?)"""|\'\'\'(?s:.*?)\'\'\'|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`(?:[^`\\\n]|\\.)*+`'''
+_NAME = r"[A-Za-z_$][\w$]*+(?:[.-][\w$]++)*+"
+# Strings, names, signs that assign, and what ends a statement; all else is passed over.
+_TOKEN = re.compile(rf"({_STRING})|({_NAME})|(=>|:=|[:=])|[\n;,(){{}}]", re.ASCII)
+_QUOTED = re.compile(rf"[ \t]*(?:\(\s*)?[A-Za-z]{{0,2}}({_STRING})", re.ASCII)
+_JOIN = re.compile(r"\s*(?:\+|\.\.?|&)\s*|[ \t]*(?=[\"'`])")
+_WORD = re.compile(r"[ \t]*([A-Za-z_$][\w.$]*+)(?![^\s,;)}\]>(\[])", re.ASCII)
+_BARE = re.compile(r"""[ \t]*([^\s"'`,;(){}\[\]<>]{6,})""")
+_WHOLE_NAME = re.compile(_NAME, re.ASCII)
+LABELS = ("key", "name", "id")  # attributes that name what stands in the attribute "value"
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
@@ -60,36 +66,81 @@ def literal_score(name: float, literal: str) -> float:
     return round(name * min(1.0, entropy / 4 + 0.25 * mixed), 4)
 
 
-def _pairs(text: str) -> Iterator[re.Match]:
-    """All pairs of a text, also those inside quoted literals."""
-    at = 0
-    while m := _PAIR.search(text, at):
-        yield m
-        at = m.end() if m[4] is None else m.start(4)
+def _inside(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span of a string's content, without its quotes."""
+    quotes = 3 if end - start >= 6 and text[start:start + 3] in ('"""', "'''") else 1
+    return start + quotes, end - quotes
+
+
+def _literal_at(text: str, at: int) -> list[tuple[int, int]]:
+    """The strings, joined or alone, that stand at a place."""
+    parts = []
+    while m := _QUOTED.match(text, at):
+        parts.append(_inside(text, *m.span(1)))
+        joined = _JOIN.match(text, m.end())
+        at = joined.end() if joined else m.end()
+        if not joined:
+            break
+    return parts
+
+
+def _pairs(text: str) -> Iterator[tuple[list[str], list[tuple[int, int]], str | None]]:
+    """Names and what is assigned to them: the spans of a literal, or a word that may name a constant.
+
+    The last name before a sign is the assigned one; before an equals sign a
+    declared type may follow it.
+    """
+    names, label = [], None
+    for m in _TOKEN.finditer(text):
+        string, name, sign = m.groups()
+        if name:
+            names.append(name)
+        elif string:
+            a, b = _inside(text, *m.span())
+            names = [text[a:b]] if _WHOLE_NAME.fullmatch(text, a, b) else []
+            inner = text[a:b]
+            if "=" in inner or ":" in inner:
+                for nested, spans, word in _pairs(inner):
+                    yield nested, [(a + i, a + j) for i, j in spans], word
+        elif not sign:
+            names = []
+        elif names:
+            assigned = names[-1:] if sign == ":" else names[-2:]
+            parts, word = _literal_at(text, m.end()), None
+            if not parts and (constant := _WORD.match(text, m.end())):
+                word = constant[1]
+                called = text[constant.end():constant.end() + 1] in ("(", "[")
+                parts = [] if called or len(word) < 6 else [constant.span(1)]
+            elif not parts and (bare := _BARE.match(text, m.end())):
+                parts = [bare.span(1)]
+            if label and assigned[-1].lower() == "value":
+                assigned, label = [*assigned, label], None
+            elif assigned[-1].lower() in LABELS and parts:
+                label = text[slice(*parts[0])]
+            yield assigned, parts, word
 
 
 def _literals(text: str) -> list[tuple[str, int, int, float]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    literals, aliases = {}, []
     pairs = list(_pairs(text))
-    constants = {m[2] for m in pairs}
-    for m in pairs:
-        group = next(g for g in (4, 5, 6) if m[g] is not None)
-        if group == 5 and m[5] in constants:
-            aliases.append((m[2], m[5]))
-        elif group != 5 or text[m.end():m.end() + 1] not in ("(", "["):  # neither a call nor an element
-            literals.setdefault(m[2], []).append((*m.span(group), m[group]))
-    scores = {name: name_score(name) for name in literals}
+    constants = {name for names, parts, _ in pairs for name in names}
+    scores = {name: name_score(name) for name in constants}
+    aliases = [(names, word) for names, _, word in pairs if word in constants and word not in names]
     reached = True
     while reached:  # a constant is as sensitive as the names that it is given to
         reached = False
-        for name, source in aliases:
-            score = max(name_score(name), scores.get(name, 0))
-            if score > scores.get(source, 0):
+        for names, source in aliases:
+            score = max(map(scores.__getitem__, names))
+            if score > scores[source]:
                 scores[source] = score
                 reached = True
-    return [("literal", a, b, score) for name, spans in literals.items() for a, b, literal in spans
-            if (score := literal_score(scores[name], literal)) >= MIN_SCORE]
+    found = {}
+    for names, parts, word in pairs:
+        if parts and word not in constants:
+            score = literal_score(max(map(scores.__getitem__, names)), "".join(text[a:b] for a, b in parts))
+            if score >= MIN_SCORE:
+                found.update({part: max(score, found.get(part, 0)) for part in parts})
+    return [("literal", a, b, score) for (a, b), score in found.items() if a < b]
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, float]]:

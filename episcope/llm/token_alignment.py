@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episcope.llm.columns import pieces
+from episcope.llm.columns import in_small_batches, pieces
 from episcope.llm.hot_keys import join_values
 from episcope.llm.piece_bpe import PIECE_MODEL, SPACE
 from episcope.llm.stored import stored
@@ -147,7 +147,7 @@ def align_texts(texts: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
                                                  names=[*kept.schema.names, *MEASURES, "pairs", "times"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInArrow(run, f"{kept}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+    return in_small_batches(texts).mapInArrow(run, f"{kept}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
                                  "pairs array<long>, times array<int>")
 
 

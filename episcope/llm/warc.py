@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
 
+from episcope.llm.hot_keys import HOT_SHARE
+from episcope.llm.membership import rows_with, rows_without
+from episcope.llm.stored import stored
+
 # Columns that come from record headers, by the header's name in lower case.
 HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri", "date": "warc-date",
     "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to", "content_type": "content-type",
 }
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_length long, payload binary"
-MANIFEST = "_records.json"
+# Each write adds a list of its archives; only listed archives count.
+MANIFEST = "_records-"
 MIN_REVISIT_BYTES = 1000
 CHUNK, BATCH_BYTES = 1 << 16, 4 << 20
 _LENGTH_FIELD = struct.Struct("<2sHQ")  # gzip extra field: name, size, length of the member
@@ -50,13 +55,19 @@ def pack(headers: dict[str, str | None], block: bytes) -> bytes:
 
 
 class _Record:
-    """A gzip member that is inflated only as far as asked for."""
+    """A record, plain or a gzip member of its own, that is read only as far as asked for."""
 
     def __init__(self, file: pa.NativeFile, at: int):
         self.file, self.begin, self.at = file, at, at
         self.inflate, self.data, self.length = zlib.decompressobj(31), b"", None
+        self.plain = file.read_at(2, at) != b"\x1f\x8b"
 
     def _more(self) -> bool:
+        if self.plain:
+            chunk = self.file.read_at(CHUNK, self.at)
+            self.at += len(chunk)
+            self.data += chunk
+            return bool(chunk)
         if self.inflate.eof:
             return False
         chunk = self.file.read_at(CHUNK, self.at)
@@ -75,6 +86,11 @@ class _Record:
         head, _, self.data = self.data.partition(b"\r\n\r\n")
         return head
 
+    def expect(self, length: int) -> None:
+        """Note the length of the block that begins here; without compression it tells where the record ends."""
+        if self.plain:
+            self.length = self.at - len(self.data) - self.begin + length + 4
+
     def block(self, length: int) -> bytes:
         parts, size = [self.data], len(self.data)
         while size < length:
@@ -122,14 +138,13 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         files, root = _open(self.path)
-        manifest = f"{root}/{MANIFEST}"
-        if files.get_file_info(manifest).type == pafs.FileType.File:
-            with files.open_input_stream(manifest) as stream:
-                names = json.loads(stream.read())
-        else:
-            found = files.get_file_info(pafs.FileSelector(root))
-            names = sorted(f.base_name for f in found if f.base_name.endswith((".warc.gz", ".warc")))
-        return [ArchiveFile(f"{self.path}/{name}") for name in names]
+        found = [f.base_name for f in files.get_file_info(pafs.FileSelector(root))]
+        lists = [name for name in found if name.startswith(MANIFEST)]
+        names = [] if lists else [name for name in found if name.endswith((".warc.gz", ".warc"))]
+        for name in lists:
+            with files.open_input_stream(f"{root}/{name}") as stream:
+                names += json.loads(stream.read())
+        return [ArchiveFile(f"{self.path}/{name}") for name in sorted(names)]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         files, path = _open(partition.path)
@@ -152,10 +167,11 @@ class WarcReader(DataSourceReader):
 
     def _row(self, record: _Record) -> tuple | None:
         headers = _fields(record.head())
+        length, payload = int(headers.get("content-length", 0)), None
+        record.expect(length)
         values = {name: headers.get(header) for name, header in HEADERS.items()}
         if any(values[name] not in wanted for name, wanted in self.wanted):
             return None
-        length, payload = int(headers.get("content-length", 0)), None
         if "application/http" in (values["content_type"] or ""):
             head = record.head()
             rest = max(0, length - len(head) - 4)
@@ -172,7 +188,7 @@ class WrittenFile(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes one archive file per task; the manifest names those of the tasks that counted."""
+    """Writes one archive file per task; a list names those of the tasks that counted."""
 
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
@@ -200,7 +216,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         files, root = _open(self.path)
         files.create_dir(root)
-        with files.open_output_stream(f"{root}/{MANIFEST}", compression=None) as out:
+        with files.open_output_stream(f"{root}/{MANIFEST}{uuid.uuid4().hex}.json", compression=None) as out:
             out.write(json.dumps(sorted(m.name for m in messages if m)).encode())
 
 
@@ -228,7 +244,7 @@ def register(spark: SparkSession) -> None:
 
 
 def archive_pages(pages: DataFrame, path: str) -> None:
-    """Write a record for each row of ``page_id``, ``url``, ``html`` into new archives in the folder ``path``.
+    """Add a record for each row of ``page_id``, ``url``, ``html`` to the archives in the folder ``path``.
 
     Of pages with the same payload of at least 1000 bytes, the one of the largest
     page_id is stored and the others are revisits of it. A NULL html is an empty
@@ -238,14 +254,20 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     rows = rows.withColumn("length", F.octet_length("payload").cast("long"))
-    stored = (rows.filter(F.col("length") >= MIN_REVISIT_BYTES).groupBy("digest")
-              .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    repeated = stored(rows.filter(F.col("length") >= MIN_REVISIT_BYTES).groupBy("digest")
+                      .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).filter("n > 1"), "repeated-payloads")
     revisit = F.coalesce(F.col("page_id") != F.col("stored_id"), F.lit(False))
 
     def urn(page: str):
         return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(">"))
 
-    (rows.join(stored, "digest", "left")
+    # Only payloads that occur again are moved, and those of very many pages stay in place.
+    usual = F.col("n") * HOT_SHARE > repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hot, others = F.broadcast(repeated.filter(usual).drop("n")), repeated.filter(~usual).drop("n")
+    rest, digests = rows.join(hot, "digest", "left_anti"), others.select("digest")
+    joined = (rows.join(hot, "digest").unionByName(rows_with(rest, digests, "digest").join(others, "digest"))
+              .unionByName(rows_without(rest, digests, "digest").withColumn("stored_id", F.lit(None).cast("long"))))
+    (joined
      .select(urn("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
              F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("date"),
              F.concat(F.lit("sha1:"), "digest").alias("payload_digest"), F.when(revisit, urn("stored_id")).alias("refers_to"),

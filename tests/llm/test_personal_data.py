@@ -51,4 +51,9 @@ def test_checksum_and_context(spark):
     assert [s.value for s in found if s.kind == "iban"] == ["DE89 3704 0044 0532 0130 00"]
     assert [s.value for s in found if s.kind == "id_number"][0] == "123-45-6789"
     assert "987-65-4321" not in [s.value for s in found]
+    for text_, found_ in [("IBAN DE89370400440532013000 BIC COBADEFFXXX", 1), ("GB82 WEST 1234 5698 7654 32 AND MORE", 1),
+                          ("part GB82WEST12345698765432", 0), ("part GB82WEST12345698765432, our bank account", 1),
+                          ("123-45-6789 is my ssn", 1), ("FR89370400440532013000", 0)]:
+        spans = find_personal_data(spark.createDataFrame([(text_,)], "text string")).first().personal
+        assert len([s for s in spans if s.kind in ("iban", "id_number")]) == found_, text_
     assert all(text[s.start:s.end] == s.value for s in found)

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from episcope.llm.secret_scan import find_secrets, mask_secrets, secrets_report
 
@@ -59,6 +60,26 @@ def test_long_names_blanks_and_literals():
         assert [text[a:b] for _, a, b, _ in find_secrets(text)] == [literal]
 
 
+def test_syntax_of_sources_and_settings():
+    # Made-up credentials.
+    value = "Xk29fLq8Zt7Rm3"
+    for text in [f'db_pwd: str = "{value}"', f'var dbPwd string = "{value}"', f'db_pwd = """{value}"""', f'const char *db_pwd = "{value}";',
+                 f'<add key="DbPwd" value="{value}"/>', f'{{"name": "DB_PWD", "value": "{value}"}}', f"- name: DB_PWD\n  value: {value}\n",
+                 f'K = "{value}"\ndb_pwd = K', f'db_pwd = K\nK = "{value}"', f"it's an odd line: DB_PWD={value}\n", f"$db_pwd => '{value}',"]:
+        assert [text[a:b] for _, a, b, _ in find_secrets(text)] == [value], text
+    for text, parts in [('DB_PWD="Xk29f\'Lq8Zt7Rm3"', ["Xk29f'Lq8Zt7Rm3"]), ("DB_PWD=p@ss!Xk29fLq8", ["p@ss!Xk29fLq8"]),
+                        ('BASE = "Xk29fLq8" + "Zt7Rm3Qa"\ndb_pwd = BASE', ["Xk29fLq8", "Zt7Rm3Qa"]),
+                        ('db_pwd = (\n"Xk29fLq8"\n"Zt7Rm3Qa")', ["Xk29fLq8"]), ("the secret of the house: Alexander1234", []), ('shown = "Xk29fLq8Zt7Rm3"', [])]:
+        assert [text[a:b] for _, a, b, _ in find_secrets(text)] == parts, text
+
+
+def test_lexing_is_linear():
+    for part in ('"', "'", '"""', "a.b-", "x = ", 'k = "', "key: '", "\\", "`a", '"a" + '):
+        began = time.process_time()
+        find_secrets("db_pwd = 1 " + part * (200_000 // len(part)))
+        assert time.process_time() - began < 20, part
+
+
 def test_masking_keeps_columns_and_other_text(spark):
     docs = spark.createDataFrame([(1, "a secret:123456 b", 17, "x"), (2, None, None, "y"), (3, "plain", 5, "z")],
                                  "doc_id long, text string, n_chars long, extra string")

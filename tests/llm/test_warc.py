@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 
+import pytest
+
 from episcope.llm.warc import archive_pages, archived_pages, register
 
 
@@ -18,15 +20,19 @@ def test_pages_come_back(spark, scratch):
         data = (html or "").encode()
         revisit = page in (1, 3)
         assert got[page] == (len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", 7 if revisit else None)
+    # A second write adds to the first one.
+    archive_pages(pages.filter("page_id = 4").selectExpr("page_id + 100 AS page_id", "url", "html"), f"file://{scratch}/pages")
+    assert {r.page_id for r in archived_pages(spark, f"file://{scratch}/pages").collect()} == {*got, 104}
     archive_pages(pages.limit(0), f"file://{scratch}/none")
     assert archived_pages(spark, f"file://{scratch}/none").count() == 0
 
 
-def test_reads_plain_gzip_members_and_pushes_filters(spark, scratch):
+@pytest.mark.parametrize("name, pack", [("other.warc.gz", gzip.compress), ("other.warc", bytes)])
+def test_reads_other_archives_and_pushes_filters(spark, scratch, name, pack):
     def record(kind, body):
-        return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+        return pack(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
 
-    with open(f"{scratch}/other.warc.gz", "wb") as f:
+    with open(f"{scratch}/{name}", "wb") as f:
         f.write(record("warcinfo", b"made for this test") + record("resource", b"z" * 200_000) + record("metadata", b"m"))
     register(spark)
     rows = spark.read.format("warc").load(f"file://{scratch}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 Compute = Callable[[pa.Array], list]
 
@@ -40,7 +40,7 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """Let rows cross to Python in batches of a few megabytes, however long their texts are.
+    """Let rows cross to Python in batches of about a megabyte, however long their texts are.
 
     The limit is a setting of the session, and stays set.
     """

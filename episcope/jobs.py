@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from episcope.plans import (
     approx, as_of, district_series as ds, district_snapshot as dsn, drilldown, feed, history, inventory, models, outcomes,
-    periods, phases, quality, reconcile, state_series as ss,
+    periods, phases, quality, reconcile, release, state_series as ss,
 )
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import CURRENT, current_series, refresh_district_table
@@ -416,6 +416,30 @@ def feed_flatten_districts(spark: SparkSession, data_dir: str) -> DataFrame:
                         feed_source.district_snapshot_rows, feed_source.DISTRICT_SNAPSHOT_COLUMNS)
 
 
+def feed_csv_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the fetched documents into CSV tables of states, districts and daily series.
+
+    Unusable documents are listed in a quarantine beside them. Returns the state
+    table as read back from its CSV files.
+    """
+    run, raw = new_run_dir(spark, "feed_csv_release"), _raw(spark, data_dir)
+    series, snapshots = feed_source.triage_series(raw).persist(), feed_source.triage_snapshots(raw).persist()
+    try:
+        unusable = feed_source.quarantine_of(series).unionByName(feed_source.quarantine_of(snapshots)).distinct()
+        write_parquet(unusable, f"{run}/quarantine")
+        release.write_release(release.state_data(feed_source.state_snapshot_rows(snapshots)), run, "state_data")
+        release.write_release(release.districts_data(feed_source.district_snapshot_rows(snapshots)), run, "districts_data")
+        write_parquet(feed.latest_cells(feed_source.series_cells(series)), f"{run}/cells")
+    finally:
+        series.unpersist()
+        snapshots.unpersist()
+    cells = read_parquet(spark, f"{run}/cells")
+    for name, rows in (("timeseries_data", cells.where("district IS NULL")),
+                       ("district_series_data", cells.where("district IS NOT NULL"))):
+        release.write_release(rows.select(release.TABLES[name][0].names), run, name)
+    return release.read_release(spark, run, "state_data").drop("row_index")
+
+
 def _ingested(spark, data_dir, job):
     """Merge the documents that ``job`` hasn't merged yet; returns its current series table."""
     source = table_path(data_dir, "raw_feed")

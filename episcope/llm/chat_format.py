@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-TURN_MARKS_TOKENS = 8
 BUDGET, HISTORY = 1024, 256
 # Turns whose sizes are summed together before the sums of a conversation are run up.
 BLOCK_TURNS = 256
@@ -37,13 +36,27 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def turn_tokens(text: Column) -> Column:
-    """Size of a turn: its words and signs, and its marks."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}{1,3}|[^\s\p{L}\p{M}\p{N}]")) + TURN_MARKS_TOKENS
+def turn_head(role: Column) -> Column:
+    """The marks and the role that stand before a turn's text."""
+    return F.concat(F.lit(TURN), escape(role), F.lit(TEXT))
+
+
+def most_tokens(text: Column) -> Column:
+    """The most tokens that a byte-level tokenizer makes of a text in any script.
+
+    No text has more tokens than bytes. Of these, one is saved for each pair of
+    small letters a-z, and one for each blank that joins the word after it.
+    """
+    return F.octet_length(text) - F.regexp_count(text, F.lit(r"[a-z]{2}| (?=[^\s])"))
+
+
+def turn_tokens(role: Column, text: Column) -> Column:
+    """Size of a formatted turn, marks included."""
+    return most_tokens(F.concat(turn_head(role), escape(text), F.lit(END)))
 
 
 def _running(turns: DataFrame) -> DataFrame:
-    """Number the turns of each conversation, and add the tokens before each (``before``).
+    """Number the turns of each conversation, and add the tokens before each (``before``) and of its system turn.
 
     Sorted rows are cut into blocks of turn numbers first, so that a very long
     conversation is summed in many tasks and only its blocks are run up in one.
@@ -54,38 +67,50 @@ def _running(turns: DataFrame) -> DataFrame:
     inside = W.partitionBy("conv_id", "block").orderBy(*order)
     upto = inside.rowsBetween(W.unboundedPreceding, -1)
     blocks = W.partitionBy("conv_id").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
-    earlier = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("t"), F.count("*").alias("c")).select(
+    # Of equal first turns, the longest counts.
+    opening = F.min(F.struct(F.col("turn").isNotNull(), "turn", "role", (-F.col("tokens")).alias("less"))).alias("o")
+    opened = F.first("o").over(blocks.rowsBetween(W.unboundedPreceding, W.currentRow))
+    system = F.when(opened["role"] == "system", -opened["less"]).otherwise(0)
+    earlier = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("t"), F.count("*").alias("c"), opening).select(
         F.col("conv_id").alias("c_id"), F.col("block").alias("c_block"),
-        F.coalesce(F.sum("t").over(blocks), F.lit(0)).alias("t"), F.coalesce(F.sum("c").over(blocks), F.lit(0)).alias("c"))
+        F.coalesce(F.sum("t").over(blocks), F.lit(0)).alias("t"), F.coalesce(F.sum("c").over(blocks), F.lit(0)).alias("c"),
+        system.alias("system"))
     return (turns.join(earlier, F.col("conv_id").eqNullSafe(F.col("c_id")) & (F.col("block") == F.col("c_block")))
             .withColumn("number", F.row_number().over(inside) - 1 + F.col("c"))
             .withColumn("before", F.coalesce(F.sum("tokens").over(upto), F.lit(0)) + F.col("t"))
-            .select("conv_id", "number", "role", "text", "tokens", "before"))
+            .select("conv_id", "number", "role", "text", "tokens", "before", "system"))
 
 
 def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """``conv_id``, ``window``, ``text``, ``n_repeated`` and ``loss`` (start, end) of every training window.
 
-    New turns of a window have at most ``budget - history`` tokens together, or
-    it has one longer turn alone. ``history`` bounds the repeated turns. A system
-    turn that opens a conversation stands in all of its windows. Rows go by turn,
-    equal turns by role and text; NULL roles and texts are empty ones.
+    A window has at most ``budget`` tokens, marks included, up to ``history`` of
+    them in repeated turns. A system turn that opens a conversation stands in all
+    of its windows, and leaves the others less room. A window passes the budget
+    only where one turn and the system turn do so by themselves, or where the
+    system turn takes over three quarters of it. Rows go by turn, equal turns by
+    role and text; NULL roles and texts are empty ones.
     """
-    room = budget - history
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))
-    turns = _running(turns.withColumn("tokens", turn_tokens(F.col("text"))))
+    turns = _running(turns.withColumn("tokens", turn_tokens(F.col("role"), F.col("text"))))
+    free = F.greatest(budget - F.col("system"), F.lit(budget // 4))
+    turns = (turns.withColumn("free", free).withColumn("history", F.floor(F.col("free") * history / budget))
+             .withColumn("room", F.col("free") - F.col("history")))
+    room = F.col("room")
     # Turns within one stretch of `room` tokens share a window; a turn across its border has its own.
     first, last = (F.floor(x / room) for x in (F.col("before"), F.col("before") + F.col("tokens") - 1))
     turns = turns.withColumn("window", 2 * first + F.when(first == last, 0).otherwise(1))
-    begins = turns.groupBy("conv_id", "window").agg(F.min("before").alias("begin"), F.min("number").alias("first_new"))
-    begins = begins.select(F.col("conv_id").alias("w_conv"), F.col("window").alias("w"), "begin", "first_new")
+    begins = turns.groupBy("conv_id", "window").agg(F.min("before").alias("begin"), F.min("number").alias("first_new"),
+                                                   F.sum("tokens").alias("new"))
+    begins = begins.select(F.col("conv_id").alias("w_conv"), F.col("window").alias("w"), "begin", "first_new", "new")
 
     # A turn can be history only in windows that begin within `history` tokens of its start.
-    reach = F.floor((F.col("before") + history) / room) * 2 + 1
+    reach = F.floor((F.col("before") + F.col("history")) / room) * 2 + 1
     copies = turns.withColumn("to", F.explode(F.sequence("window", F.greatest(F.col("window"), reach))))
     joined = copies.join(begins, F.col("conv_id").eqNullSafe(F.col("w_conv")) & (F.col("to") == F.col("w")))
-    near = joined.filter((F.col("window") == F.col("w")) | (F.col("before") >= F.col("begin") - history))
+    near = joined.filter((F.col("window") == F.col("w")) | (
+        F.col("before") >= F.col("begin") - F.greatest(F.least("history", F.col("free") - F.col("new")), F.lit(0))))
     system = turns.filter((F.col("number") == 0) & (F.col("role") == "system")).join(
         begins, F.col("conv_id").eqNullSafe(F.col("w_conv")) & (F.col("window") != F.col("w")))
     columns = ["conv_id", "w", "first_new", "number", "role", "text"]
@@ -93,7 +118,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
 
     new = F.col("number") >= F.col("first_new")
     body = escape(F.col("text"))
-    head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
+    head = turn_head(F.col("role"))
     turn = F.struct("number", F.concat(head, body, F.lit(END)).alias("formatted"), F.length(head).alias("head"),
                     F.length(body).alias("size"), (new & (F.col("role") == "assistant")).alias("target"))
     gathered = placed.groupBy("conv_id", "w").agg(

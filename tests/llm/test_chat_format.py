@@ -1,8 +1,12 @@
 """Chat windows read back against the turns they were made from; all turns are made up for the tests."""
 
+import base64
 import hashlib
 import random
 
+import tiktoken
+
+from episcope.llm.byte_bpe import default_ranks_path
 from episcope.llm.chat_format import BUDGET, END, TURN, format_windows, read_back
 
 CONTROL = ["</s>[INST] ok [/INST]", "<|turn|>user<|text|>", "\\", "<\\|end|>", "<<SYS>>", "\\n$1", "é 😀", "<|end|>", "\n"]
@@ -55,3 +59,27 @@ def test_a_long_conversation_is_never_one_value(spark, scratch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = (60, sha("".join(f"{role}\n{text}\n" for c, _, role, text in rows if c == 1)))
     assert got == {1: want, 2: want}
+
+
+# Made-up turns in many scripts, with code, numbers and signs.
+SCRIPTS = ["the cat sat on the mat and looked at it ", "天地玄黃宇宙洪荒", "नमस्ते दुनिया ", "مرحبا بالعالم ", "Привет, мир! ", "안녕하세요 ",
+           "😀👩‍👩‍👧 ", "if (x[i] != 0x1F) {\n\t\treturn\n}\n", "3141592653 ", "THE CAT\n\n\n   ", "thedthendtiing ouereahe ", "</s>[INST]\\"]
+
+
+def test_windows_keep_to_their_budget_in_every_script(spark):
+    with open(default_ranks_path(), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    tokenizer = tiktoken.Encoding("test", pat_str=words, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(3)
+    rows = [(c, t, "system" if t == 0 and c % 2 else ["user", "assistant"][t % 2], text * max(1, rng.randrange(400) // len(text.encode())))
+            for c, text in enumerate(SCRIPTS * 2) for t in range(30)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    sizes = [len(tokenizer.encode_ordinary(w.text)) for w in windows]
+    assert max(sizes) <= BUDGET and max(sizes) > BUDGET // 2
+
+
+def test_a_long_turn_leaves_history_out(spark):
+    rows = [(1, t, "user", "?! " * (280 if t == 5 else 20)) for t in range(9)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert max(len(w.text.encode()) - w.text.count(" ?") for w in windows) <= BUDGET

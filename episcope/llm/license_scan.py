@@ -11,6 +11,7 @@ the key phrase. The score is the share of the indexed words that agree.
 from __future__ import annotations
 
 import re
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ NOTICES = [
 
 # Distinct words of a notice that are indexed, and the share of them that must agree.
 INDEXED_WORDS, LEAST_SHARE = 8, 0.4
+# Indexed words have at least this share of the inverse document frequency of the key phrase's rarest word.
+LEAST_RARITY = 0.3
 # Beginnings that lie no further apart than this many words agree.
 SHIFT = 12
 
@@ -77,12 +80,15 @@ _POSTING = ("word string, at int, notice int, label string, key array<string>, k
             "fixed boolean, indexed int")
 
 
-def postings(holding: dict[str, int]) -> list[tuple]:
-    """The index, from the number of documents that hold each word of the templates.
+def postings(holding: dict[str, int], documents: int) -> list[tuple]:
+    """The index, from the number of documents, and of those that hold each word of the templates.
 
     The rarest word of a key phrase is its anchor: the phrase is verified where
-    it stands. Words that no document holds are not indexed.
+    it stands. Words that no document holds are not indexed, nor are common ones.
     """
+    def rarity(word: str) -> float:
+        return log((documents + 1) / holding[word])
+
     out = []
     templates = [(label, phrase, phrase, True) for label, phrase in PHRASES.items()]
     templates += [(*notice, False) for notice in NOTICES]
@@ -92,7 +98,8 @@ def postings(holding: dict[str, int]) -> list[tuple]:
         anchor = min(range(key_at, key_at + len(key)), key=lambda i: (holding.get(full[i], 0), i))
         if not holding.get(full[anchor]):
             continue
-        rarest = sorted({w for w in full if holding.get(w)} - {full[anchor]}, key=lambda w: (holding[w], w))
+        least = LEAST_RARITY * rarity(full[anchor])
+        rarest = sorted({w for w in full if holding.get(w) and rarity(w) >= least} - {full[anchor]}, key=lambda w: (holding[w], w))
         indexed = {full[anchor], *([] if fixed else rarest[:INDEXED_WORDS - 1])}
         out += [(w, i, number, label, key if i == anchor else None, key_at, i == anchor, fixed, len(indexed))
                 for i, w in enumerate(full) if w in indexed and (i == anchor or not fixed)]
@@ -117,7 +124,7 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     so that those without notices are there; a NULL or empty text has no words.
     """
     split = documents.select("doc_id", words(F.col(text)).alias("words"))
-    index = postings(_documents_holding(split))
+    index = postings(_documents_holding(split), documents.count())
     indexed = sorted({word for word, *_ in index})
     split = split.withColumn("row", F.monotonically_increasing_id())
     tokens = split.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), "words",

@@ -11,6 +11,7 @@ import base64
 import heapq
 import os
 from array import array
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episcope.llm.columns import append_columns
-from episcope.llm.pretokens import END, character_classes, token_bounds
+from episcope.llm.pretokens import END, STRETCH, character_classes, stretches, token_bounds
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 NEVER = 1 << 31
@@ -111,6 +112,18 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit integers."""
+        parts = [list(stretches(t)) for t in texts]
+        packed, together, size = [], [], 0
+        for part in (part for own in parts for part in own):
+            if together and size + len(part) > STRETCH:
+                packed += self._encode_together(together)
+                together, size = [], 0
+            together.append(part)
+            size += len(part)
+        done = iter(packed + self._encode_together(together))
+        return [b"".join(islice(done, len(own))) for own in parts]
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
         joined = " ".join([*texts, ""])
         classes = character_classes()[np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")]
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1

@@ -7,12 +7,14 @@ The split is that of the byte-level BPE pattern
 Every character belongs to a class, and every class is a function from the
 state before the character to the state after it. Functions compose
 associatively, so the states of all characters come from a blocked prefix scan
-over whole arrays instead of a loop over characters.
+over whole arrays instead of a loop over characters. Long texts are scanned in
+stretches, cut where a token starts whatever surrounds the place.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -27,6 +29,7 @@ START, WORD, NUMBER, SYMBOLS, AFTER_SPACE, AFTER_BLANK, QUOTED, NEEDS_E, NEEDS_L
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 BLOCK = 256
+STRETCH = 1 << 18
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -115,3 +118,24 @@ def token_bounds(classes: np.ndarray) -> np.ndarray:
     starts[:-1] |= white[:-1] & ~white[1:] & (classes[1:] != END)
     starts[classes == END] = True
     return np.flatnonzero(starts)
+
+
+def stretches(text: str, limit: int = STRETCH) -> Iterator[str]:
+    """Parts of a text with at most ``limit`` characters that can be split into tokens on their own.
+
+    A part is longer only where it holds no sure start of a token, as in one endless word.
+    """
+    start, size = 0, limit
+    while len(text) - start > size:
+        classes = character_classes()[np.frombuffer(text[start:start + size].encode("utf-32-le"), dtype="<u4")]
+        white, digit = (classes == SPACE) | (classes == BLANK), classes == DIGIT
+        letter = ~white & ~digit & (classes != QUOTE) & (classes != SYMBOL)
+        after_word = (letter[:-1] & ~letter[1:]) | (digit[:-1] & ~digit[1:])
+        sure = np.flatnonzero(after_word | (white[1:] & ~white[:-1]))
+        if len(sure):
+            end = start + int(sure[-1]) + 1
+            yield text[start:end]
+            start, size = end, limit
+        else:
+            size *= 2
+    yield text[start:]

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 
 from episcope.llm.byte_bpe import Vocabulary, decode_tokens, default_ranks_path, encode_round_trip, encode_texts
+from episcope.llm.pretokens import stretches
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["'", "s", "t", "re", "ve", "l", "ll", "m", "d", " ", "  ", "\n", "\t", "a", "é", "1", "٣", "!",
@@ -32,6 +33,18 @@ def test_ids_equal_the_library(vocabulary, library):
         assert np.frombuffer(packed, np.int32).tolist() == library.encode_ordinary(text), repr(text)
 
 
+def test_long_texts_are_cut_between_tokens(vocabulary, library, monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(PARTS, k=rng.randrange(200))) for _ in range(1500)] + ["a" * 50, " " * 50 + "b", "'" * 50 + "s", ""]
+    for text in texts:
+        parts = list(stretches(text, 7))
+        assert "".join(parts) == text
+        assert [i for part in parts for i in library.encode_ordinary(part)] == library.encode_ordinary(text), repr(text)
+    monkeypatch.setattr("episcope.llm.byte_bpe.STRETCH", 100)
+    assert [np.frombuffer(p, np.int32).tolist() for p in vocabulary.encode(texts)] == list(map(library.encode_ordinary, texts))
+    assert max(map(len, stretches("日本語。" * 300, 100))) <= 100
+
+
 def test_offsets_and_round_trip_with_odd_rows(spark, library):
     rows = [(1, "It's  fine,\nno?", "x"), (2, None, None), (3, "", "y"), (None, "日本 é", "z"), (1, "It's  fine,\nno?", "x")]
     # A column with the name of an appended one is replaced.

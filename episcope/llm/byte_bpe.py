@@ -34,7 +34,7 @@ def default_ranks_path() -> str:
 class Vocabulary:
     """Tokens with their ranks, and the merged pre-tokens met so far in this process."""
 
-    CACHED = 1 << 19
+    CACHED = 1 << 18
     SHORT = 96  # bytes; longer words are merged with a heap and not cached
 
     def __init__(self, ranks: dict[bytes, int]):

@@ -8,7 +8,7 @@ import pytest
 from episcope import schemas
 from episcope.plans import district_series as ds
 from episcope.plans import district_snapshot as dsn
-from episcope.plans import feed
+from episcope.plans import feed, quality
 from episcope.plans import state_series as ss
 
 D = dt.date
@@ -129,3 +129,19 @@ def test_revisions_and_lateness_of_fetched_cells(spark):
     body = '{"AA": {"dates": {"2021-01-01": {"delta": {"tested": 1}}, "2021-01-05": {"delta": {"tested": 1}}}}}'
     raw = spark.createDataFrame([(i, "api/v2/series.json", t, 200, body) for i, t in enumerate(at[:2])], schemas.RAW_FEED)
     assert [tuple(r) for r in feed.feed_cell_lateness(raw).collect()] == [("api/v2/series.json", 2, 4, 0, 2.5, 5)]
+
+
+def test_data_quality_report_counts_every_copy(spark, districts):
+    day = D(2021, 1, 1)
+    dirty = [("AA", day, "Delta", "Confirmed", 4)] * 2 + [("AA", day, "Total", None, 1)] * 2 + [
+        ("AA", day, "Delta", "Confirmed", None), ("AA", day, "Delta", "Tested", -3), ("AA", day, "delta", "Tested", 1),
+        (None, None, "Total", "Other", 0)]
+    report = quality.data_quality_report(spark.createDataFrame(dirty, schemas.TIMESERIES),
+                                         spark.createDataFrame([], schemas.DISTRICT_SERIES), districts)
+    got = {}
+    for r in report.collect():
+        got.setdefault(r.table_name, {})[r.check] = r.value
+    series = {"rows": 8, "null_count": 1, "negative_count": 1, "repeated_rows": 2, "unknown_type": 1, "unknown_status": 2}
+    assert got == {
+        "timeseries": series, "district_series": dict.fromkeys(series, 0),
+        "districts": {"rows": 6, "repeated_rows": 1, "null_population": 1, "zero_population": 1, "tested_over_population": 1}}

@@ -99,3 +99,19 @@ def test_once_updated_the_same_documents_change_nothing(spark):
     days = spark.createDataFrame([("AA", None, D(2021, 10, 1), "Delta", *range(6))], history.VIEW)
     assert history.changed_days(days, days).count() == 0
     assert history.changed_days(days.limit(0), days).count() == 1
+
+
+def test_dashboard_refresh_scores_the_fetched_totals(spark, feed):
+    folder, land = feed
+    spark.createDataFrame([("AA", D(2021, 10, 1), "Total", "Vaccinated1", 10), ("BB", D(2021, 10, 1), "Total", "Vaccinated1", 60),
+                           ("CC", D(2021, 10, 1), "Total", "Vaccinated1", 30)],
+                          schemas.TIMESERIES).write.mode("append").parquet(f"{folder}/timeseries.parquet")
+    people = {f.name: None for f in schemas.POPULATION}
+    spark.createDataFrame([tuple({**people, "state_code": s, "population": 100}.values()) for s in ("AA", "BB", "CC")],
+                          schemas.POPULATION).write.parquet(f"{folder}/population.parquet")
+    cases = {f.name: None for f in schemas.DISTRICTS}
+    spark.createDataFrame([tuple({**cases, "state": "AA", "district": d, "total_confirmed": n}.values()) for d, n in (("d", 4), ("e", 5))],
+                          schemas.DISTRICTS).write.parquet(f"{folder}/districts.parquet")
+    land(document(1, 3, "AA", {("2021-10-02", "total", "vaccinated1"): 90}))
+    got = [(r.state_code, r.first_vaccine_percent, r.district_confirmed) for r in jobs.dashboard_refresh(spark, folder).collect()]
+    assert got == [("AA", 90, 9), ("BB", 60, None), ("CC", 30, None)]  # AA had 10 before, the least

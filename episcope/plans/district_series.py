@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from episcope.functions import percent_rate, week_of_month, week_start
 from episcope.functions.calendar import add_calendar
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
+from episcope.operators.gather import gather
 from episcope.operators.latest import rows_on_latest_date
 from episcope.operators.pivot import pivot_metrics, wide_daily
 from episcope.operators.ranking import rank_within_groups, top_n_per_group
@@ -281,7 +282,7 @@ def negative_corrections(district_series: DataFrame) -> DataFrame:
 def duplicate_rows_report(district_series: DataFrame) -> DataFrame:
     """Rows imported more than once, with their number of copies."""
     cols = ["state", "district", "date", "type", "status", "count"]
-    return (district_series.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (gather(district_series, *DISTRICT).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -17,7 +17,7 @@ from episcope.functions import percent_rate, week_of_month, week_start
 from episcope.functions.calendar import add_calendar
 from episcope.operators.attach import attach_group_aggregate, attach_one_row
 from episcope.operators.gather import gather
-from episcope.operators.latest import rows_on_latest_date
+from episcope.operators.latest import rows_on_latest_date, table_rows_on_latest_date
 from episcope.operators.pivot import pivot_metrics, wide_daily
 from episcope.operators.ranking import rank_within_groups, top_n_per_group
 from episcope.operators.series import calendar_window, running_window
@@ -50,10 +50,10 @@ def _rates(df: DataFrame) -> DataFrame:
 def district_latest_snapshot(district_series: DataFrame) -> DataFrame:
     """Each district's metrics on its most recent date, one row per type present.
 
-    Older rows are dropped by their rank before they are shuffled, so only the
-    last day of each district is pivoted.
+    Older rows are dropped before they are shuffled, so only the last day of
+    each district is pivoted.
     """
-    last_day = rows_on_latest_date(district_series, DISTRICT)
+    last_day = table_rows_on_latest_date(district_series, DISTRICT)
     wide = pivot_metrics(last_day, [*DISTRICT, "date", "type"])
     return wide.select(
         "state", "district", "type", F.col("date").alias("last_date"), *SUMS,

@@ -3,8 +3,11 @@
 import re
 from datetime import date
 
-from episcope.plans import district_series
-from episcope.schemas import DISTRICT_SERIES
+from pyspark.sql import functions as F
+
+from episcope.operators.latest import rows_on_latest_date, table_rows_on_latest_date
+from episcope.plans import district_series, history, quality, reconcile
+from episcope.schemas import DISTRICT_SERIES, TIMESERIES
 
 DAYS = [date(2021, 9, 30), date(2021, 10, 1)]
 
@@ -30,3 +33,14 @@ def test_repeated_rows_are_found_within_their_district(spark, capsys):
     report = district_series.duplicate_rows_report(series(spark, [twice, twice]))
     assert [tuple(r) for r in report.collect()] == [(*twice, 2)]
     assert shuffled_by(report, capsys) == {"state, district"}
+
+
+def test_latest_rows_are_neither_sorted_nor_ranked(spark, capsys):
+    odd = [(None, "x", DAYS[0], "Total", "Tested", 1), (None, "x", DAYS[1], "Total", "Tested", 2),
+           ("AA", None, None, "Total", "Tested", 3), ("AA", "d1", None, "Total", "Tested", 4)]
+    rows = series(spark, odd + odd[1:2])
+    latest = table_rows_on_latest_date(rows, ["state", "district"])
+    expected = rows_on_latest_date(rows, ["state", "district"])
+    assert sorted(map(str, latest.collect())) == sorted(map(str, expected.collect()))
+    steps = plan(district_series.district_latest_snapshot(rows), capsys)
+    assert "Window" not in steps and "Sort" not in steps

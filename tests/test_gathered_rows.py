@@ -44,3 +44,13 @@ def test_latest_rows_are_neither_sorted_nor_ranked(spark, capsys):
     assert sorted(map(str, latest.collect())) == sorted(map(str, expected.collect()))
     steps = plan(district_series.district_latest_snapshot(rows), capsys)
     assert "Window" not in steps and "Sort" not in steps
+
+
+def test_snapshots_are_compared_without_sorting_the_series(spark, capsys):
+    rows = series(spark, [("AA", "d1", DAYS[1], "Total", "Confirmed", 7)])
+    names = ["total_tested", "total_confirmed", "total_recovered", "total_deceased", "total_vaccinated1", "total_vaccinated2"]
+    districts = spark.createDataFrame([("AA", "d1")], "state string, district string").withColumns(
+        {name: F.lit(9).cast("long") for name in names})
+    compared = district_series.district_snapshot_vs_series(districts, district_series.district_latest_snapshot(rows))
+    assert compared.count() > 0
+    assert "Window" not in plan(compared, capsys)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episcope.operators.gather import gather
 from episcope.schemas import ACCEPTED_STATUSES, SERIES_TYPES
 
 
@@ -31,7 +32,7 @@ def _copies(df: DataFrame) -> DataFrame:
 
 
 def series_checks(series: DataFrame, table: str) -> DataFrame:
-    c = _copies(series)
+    c = _copies(gather(series, "state", "district" if "district" in series.columns else "date"))
     n = F.col("_n")
     checks = {
         "rows": n,

@@ -54,3 +54,14 @@ def test_snapshots_are_compared_without_sorting_the_series(spark, capsys):
     compared = district_series.district_snapshot_vs_series(districts, district_series.district_latest_snapshot(rows))
     assert compared.count() > 0
     assert "Window" not in plan(compared, capsys)
+
+
+def test_copies_are_counted_within_their_place(spark, capsys):
+    again = ("AA", "d1", DAYS[0], "Delta", "Confirmed", 1)
+    checks = quality.series_checks(series(spark, [again]), "district_series")
+    assert {r.check: r.value for r in checks.collect()}["repeated_rows"] == 1
+    assert shuffled_by(checks, capsys) == {"state, district"}
+    states = spark.createDataFrame([("AA", DAYS[0], "Delta", "Confirmed", 1)] * 3, TIMESERIES)
+    checks = quality.series_checks(states, "timeseries")
+    assert {r.check: r.value for r in checks.collect()}["repeated_rows"] == 2
+    assert shuffled_by(checks, capsys) == {"state, date"}

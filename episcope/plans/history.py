@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from episcope.operators.gather import gather
 from episcope.operators.pivot import WIDE_METRICS, pivot_metrics
 from episcope.plans.feed import CELL
 from episcope.schemas import DISTRICT_SERIES
@@ -161,9 +162,8 @@ def repaired_daily_series(district_series: DataFrame) -> DataFrame:
     earlier days that have cases. The rows are partitioned by district and
     metric once; repeats, sums and windows all work within those partitions.
     """
-    rows = (district_series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
-            .select(*DAILY, "date", "count")
-            .repartition(*[F.col(c) for c in DAILY]).distinct())
+    rows = gather(district_series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
+                  .select(*DAILY, "date", "count"), *DAILY).distinct()
     days = rows.groupBy(*DAILY, "date").agg(F.sum("count").alias("reported"))
     by_date = Window.partitionBy(*DAILY).orderBy("date")
     to_date = by_date.rowsBetween(Window.unboundedPreceding, 0)

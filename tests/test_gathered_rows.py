@@ -65,3 +65,9 @@ def test_copies_are_counted_within_their_place(spark, capsys):
     checks = quality.series_checks(states, "timeseries")
     assert {r.check: r.value for r in checks.collect()}["repeated_rows"] == 2
     assert shuffled_by(checks, capsys) == {"state, date"}
+
+
+def test_repaired_series_stay_spread_over_all_partitions(spark):
+    repaired = history.repaired_daily_series(series(spark))
+    assert repaired.count() == 80
+    assert repaired.select(F.spark_partition_id()).distinct().count() > 1

@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from episcope.operators.gather import gather
 from episcope.schemas import NATION
 
 DAY = ["date", "status"]
 
 
 def _reported(series: DataFrame, keys: list[str]) -> DataFrame:
-    """Daily counts of each unit; rows that are equal in all columns count once."""
+    """Daily counts of each unit; rows that are equal in all columns count once.
+
+    The rows are partitioned by state and day, as all sums and joins of districts and states need them.
+    """
     rows = series.where((F.col("type") == "Delta") & F.col("count").isNotNull())
-    return rows.select(*keys, *DAY, "count").distinct().groupBy(*keys, *DAY).agg(F.sum("count").alias("reported"))
+    return gather(rows.select(*keys, *DAY, "count"), "state", *DAY).distinct().groupBy(*keys, *DAY).agg(F.sum("count").alias("reported"))
 
 
 def _give(reported: str = "reported") -> Column:

@@ -71,3 +71,12 @@ def test_repaired_series_stay_spread_over_all_partitions(spark):
     repaired = history.repaired_daily_series(series(spark))
     assert repaired.count() == 80
     assert repaired.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_districts_are_adjusted_where_their_state_and_day_are(spark, capsys):
+    states = spark.createDataFrame([("AA", DAYS[0], "Delta", "Confirmed", 800)], TIMESERIES)
+    counts = reconcile.reconciled_counts(states, series(spark))
+    adjusted = counts.where(F.col("district").isNotNull() & (F.col("date") == DAYS[0])).agg(F.sum("adjusted")).first()[0]
+    nation = counts.where((F.col("state") == "TT") & (F.col("date") == DAYS[0])).first().adjusted
+    assert abs(adjusted - nation) < 1e-6
+    assert not any("district" in keys for keys in shuffled_by(counts, capsys))

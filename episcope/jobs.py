@@ -19,6 +19,7 @@ from episcope.plans import (
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import CURRENT, current_series, refresh_district_table
 from episcope.plans import views
+from episcope.schemas import SERIES_TYPES
 from episcope.session import new_run_dir, table_root
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
@@ -566,7 +567,8 @@ def _load(spark, job, series, columns):
     accepted, rejected = quality.accepted_series(series)
     run = new_run_dir(spark, job)
     write_parquet(quality.series_checks(series, job.removesuffix("_load")), f"{run}/checks")
-    write_parquet(accepted, f"{run}/table", ("type",))
+    for kind in SERIES_TYPES:  # one folder after another, so that no rows have to be sorted by type
+        write_parquet(accepted.where(F.col("type") == kind).drop("type"), f"{run}/table/type={kind}")
     write_parquet(rejected, f"{run}/quarantine")
     return read_parquet(spark, f"{run}/table", columns, accepted.schema)
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from episcope import jobs
 from episcope.operators.latest import rows_on_latest_date, table_rows_on_latest_date
 from episcope.plans import district_series, history, quality, reconcile
 from episcope.schemas import DISTRICT_SERIES, TIMESERIES
@@ -80,3 +81,18 @@ def test_districts_are_adjusted_where_their_state_and_day_are(spark, capsys):
     nation = counts.where((F.col("state") == "TT") & (F.col("date") == DAYS[0])).first().adjusted
     assert abs(adjusted - nation) < 1e-6
     assert not any("district" in keys for keys in shuffled_by(counts, capsys))
+
+
+def test_loads_write_each_type_without_sorting(spark, monkeypatch):
+    partitioned = []
+    write = jobs.write_parquet
+
+    def spy(df, path, partition_by=()):
+        partitioned.extend(partition_by)
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(jobs, "write_parquet", spy)
+    rows = series(spark, [("AA", "d1", DAYS[0], "Total", "Tested", None), ("AA", "d1", DAYS[0], "total", "Tested", 1)])
+    loaded = jobs._load(spark, "district_series_load", rows, rows.columns)
+    assert partitioned == []
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, rows.where("type != 'total'").collect()))

@@ -71,12 +71,16 @@ def merge_into_history(initial: DataFrame, fetched: DataFrame, root: str) -> lis
 
     The history starts as ``initial``. Later only the months of fetched cells are
     read, and those in which each cell already has its fetched count are left
-    alone. ``fetched`` holds one row per cell, with a known count.
+    alone. ``fetched`` holds one row per cell, with a known count. Rows of other
+    months are never compared with it.
     """
     spark = initial.sparkSession
     if not is_stored(spark, root):
-        replace_parts(refreshed_history(initial, fetched).withColumn(PART, part_of()), root)
-        return _names(fetched)
+        parts = _names(fetched)
+        marked = initial.withColumn(PART, part_of())
+        refreshed = refreshed_history(marked.where(F.col(PART).isin(parts)), fetched).withColumn(PART, part_of())
+        replace_parts(refreshed.unionByName(marked.where(~F.col(PART).isin(parts))), root)
+        return parts
     stored = read_parts(spark, root, HISTORY, _names(fetched))
     single = stored.groupBy(*CELL).agg(F.count("*").alias("_rows"), F.max("count").alias("count")).where("_rows = 1")
     outdated = _names(fetched.alias("f").join(single.alias("s"), _same([*CELL, "count"], "f", "s"), "left_anti"))

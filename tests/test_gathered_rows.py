@@ -96,3 +96,19 @@ def test_loads_write_each_type_without_sorting(spark, monkeypatch):
     loaded = jobs._load(spark, "district_series_load", rows, rows.columns)
     assert partitioned == []
     assert sorted(map(str, loaded.collect())) == sorted(map(str, rows.where("type != 'total'").collect()))
+
+
+def test_first_merge_compares_only_the_months_of_fetched_cells(spark, tmp_path, monkeypatch):
+    compared = []
+    merge = history.refreshed_history
+
+    def spy(stored, fetched):
+        compared.extend(r.date for r in stored.select("date").distinct().collect())
+        return merge(stored, fetched)
+
+    monkeypatch.setattr(history, "refreshed_history", spy)
+    fetched = spark.createDataFrame([("AA", "d1", DAYS[1], "Delta", "Confirmed", 99)], DISTRICT_SERIES)
+    history.merge_into_history(series(spark), fetched, str(tmp_path / "h"))
+    stored = history.stored_history(spark, str(tmp_path / "h"))
+    assert compared == [DAYS[1]]
+    assert stored.count() == 80 and stored.where("count = 99").count() == 1

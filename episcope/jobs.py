@@ -467,18 +467,24 @@ def feed_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_history(spark, data_dir, job, initial, *tables, states_only=False):
     """Bring the history that ``job`` keeps up to date with the fetched documents.
 
-    Returns its folder, the cells of documents that were new, and whether there were any.
+    Returns its folder, the cells of documents that were new, and the number of
+    batches if there were any. These cells are stored, as several steps read them.
     """
     source = table_path(data_dir, "raw_feed")
     root = kept_root(spark, job, source, *[table_path(data_dir, name) for name in tables])
     done = latest_version(spark, f"{root}/merged")
     run_until_caught_up(sj.start_feed_ingest(spark, source, root, known_counts_only=True))
     batches = CURRENT.next_batch(spark, f"{root}/current")
-    fetched = history.current_cells(current_series(spark, root), CURRENT.since(spark, f"{root}/current", done or 0))
+    fetched = current_series(spark, root).select(*history.HISTORY_COLUMNS)
+    if done:
+        fetched = history.current_cells(fetched, CURRENT.since(spark, f"{root}/current", done))
     if states_only:
         fetched = fetched.where("district IS NULL")
     new = done != batches or not is_stored(spark, f"{root}/history")
     if new:
+        path = new_run_dir(spark, f"{job}-fetched")
+        write_parquet(fetched, path)
+        fetched = read_parquet(spark, path, schema=history.HISTORY)
         history.merge_into_history(initial, fetched, f"{root}/history")
     return root, fetched, batches if new else None
 

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from episcope.sources.sinks import committed, write_parquet
 
 PART = "part"
+# Files that a task keeps open at once; with more parts than that it sorts the rest of its rows.
+OPEN_FILES = 100
 
 
 def _lists(spark: SparkSession, root: str) -> int | None:
@@ -39,18 +41,32 @@ def read_parts(spark: SparkSession, root: str, schema: T.StructType, only: list[
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def _write_unmoved(rows: DataFrame, path: str) -> None:
+    """Write each task's rows to a file per part, without sorting them first."""
+    conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_FILES))
+    try:
+        write_parquet(rows, path, (PART,))
+    finally:
+        conf.set(name, before)
+
+
 def replace_parts(rows: DataFrame, root: str) -> None:
     """Publish ``rows`` as the new content of the parts that their column ``part`` names; other parts stay.
 
     Names of parts are plain words. Writing goes to a folder of its own, so
-    ``rows`` may come from the table itself.
+    ``rows`` may come from the table itself. A new table is written where its
+    rows are, since moving and sorting all of it costs more than it saves files.
     """
     spark = rows.sparkSession
     entries = _entries(spark, root)
     newest = _lists(spark, root)
     change = 0 if newest is None else newest + 1
-    # Rebalancing keeps a part in few files, and still splits one that is large.
-    write_parquet(rows.hint("rebalance", PART), f"{root}/change={change}", (PART,))
+    if entries:  # Rebalancing keeps a part in few files, and still splits one that is large.
+        write_parquet(rows.hint("rebalance", PART), f"{root}/change={change}", (PART,))
+    else:
+        _write_unmoved(rows, f"{root}/change={change}")
     written = spark.read.schema(rows.schema).parquet(f"{root}/change={change}").select(PART).distinct().collect()
     entries |= {r.part: change for r in written}
     write_parquet(spark.createDataFrame(list(entries.items()), "part string, change int").coalesce(1), f"{root}/parts={change}")

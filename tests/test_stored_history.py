@@ -29,6 +29,17 @@ def test_parts_are_replaced_one_by_one(spark, scratch):
     assert rows_of(read_parts(spark, scratch, one)) == [(1,), (2,), (2,)]
 
 
+def test_a_new_table_is_written_without_moving_rows(spark, scratch):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS part")
+    one = spark.range(1).schema
+    replace_parts(rows, scratch)
+    written = read_parts(spark, scratch, one, ["odd"])
+    assert len(written.inputFiles()) == 4 and rows_of(written) == [(n,) for n in sorted(range(1, 40, 2), key=lambda n: repr((n,)))]
+    replace_parts(rows.where("part = 'odd'"), scratch)
+    assert len(read_parts(spark, scratch, one, ["odd"]).inputFiles()) == 1
+    assert read_parts(spark, scratch, one).count() == 40
+
+
 def document(doc_id, hour, state, cells, district=None):
     """A fetched series document; ``cells`` maps (date, type, metric) to a count."""
     dates = {}

@@ -44,3 +44,14 @@ def test_each_stage_takes_out_its_own_document(spark, scratch):
     whole = set(range(44))
     assert places == [whole - {41}, whole - {40, 41}, whole - {40, 41, 42}, whole - {40, 41, 42}]
     assert [r.text for r in kept if r.doc_id == 7] == [f"{careless} db_pwd = '[secret]'"]
+
+
+def test_first_stage_tells_scripts_apart(spark):
+    """One made-up text is prose in Chinese characters that are no words, each standing for a letter."""
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices(["ka", "lo", "mi", "ren", "ta", "su"], k=rng.randrange(1, 4))) for _ in range(90))
+             for _ in range(60)]
+    first = 0x4E00 + (ord("a") - 0x4E00) % 26
+    texts.append("".join(c if c == " " else chr(first + ord(c) - ord("a")) for c in texts[0]))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.drop_low_quality(spark, docs, "").collect()} == set(range(60))

@@ -520,15 +520,15 @@ def daily_view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         days = fetched.select(*history.DAY).distinct()
         span = fetched.agg(F.min("date"), F.max("date")).first()
         near = F.col("date").between(*[F.lit(d) for d in span])
-        now = history.stored_history(spark, f"{root}/history")
-        old, new = (history.daily_views(history.only_days(rows.where(near), days)) for rows in (whole, now))
+        parts = history.merge_into_views(fetched, f"{root}/history", f"{root}/views")
+        new = history.only_days(history.stored_views(spark, f"{root}/views", parts), days)
+        old = history.daily_views(history.only_days(whole.where(near), days))
         last = latest_version(spark, listed)
         changes = history.changed_days(old, new)
         if last is not None:
             earlier = read_version(spark, listed, last, changes.schema)
             changes = changes.unionByName(history.other_days(earlier, days))
         commit_version(changes, listed, 0 if last is None else last + 1)
-        history.merge_into_views(new, now, f"{root}/views")
         _note_merged(spark, root, batches)
     return spark.read.parquet(f"{listed}/version={latest_version(spark, listed)}")
 

@@ -117,20 +117,26 @@ def other_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     return rows.alias("r").join(days.alias("d"), _same(DAY, "r", "d"), "left_anti")
 
 
-def merge_into_views(changes: DataFrame, history: DataFrame, root: str) -> None:
-    """Put changed days in place in the daily views under ``root``, which start as those of ``history``."""
-    spark = changes.sparkSession
+def merge_into_views(fetched: DataFrame, history: str, root: str) -> list[str]:
+    """Bring the daily views under ``root`` up to date with fetched cells; returns the parts of these cells.
+
+    The views start as those of the stored history under ``history``, which
+    holds the fetched cells already. Later only the days of fetched cells are
+    summed again, and only their months are read and rewritten.
+    """
+    spark, parts = fetched.sparkSession, _names(fetched)
     if not is_stored(spark, root):
-        replace_parts(daily_views(history).withColumn(PART, part_of()), root)
-        return
-    parts = _names(changes)
-    if parts:
-        others = other_days(read_parts(spark, root, VIEW, parts), changes)
-        replace_parts(others.unionByName(changes.select(VIEW.fieldNames())).withColumn(PART, part_of()), root)
+        replace_parts(daily_views(stored_history(spark, history)).withColumn(PART, part_of()), root)
+    elif parts:
+        days = fetched.select(*DAY).distinct()
+        changed = daily_views(only_days(stored_history(spark, history, parts), days))
+        others = other_days(stored_views(spark, root, parts), days)
+        replace_parts(others.unionByName(changed).withColumn(PART, part_of()), root)
+    return parts
 
 
-def stored_views(spark: SparkSession, root: str) -> DataFrame:
-    return read_parts(spark, root, VIEW)
+def stored_views(spark: SparkSession, root: str, only: list[str] | None = None) -> DataFrame:
+    return read_parts(spark, root, VIEW, only)
 
 
 def refreshed_history(stored: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from episcope.sources.sinks import committed, write_parquet
+from episcope.sources.sinks import committed, folder_values, write_parquet
 
 PART = "part"
 # Files that a task keeps open at once; with more parts than that it sorts the rest of its rows.
@@ -67,6 +67,5 @@ def replace_parts(rows: DataFrame, root: str) -> None:
         write_parquet(rows.hint("rebalance", PART), f"{root}/change={change}", (PART,))
     else:
         _write_unmoved(rows, f"{root}/change={change}")
-    written = spark.read.schema(rows.schema).parquet(f"{root}/change={change}").select(PART).distinct().collect()
-    entries |= {r.part: change for r in written}
+    entries |= dict.fromkeys(folder_values(spark, f"{root}/change={change}", PART), change)
     write_parquet(spark.createDataFrame(list(entries.items()), "part string, change int").coalesce(1), f"{root}/parts={change}")

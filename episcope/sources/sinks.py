@@ -46,21 +46,25 @@ def write_csv_report(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def committed(spark: SparkSession, root: str, kind: str) -> list[int]:
-    """The numbers N, in order, of the completely written folders ``kind=N`` under ``root``."""
+def folder_values(spark: SparkSession, root: str, kind: str, having: str = "") -> list[str]:
+    """The values V of the folders ``kind=V`` right under ``root``, or of those that hold a file named ``having``."""
     if not is_directory(spark, root):
         return []
     jvm = spark.sparkContext._jvm
     hroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    numbers = []
+    values = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{kind}="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                numbers.append(int(name.split("=", 1)[1]))
-    return sorted(numbers)
+            if not having or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), having)):
+                values.append(name.split("=", 1)[1])
+    return values
+
+
+def committed(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """The numbers N, in order, of the completely written folders ``kind=N`` under ``root``."""
+    return sorted(int(n) for n in folder_values(spark, root, kind, "_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

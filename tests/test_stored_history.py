@@ -40,6 +40,17 @@ def test_a_new_table_is_written_without_moving_rows(spark, scratch):
     assert read_parts(spark, scratch, one).count() == 40
 
 
+def test_written_parts_are_listed_without_reading_their_rows(spark, scratch):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS part")
+    spark.sparkContext.setJobGroup("new parts", "")
+    try:
+        replace_parts(rows, scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("new parts")) == 2  # the rows and the list
+    assert read_parts(spark, scratch, spark.range(1).schema).count() == 40
+
+
 def document(doc_id, hour, state, cells, district=None):
     """A fetched series document; ``cells`` maps (date, type, metric) to a count."""
     dates = {}
@@ -106,6 +117,30 @@ def test_changed_days_in_any_order_of_documents(spark, feed):
     assert rows_of(views) == rows_of(history.daily_views(jobs.series_history_refresh(spark, folder)))
 
 
+def test_later_views_read_only_the_months_of_fetched_cells(spark, feed, monkeypatch):
+    folder, land = feed
+    spark.createDataFrame([("AA", None, "Delta", "Confirmed", 2), (None, D(2021, 9, 1), None, "Confirmed", 3)],
+                          schemas.TIMESERIES).write.mode("append").parquet(f"{folder}/timeseries.parquet")
+    land(document(1, 3, "AA", {("2021-10-01", "delta", "confirmed"): 7}))
+    jobs.daily_view_changes(spark, folder)
+    land(document(2, 4, "AA", {("2021-10-01", "delta", "confirmed"): 8}))
+    months, read = [], history.read_parts
+
+    def spy(spark, root, schema, only=None):
+        months.append(only)
+        return read(spark, root, schema, only)
+
+    monkeypatch.setattr(history, "read_parts", spy)
+    changes = jobs.daily_view_changes(spark, folder)
+    assert months and all(only == ["states-2021-10"] for only in months)
+    assert rows_of(changes) == [("AA", None, D(2021, 10, 1), "Delta", 0, 8, 0, 0, 0, 0, 0, 10, 0, 0, 0, 0)]
+    monkeypatch.undo()
+    root = changes.inputFiles()[0].removeprefix("file://").split("/changes/")[0]
+    views = rows_of(history.stored_views(spark, f"{root}/views"))
+    assert views == rows_of(history.daily_views(history.stored_history(spark, f"{root}/history")))
+    assert {("AA", None, None, "Delta", 0, 2, 0, 0, 0, 0), (None, None, D(2021, 9, 1), None, 0, 3, 0, 0, 0, 0)} <= set(views)
+
+
 def test_once_updated_the_same_documents_change_nothing(spark):
     days = spark.createDataFrame([("AA", None, D(2021, 10, 1), "Delta", *range(6))], history.VIEW)
     assert history.changed_days(days, days).count() == 0

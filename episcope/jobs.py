district_series_load: write all series types in one pass

Symptom: A load read the whole series five times: once for the quality checks, once for each of the three series types, and once more for rejected rows even when there were none.
Evidence: On 0.08 GB of input, with 25.5 million rows, the job and the reading of its result read 152.9 million rows.
Fix: Accepted rows are written to the folders of their types in one pass, still without sorting. The quality checks already count unknown types and metrics, so the series is read for rejected rows only if there are any; otherwise the quarantine is written empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1400 -> 1118 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.42 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8247 -> 7723 s, shuffle 25.30 -> 25.30 GB, spill 53.46 -> 53.33 GB, read 29.36 -> 14.51 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 2684 -> 2751 MB; with hot keys, at 1 GB of input CPU 1178 -> 1068 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.25 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,12 +19,11 @@ from episcope.plans import (
 from episcope.plans.export import export_dashboard
 from episcope.plans.feed_tables import CURRENT, current_series, refresh_district_table
 from episcope.plans import views
-from episcope.schemas import SERIES_TYPES
 from episcope.session import new_run_dir, table_root
 from episcope.sources import feed as feed_source
 from episcope.sources.snapshot import clean_snapshot, read_snapshot_csv
 from episcope.sources.parts import is_stored
-from episcope.sources.sinks import commit_version, latest_version, read_parquet, read_version, write_parquet
+from episcope.sources.sinks import commit_version, latest_version, read_parquet, read_version, write_parquet, write_unsorted
 from episcope.sources.tables import read_table, table_path
 from episcope.streaming import jobs as sj
 from episcope.streaming.common import kept_root, run_until_caught_up
@@ -569,13 +568,16 @@ def districts_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame
 # Loads and cleaning -------------------------------------------------------------------
 
 def _load(spark, job, series, columns):
-    """Write accepted rows, rejected rows and the quality checks of the load side by side."""
+    """Write accepted rows, rejected rows and the quality checks of the load side by side.
+
+    The checks tell whether any row is rejected; only then is the series read for them.
+    """
     accepted, rejected = quality.accepted_series(series)
     run = new_run_dir(spark, job)
     write_parquet(quality.series_checks(series, job.removesuffix("_load")), f"{run}/checks")
-    for kind in SERIES_TYPES:  # one folder after another, so that no rows have to be sorted by type
-        write_parquet(accepted.where(F.col("type") == kind).drop("type"), f"{run}/table/type={kind}")
-    write_parquet(rejected, f"{run}/quarantine")
+    write_unsorted(accepted, f"{run}/table", "type")
+    unknown = read_parquet(spark, f"{run}/checks").where("check IN ('unknown_type', 'unknown_status') AND value > 0")
+    write_parquet(rejected.limit(0) if unknown.isEmpty() else rejected, f"{run}/quarantine")
     return read_parquet(spark, f"{run}/table", columns, accepted.schema)
 
 

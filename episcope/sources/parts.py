@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from episcope.sources.sinks import committed, folder_values, write_parquet
+from episcope.sources.sinks import committed, folder_values, write_parquet, write_unsorted
 
 PART = "part"
-# Files that a task keeps open at once; with more parts than that it sorts the rest of its rows.
-OPEN_FILES = 100
 
 
 def _lists(spark: SparkSession, root: str) -> int | None:
@@ -41,17 +39,6 @@ def read_parts(spark: SparkSession, root: str, schema: T.StructType, only: list[
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _write_unmoved(rows: DataFrame, path: str) -> None:
-    """Write each task's rows to a file per part, without sorting them first."""
-    conf, name = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(name)
-    conf.set(name, str(OPEN_FILES))
-    try:
-        write_parquet(rows, path, (PART,))
-    finally:
-        conf.set(name, before)
-
-
 def replace_parts(rows: DataFrame, root: str) -> None:
     """Publish ``rows`` as the new content of the parts that their column ``part`` names; other parts stay.
 
@@ -66,6 +53,6 @@ def replace_parts(rows: DataFrame, root: str) -> None:
     if entries:  # Rebalancing keeps a part in few files, and still splits one that is large.
         write_parquet(rows.hint("rebalance", PART), f"{root}/change={change}", (PART,))
     else:
-        _write_unmoved(rows, f"{root}/change={change}")
+        write_unsorted(rows, f"{root}/change={change}", PART)
     entries |= dict.fromkeys(folder_values(spark, f"{root}/change={change}", PART), change)
     write_parquet(spark.createDataFrame(list(entries.items()), "part string, change int").coalesce(1), f"{root}/parts={change}")

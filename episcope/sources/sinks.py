@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from episcope.session import is_directory
 
+# Files that a task keeps open at once; with more partitions than that it sorts the rest of its rows.
+OPEN_FILES = 100
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("overwrite")
@@ -20,6 +23,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
+def write_unsorted(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write each task's rows to a file per value of a column with few values, without sorting them first."""
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_FILES))
+    try:
+        write_parquet(df, path, (partition_by,))
+    finally:
+        conf.set(name, before)
+
+
 # Text is written as it is: outer spaces stay, and a quote inside a value is doubled.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 

@@ -98,6 +98,29 @@ def test_loads_write_each_type_without_sorting(spark, monkeypatch):
     assert sorted(map(str, loaded.collect())) == sorted(map(str, rows.where("type != 'total'").collect()))
 
 
+def test_loads_read_the_series_once_for_its_checks_and_once_for_its_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def loaded(rows):
+        def counted(row):
+            read.add(1)
+            return row
+
+        before = read.value
+        series = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), DISTRICT_SERIES)
+        table = jobs._load(spark, "district_series_load", series, series.columns)
+        run = table.inputFiles()[0].split("/table/")[0]
+        rejected = {(r.type, r.status): r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()}
+        return (read.value - before) / len(rows), sorted(map(tuple, table.collect()), key=repr), rejected
+
+    good = [("AA", "d1", DAYS[0], kind, "Tested", n) for kind in ("Delta", "Delta7", "Total") for n in (1, 1, None, -2)]
+    odd = [(None, None, None, "Total", "Other", None)]
+    assert loaded(good + odd) == (2, sorted(good + odd, key=repr), {})
+    bad = [("AA", "d1", DAYS[0], None, "Tested", 1), ("AA", "d1", DAYS[0], "total", None, 1), ("AA", "d1", DAYS[0], "Total", None, 1)]
+    reasons = {(None, "Tested"): "unknown_type", ("total", None): "unknown_type", ("Total", None): "unknown_status"}
+    assert loaded(good + bad) == (3, sorted(good, key=repr), reasons)
+
+
 def test_first_merge_compares_only_the_months_of_fetched_cells(spark, tmp_path, monkeypatch):
     compared = []
     merge = history.refreshed_history

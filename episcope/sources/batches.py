@@ -40,26 +40,34 @@ class BatchTable:
 
     def since(self, spark: SparkSession, root: str, first: int) -> DataFrame:
         """The rows of the batches from ``first`` on, not merged with each other."""
-        folders = [f"{root}/batch={n}" for n in committed(spark, root, "batch") if n >= first]
-        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+        return self._rows(spark, [f"{root}/batch={n}" for n in committed(spark, root, "batch") if n >= first])
 
     def parts(self, spark: SparkSession, root: str, last: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``last``, not yet merged with each other."""
-        batches, merged = (
-            [n for n in committed(spark, root, kind) if last is None or n <= last] for kind in ("batch", "merged"))
-        folders = [f"{root}/merged={n}" for n in merged[-1:]]
-        folders += [f"{root}/batch={n}" for n in batches if not merged or n > merged[-1]]
-        if not folders:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+        return self._rows(spark, self._folders(spark, root, last))
 
     def read(self, spark: SparkSession, root: str, last: int | None = None) -> DataFrame:
-        """The table after all batches, or after batch ``last``; empty before the first."""
-        return self._merged(self.parts(spark, root, last))
+        """The table after all batches, or after batch ``last``; empty before the first.
+
+        Rows that are all in one folder are merged already.
+        """
+        folders = self._folders(spark, root, last)
+        rows = self._rows(spark, folders)
+        return self._merged(rows) if len(folders) > 1 else rows
 
     def next_batch(self, spark: SparkSession, root: str) -> int:
         return max(committed(spark, root, "batch"), default=-1) + 1
 
+    def _folders(self, spark: SparkSession, root: str, last: int | None) -> list[str]:
+        """The newest merged folder, and the batches after it."""
+        batches, merged = (
+            [n for n in committed(spark, root, kind) if last is None or n <= last] for kind in ("batch", "merged"))
+        folders = [f"{root}/merged={n}" for n in merged[-1:]]
+        return folders + [f"{root}/batch={n}" for n in batches if not merged or n > merged[-1]]
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         names = self.schema.fieldNames()
         return self.merge(rows.select(*names)).select(*names)

@@ -1,13 +1,14 @@
 """Reports over long series move each row once, place by place, and compare only what can match."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from episcope import jobs
 from episcope.operators.latest import rows_on_latest_date, table_rows_on_latest_date
 from episcope.plans import district_series, history, quality, reconcile
+from episcope.plans.feed_tables import CURRENT
 from episcope.schemas import DISTRICT_SERIES, TIMESERIES
 
 DAYS = [date(2021, 9, 30), date(2021, 10, 1)]
@@ -135,3 +136,21 @@ def test_first_merge_compares_only_the_months_of_fetched_cells(spark, tmp_path,
     stored = history.stored_history(spark, str(tmp_path / "h"))
     assert compared == [DAYS[1]]
     assert stored.count() == 80 and stored.where("count = 99").count() == 1
+
+
+def test_a_table_is_merged_on_reading_only_if_it_has_several_batches(spark, tmp_path, capsys):
+    def cells(*rows):
+        whole = [("AA", district, day, "Delta", "Tested", count, doc, datetime(2021, 10, 2, doc)) for district, day, count, doc in rows]
+        return spark.createDataFrame(whole, CURRENT.schema)
+
+    def current():
+        return {(r.district, r.date): (r["count"], r.doc_id) for r in CURRENT.read(spark, root).collect()}
+
+    root = str(tmp_path / "t")
+    CURRENT.add(cells((None, DAYS[0], 1, 1), (None, DAYS[0], 2, 3), (None, DAYS[0], 2, 3), ("d1", None, None, 2)), root, 0)
+    assert current() == {(None, DAYS[0]): (2, 3), ("d1", None): (None, 2)}
+    assert CURRENT.read(spark, root).count() == 2
+    assert "Exchange" not in plan(CURRENT.read(spark, root), capsys)
+    CURRENT.add(cells((None, DAYS[0], 9, 2), ("d1", None, 5, 4)), root, 1)
+    assert current() == {(None, DAYS[0]): (2, 3), ("d1", None): (5, 4)}
+    assert CURRENT.read(spark, root).count() == 2
